@@ -14,9 +14,16 @@ def keyword_tokens(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), TOKEN_SEPARATOR), lambda t: t != "")
 
 
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed, carriage
+# return, space, next line, no-break space, ogham space mark, the spaces U+2000-U+200A,
+# line separator, paragraph separator, narrow no-break space, medium mathematical
+# space and ideographic space.
+WHITESPACE_CLASS = "[\\t\\n\\x0B\\f\\r \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
+
+
 def whitespace_words(text: Column) -> Column:
-    """Maximal runs of non-whitespace characters (punctuation stays in the word)."""
-    return F.filter(F.split(text, r"[\s\p{Z}\u0085​﻿]+"), lambda t: t != "")
+    """Maximal runs of characters that are not Unicode whitespace (punctuation stays in the word)."""
+    return F.filter(F.split(text, WHITESPACE_CLASS + "+"), lambda t: t != "")
 
 
 def share_remark(parts: Column, total: Column, top: int = 2) -> Column:

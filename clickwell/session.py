@@ -8,6 +8,7 @@ so that a lost executor or a restarted driver finds the same files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,13 +41,16 @@ def build_session(master: str = "local[*]", app: str = "clickwell", shuffle_part
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from the session; callers that run without a cluster setting (tests,
-    local runs) must set ``spark.checkpoint.dir`` first.
+    Read from the session. Only a local-mode session without the setting gets a
+    fresh temporary folder; a cluster session must name shared storage.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to point at; use a fresh local folder.
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="clickwell-"))
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs that write")

@@ -76,6 +76,15 @@ def app_events(log_topic: DataFrame, keep_value: bool = False) -> DataFrame:
     raw = log_topic.where((F.col("topic") == "app_log") & F.col("value").isNotNull())
     first_arrival = F.min(F.struct("kafka_ts", "topic", "kafka_partition", "kafka_offset")).alias("arrival")
     distinct_msgs = raw.groupBy("value").agg(first_arrival)
+    return decode_events(distinct_msgs, keep_value=keep_value)
+
+
+def decode_events(distinct_msgs: DataFrame, keep_value: bool = False) -> DataFrame:
+    """Parse distinct app-log messages (``value`` plus an ``arrival`` struct) into events.
+
+    Shared by the batch path (copies removed by grouping on the text) and the
+    streaming path (copies removed within a watermark).
+    """
     j = F.from_json(F.col("value"), APP_LOG_SCHEMA)
     parsed = distinct_msgs.withColumn("j", j).where(_app_valid(F.col("j"), F.col("value")))
     out = parsed.select(

@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 IMAGE = "map<string,string>"
 MAXWELL_SCHEMA = f"database string, table string, type string, ts bigint, xid bigint, data {IMAGE}, old {IMAGE}"
 CDC_SCHEMA = f"database string, tableName string, type string, before {IMAGE}, after {IMAGE}"
-EMPTY_IMAGE = F.create_map().cast(IMAGE)
+
+
+def _empty_image():
+    return F.create_map().cast(IMAGE)
 
 CHANGE_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "database", "table_name", "op",
                   "before", "after", "commit_ts"]
@@ -43,8 +46,8 @@ def normalize_changes(db_topic: DataFrame) -> DataFrame:
         ["topic", "kafka_partition", "kafka_offset"])
     mw = F.from_json("value", MAXWELL_SCHEMA)
     cd = F.from_json("value", CDC_SCHEMA)
-    data = F.coalesce(F.col("m.data"), EMPTY_IMAGE)
-    old = F.coalesce(F.col("m.old"), EMPTY_IMAGE)
+    data = F.coalesce(F.col("m.data"), _empty_image())
+    old = F.coalesce(F.col("m.old"), _empty_image())
     mtype = F.col("m.type")
     maxwell = (
         msgs.where(F.col("topic") == "db_maxwell").withColumn("m", mw)
@@ -53,10 +56,10 @@ def normalize_changes(db_topic: DataFrame) -> DataFrame:
         .where(F.col("op").isNotNull())
         .select("topic", "kafka_partition", "kafka_offset", "kafka_ts",
                 F.col("m.database").alias("database"), F.col("m.table").alias("table_name"), "op",
-                F.when(F.col("op") == "insert", EMPTY_IMAGE)
+                F.when(F.col("op") == "insert", _empty_image())
                  .when(F.col("op") == "update", _overlay(data, old))
                  .otherwise(data).alias("before"),
-                F.when(F.col("op") == "delete", EMPTY_IMAGE).otherwise(data).alias("after"),
+                F.when(F.col("op") == "delete", _empty_image()).otherwise(data).alias("after"),
                 F.timestamp_seconds(F.col("m.ts")).alias("commit_ts"))
     )
     ctype = F.col("c.type")
@@ -67,8 +70,8 @@ def normalize_changes(db_topic: DataFrame) -> DataFrame:
         .where(F.col("op").isNotNull())
         .select("topic", "kafka_partition", "kafka_offset", "kafka_ts",
                 F.col("c.database").alias("database"), F.col("c.tableName").alias("table_name"), "op",
-                F.coalesce(F.col("c.before"), EMPTY_IMAGE).alias("before"),
-                F.coalesce(F.col("c.after"), EMPTY_IMAGE).alias("after"),
+                F.coalesce(F.col("c.before"), _empty_image()).alias("before"),
+                F.coalesce(F.col("c.after"), _empty_image()).alias("after"),
                 F.lit(None).cast("timestamp").alias("commit_ts"))
     )
     return maxwell.unionByName(cdc)
