@@ -215,3 +215,88 @@ def order_headers_of(ch: DataFrame) -> DataFrame:
         a.getItem("province_id").try_cast("bigint").alias("province_id"),
         a.getItem("total_amount").try_cast(MONEY).alias("order_total"),
         cdc.text_time(a.getItem("create_time")).alias("create_time"), "kafka_offset", "kafka_partition")
+
+
+# DuckDB statements stating what the change jobs return; used by the tests.
+CHANGES_CTE = """
+msgs as (select distinct topic, kafka_partition, kafka_offset, value from db_topic
+         where value is not null and json_valid(value) and regexp_matches(value, '^\\s*\\{')),
+ch as (
+  select topic, kafka_partition, kafka_offset, json_extract_string(value, '$.table') table_name,
+         case when json_extract_string(value, '$.type') in ('insert', 'bootstrap-insert') then 'insert'
+              else json_extract_string(value, '$.type') end op,
+         case when json_extract_string(value, '$.type') = 'delete' then null else value::json -> '$.data' end after_j,
+         case when json_extract_string(value, '$.type') = 'delete' then value::json -> '$.data' end before_j
+  from msgs where topic = 'db_maxwell'
+    and json_extract_string(value, '$.type') in ('insert', 'bootstrap-insert', 'update', 'delete')
+  union all
+  select topic, kafka_partition, kafka_offset, json_extract_string(value, '$.tableName'),
+         case when json_extract_string(value, '$.type') in ('insert', 'create') then 'insert'
+              else json_extract_string(value, '$.type') end,
+         value::json -> '$.after', value::json -> '$.before'
+  from msgs where topic = 'db_cdc' and json_extract_string(value, '$.type') in ('insert', 'create', 'update', 'delete')
+)
+"""
+
+USER_DIMENSION_UPSERT_SQL = "with " + CHANGES_CTE + """
+, u as (select *, try_cast(json_extract_string(case when op = 'delete' then before_j else after_j end, '$.id') as bigint) id
+        from ch where table_name = 'user_info'),
+l as (select id, arg_max(op, (kafka_offset, kafka_partition, topic)) op,
+             arg_max(after_j, (kafka_offset, kafka_partition, topic)) a from u where id is not null group by id)
+select id, json_extract_string(a, '$.login_name') login_name, json_extract_string(a, '$.nick_name') nick_name,
+       json_extract_string(a, '$.name') name, json_extract_string(a, '$.phone_num') phone_num,
+       json_extract_string(a, '$.email') email, json_extract_string(a, '$.user_level') user_level,
+       json_extract_string(a, '$.birthday') birthday, json_extract_string(a, '$.gender') gender,
+       json_extract_string(a, '$.create_time') create_time, json_extract_string(a, '$.operate_time') operate_time
+from l where op <> 'delete'
+"""
+
+GMV_ORDER_UPSERT_SQL = "with " + CHANGES_CTE + """
+, u as (select *, try_cast(json_extract_string(case when op = 'delete' then before_j else after_j end, '$.id') as bigint) id
+        from ch where table_name = 'order_info'),
+l as (select id, arg_max(op, (kafka_offset, kafka_partition, topic)) op,
+             arg_max(after_j, (kafka_offset, kafka_partition, topic)) a from u where id is not null group by id),
+t as (select id, a, try_strptime(json_extract_string(a, '$.create_time'), '%Y-%m-%d %H:%M:%S') ct from l where op <> 'delete')
+select id, try_cast(json_extract_string(a, '$.user_id') as bigint) user_id,
+       try_cast(json_extract_string(a, '$.province_id') as bigint) province_id,
+       json_extract_string(a, '$.order_status') order_status,
+       try_cast(json_extract_string(a, '$.total_amount') as decimal(16,2)) total_amount,
+       ct create_time, cast(ct as date) create_date, cast(hour(ct) as int) create_hour
+from t
+"""
+
+ORDER_PAYMENT_COGROUP_SQL = "with " + CHANGES_CTE + """
+, i as (select table_name, try_cast(json_extract_string(after_j, '$.id') as bigint) id,
+               try_cast(json_extract_string(after_j, '$.order_id') as bigint) order_id
+        from ch where op = 'insert' and table_name in ('order_info', 'payment_info', 'order_refund_info')),
+k as (select case when table_name = 'order_info' then id else order_id end oid, table_name, id from i)
+select oid order_id, bool_or(table_name = 'order_info') has_order,
+       coalesce(list_sort(list(id) filter (where table_name = 'payment_info')), []) payment_ids,
+       coalesce(list_sort(list(id) filter (where table_name = 'order_refund_info')), []) refund_ids
+from k where oid is not null group by oid
+"""
+
+RUNNING_USER_SPEND_SQL = "with " + CHANGES_CTE + """
+, p as (select try_cast(json_extract_string(after_j, '$.user_id') as bigint) user_id,
+               try_cast(json_extract_string(after_j, '$.id') as bigint) payment_id,
+               try_strptime(json_extract_string(after_j, '$.create_time'), '%Y-%m-%d %H:%M:%S') create_time,
+               try_cast(json_extract_string(after_j, '$.total_amount') as decimal(16,2)) amt
+        from ch where op = 'insert' and table_name = 'payment_info')
+select user_id, payment_id, create_time,
+       cast(sum(amt) over (partition by user_id order by create_time range between unbounded preceding and current row)
+            as decimal(16,2)) running_amount,
+       count(*) over (partition by user_id order by create_time range between unbounded preceding and current row)
+            running_count
+from p
+"""
+
+VERSIONED_USER_CELLS_SQL = "with " + CHANGES_CTE + """
+, u as (select *, try_cast(json_extract_string(case when op = 'delete' then before_j else after_j end, '$.id') as bigint) id
+        from ch where table_name = 'user_info'),
+tomb as (select id, max(kafka_offset) masked_to from u where op = 'delete' group by id),
+cells as (select u.id, kafka_offset, unnest(json_keys(after_j)) column_name, after_j from u where op <> 'delete' and id is not null),
+live as (select c.id, c.column_name, c.kafka_offset, json_extract_string(c.after_j, '$."' || c.column_name || '"') value
+         from cells c left join tomb t on t.id = c.id where t.masked_to is null or c.kafka_offset > t.masked_to),
+r as (select *, row_number() over (partition by id, column_name order by kafka_offset desc) version_rank from live)
+select id, column_name, cast(version_rank as int) version_rank, kafka_offset, value from r where version_rank <= 5
+"""

@@ -243,3 +243,97 @@ def route_by_control(events: DataFrame, is_control, code_col: str, routes: dict,
     for code, name in routes.items():
         route = F.when(F.col("control_code") == code, F.lit(name)).otherwise(route)
     return tagged.where(~F.col("_ctl")).withColumn("route", route).drop("_ctl")
+
+
+# DuckDB statements stating what the event queries return; used by the tests.
+CLEAN_EVENTS_CTE = """
+ev as (select distinct event_id, ts, user_id, event_type, value, props from events
+       where user_id is not null and ts is not null),
+o as (select *, row_number() over (partition by user_id order by ts, event_id) k from ev)
+"""
+
+SEQUENCE_NEXT_SQL = "with " + CLEAN_EVENTS_CTE + """
+select a.user_id, a.event_id click_event_id, b.event_id next_event_id,
+       coalesce(b.event_type = 'purchase', false) next_is_purchase
+from o a join o b on a.user_id = b.user_id and b.k = a.k + 1 where a.event_type = 'click'
+"""
+
+SEQUENCE_FOLLOWED_BY_SQL = "with " + CLEAN_EVENTS_CTE + """
+, p as (select a.user_id, a.event_id view_event_id, min(b.k) bk, a.ts vts from o a join o b
+        on a.user_id = b.user_id and b.k > a.k and b.event_type = 'purchase' where a.event_type = 'view'
+        group by a.user_id, a.event_id, a.ts)
+select p.user_id, view_event_id, b.event_id purchase_event_id,
+       cast(floor((epoch_us(b.ts) - epoch_us(vts)) / 1000000) as bigint) gap_seconds
+from p join o b on b.user_id = p.user_id and b.k = p.bk
+"""
+
+SEQUENCE_FOLLOWED_BY_ANY_SQL = "with " + CLEAN_EVENTS_CTE + """
+select a.user_id, a.event_id view_event_id, b.event_id purchase_event_id from o a join o b
+on a.user_id = b.user_id and b.k > a.k and b.ts < a.ts + interval 1 day
+where a.event_type = 'view' and b.event_type = 'purchase'
+"""
+
+SEQUENCE_REPEAT_SQL = "with " + CLEAN_EVENTS_CTE + """
+, a as (select *, row_number() over (partition by user_id order by ts, event_id) j from ev where event_type = 'error'),
+r as (select user_id, j, list(event_id order by j2) ids from (
+        select x.user_id, x.j, y.j j2, y.event_id from a x join a y on x.user_id = y.user_id and y.j between x.j and x.j + 2)
+      group by user_id, j)
+select user_id, ids[1] first_event_id, ids[3] last_event_id, ids event_ids from r where len(ids) = 3
+"""
+
+SEQUENCE_CONSECUTIVE_SQL = "with " + CLEAN_EVENTS_CTE + """
+select a.user_id, a.event_id first_event_id, b.event_id second_event_id,
+       cast(floor((epoch_us(b.ts) - epoch_us(a.ts)) / 1000000) as bigint) gap_seconds
+from o a join o b on a.user_id = b.user_id and b.k = a.k + 1 where a.event_type = 'error' and b.event_type = 'error'
+"""
+
+SEQUENCE_COMBINATIONS_SQL = "with " + CLEAN_EVENTS_CTE + """
+select a.user_id, a.event_id first_event_id, b.event_id second_event_id from o a join o b
+on a.user_id = b.user_id and b.k > a.k and b.ts < a.ts + interval 1 day
+where a.event_type = 'error' and b.event_type = 'error'
+"""
+
+SEQUENCE_UNTIL_SQL = "with " + CLEAN_EVENTS_CTE + """
+, s as (select *, sum(case when event_type = 'purchase' then 1 else 0 end)
+          over (partition by user_id order by k rows unbounded preceding) seg from o),
+a as (select *, row_number() over (partition by user_id, seg order by k) j from s where event_type = 'error')
+select x.user_id, x.event_id first_event_id, y.event_id last_event_id, cast(y.j - x.j + 1 as bigint) n_events
+from a x join a y on x.user_id = y.user_id and x.seg = y.seg and y.j >= x.j + 1
+"""
+
+SEQUENCE_GROUP_SQL = "with " + CLEAN_EVENTS_CTE + """
+, u as (select a.user_id, a.k, [a.event_id, b.event_id] unit from o a join o b
+        on a.user_id = b.user_id and b.k = a.k + 1 where a.event_type = 'click' and b.event_type = 'purchase'),
+n as (select user_id, unit, lead(unit) over (partition by user_id order by k) nxt from u)
+select user_id, list_concat(unit, nxt) event_ids from n where nxt is not null
+"""
+
+VALUE_JUMP_ALERT_SQL = "with " + CLEAN_EVENTS_CTE + """
+, v as (select event_id, user_id, ts, value,
+               coalesce(lag(value) over (partition by user_id order by ts, event_id), 0) prev_value
+        from ev where value is not null)
+select event_id, user_id, ts, prev_value, value from v where abs(value - prev_value) > 10
+"""
+
+FIRST_SEEN_VALUES_SQL = "with " + CLEAN_EVENTS_CTE + """
+select user_id, event_type, arg_min(event_id, (ts, event_id)) event_id, min(ts) ts from ev group by 1, 2
+"""
+
+TRAILING_WINDOW_SUMS_SQL = "with " + CLEAN_EVENTS_CTE + """
+select event_id, user_id, ts,
+       sum(value) over (partition by user_id order by ts, event_id rows between 2 preceding and current row) sum_3_rows,
+       sum(value) over (partition by user_id order by ts range between interval 1 hour preceding and current row) sum_1h
+from ev
+"""
+
+COUNT_WINDOW_SUMS_SQL = "with " + CLEAN_EVENTS_CTE + """
+, g as (select user_id, (k - 1) // 5 window_no, count(*) n, arg_min(event_id, k) first_event_id,
+               arg_max(event_id, k) last_event_id, sum(value) sum_value from o group by 1, 2)
+select user_id, window_no::bigint window_no, first_event_id, last_event_id, sum_value from g where n = 5
+"""
+
+SLIDING_COUNT_WINDOW_SQL = "with " + CLEAN_EVENTS_CTE + """
+, s as (select user_id, k, event_id, sum(value) over (partition by user_id order by k rows between 4 preceding and current row) sv
+        from o)
+select user_id, k::bigint k, event_id last_event_id, least(k, 5)::bigint "rows", sv sum_value from s where k % 2 = 0
+"""
