@@ -83,7 +83,7 @@ def realtime_warehouse_stream(spark: SparkSession, data_dir: str, root: str | No
     jobs.run_to_end(jobs.start_versioned_aggregate(totals, f"{root}/device_totals", f"{root}/_cp/totals", ["mid"], []))
     kw = (ods_stream.withWatermark("ts", "13 seconds")
           .where((F.col("kind") == "page") & (F.col("item_type") == "keyword") & F.col("item").isNotNull()))
-    kwc = applog.keyword_counts(kw.withColumn("displays", F.lit(None)))
+    kwc = applog.keyword_counts(kw)
     q = (kwc.writeStream.format("parquet").option("checkpointLocation", f"{root}/_cp/keywords")
          .trigger(availableNow=True).start(f"{root}/keyword_stats"))
     jobs.run_to_end(q)

@@ -19,7 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from clickwell.sources import applog
 from clickwell.sources.files import latest_version, upsert_versions
 
-DEDUP_DELAY = "24 hours"
+# Copies of one message can arrive days apart, so exact de-duplication keeps every
+# digest seen; a deployment that accepts a bound passes ``dedup_delay``.
+DEDUP_DELAY = None
 
 
 def stream_files(spark: SparkSession, folder: str, schema, glob: str | None = None,
@@ -39,11 +41,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigge
     return stream_files(spark, data_dir, schema, glob=f"{name}.parquet", files_per_trigger=files_per_trigger)
 
 
-def stream_app_events(raw: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Valid app events from a streaming topic dump, copies removed within ``dedup_delay`` of arrival."""
-    msgs = raw.where((F.col("topic") == "app_log") & F.col("value").isNotNull())
-    distinct_msgs = (msgs.withWatermark("kafka_ts", dedup_delay).dropDuplicatesWithinWatermark(["value"])
-                     .withColumn("arrival", F.struct("kafka_ts", "topic", "kafka_partition", "kafka_offset")))
+def stream_app_events(raw: DataFrame, dedup_delay: str | None = DEDUP_DELAY) -> DataFrame:
+    """Valid app events from a streaming topic dump, each distinct message text once.
+
+    Copies are recognised by a SHA-256 digest of the text, so the de-duplication
+    state holds 32-byte keys rather than whole messages. Without ``dedup_delay``
+    the state keeps every digest (exact across any arrival gap); with it, copies
+    arriving more than ``dedup_delay`` apart are no longer recognised.
+    """
+    msgs = raw.where((F.col("topic") == "app_log") & F.col("value").isNotNull()).withColumn(
+        "_digest", F.unhex(F.sha2(F.col("value"), 256)))
+    if dedup_delay:
+        msgs = msgs.withWatermark("kafka_ts", dedup_delay).dropDuplicatesWithinWatermark(["_digest"])
+    else:
+        msgs = msgs.dropDuplicates(["_digest"])
+    distinct_msgs = msgs.withColumn("arrival", F.struct("kafka_ts", "topic", "kafka_partition", "kafka_offset"))
     return applog.decode_events(distinct_msgs.select("value", "arrival"))
 
 
