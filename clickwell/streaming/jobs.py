@@ -162,3 +162,54 @@ def run_to_end(queries) -> None:
 def run_batches(spark: SparkSession, build: Callable[[], list[StreamingQuery]]) -> None:
     """Start the queries built by ``build`` and wait until each has consumed its input."""
     run_to_end(build())
+
+
+def with_event_time(df: DataFrame, col: str, unit: str = "s", delay: str = "0 seconds", out: str = "event_ts"):
+    """An event-time column from epoch seconds or milliseconds, with a watermark ``delay`` behind it."""
+    ts = F.timestamp_seconds(col) if unit == "s" else F.timestamp_millis(col)
+    return df.withColumn(out, ts).withWatermark(out, delay)
+
+
+def per_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
+              available_now: bool = True) -> StreamingQuery:
+    """Run a batch function on each micro-batch with no carried state (``fn(batch, batch_id)``)."""
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fn)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
+    return w.start()
+
+
+def header_line_join(headers: DataFrame, lines: DataFrame, bound: str = "24 hours", delay: str = "1 hour"):
+    """Order lines matched to their header across micro-batches, in either arrival order.
+
+    Both sides are watermarked streams with ``order_id`` and an event time
+    (``create_time`` for headers, ``line_time`` for lines); the time bound lets the
+    engine drop unmatched rows once the watermark passes ``bound``.
+    """
+    h = headers.withWatermark("create_time", delay).alias("h")
+    ln = lines.withWatermark("line_time", delay).alias("l")
+    cond = (F.col("h.order_id") == F.col("l.order_id")) & (
+        F.col("l.line_time") >= F.col("h.create_time") - F.expr(f"INTERVAL {bound}")) & (
+        F.col("l.line_time") <= F.col("h.create_time") + F.expr(f"INTERVAL {bound}"))
+    return h.join(ln, cond, "inner")
+
+
+def lookup_dimensions(batch: DataFrame, spark: SparkSession, dims: list[tuple[str, str, str]]) -> DataFrame:
+    """Left-join a micro-batch to the current version of each dimension.
+
+    ``dims`` lists ``(path, fact_key, dim_key)``; each path is re-read for every
+    batch, so dimension changes apply without a restart, and a missing dimension
+    row leaves nulls instead of failing the batch.
+    """
+    out = batch
+    for path, fact_key, dim_key in dims:
+        dim = spark.read.parquet(path)
+        out = out.join(dim, out[fact_key] == dim[dim_key], "left").drop(dim[dim_key])
+    return out
+
+
+def list_match_alerts(stream: DataFrame, lookup: DataFrame, key: str, template: list) -> DataFrame:
+    """Records whose non-empty ``key`` has a non-empty entry in ``lookup``, formatted as alert text and JSON."""
+    valid = lookup.where(F.col(key).isNotNull() & (F.col(key) != "")).select(key).distinct()
+    hits = stream.where(F.col(key).isNotNull() & (F.col(key) != "")).join(valid, key, "left_semi")
+    return hits.withColumn("alert_text", F.concat_ws(" ", *template)).withColumn(
+        "alert_json", F.to_json(F.struct(*stream.columns)))
