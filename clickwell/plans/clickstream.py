@@ -157,3 +157,49 @@ agg as (select word, count(*) weight from w group by word)
 select cast(row_number() over (order by weight desc, word) as int) rank, word, weight
 from agg order by weight desc, word limit 3
 """
+
+_LINES_CTE = """
+lines as (select distinct line from visit_actions where line is not null),
+f as (select string_split(line, '_') p from lines where len(string_split(line, '_')) = 13),
+a as (select p[3] session_id, try_cast(case when p[4] in ('null', '-1') then null else p[4] end as bigint) page_id,
+             p[5] action_time,
+             try_cast(case when p[7] in ('null', '-1') then null else p[7] end as bigint) click_category_id,
+             try_cast(case when p[8] in ('null', '-1') then null else p[8] end as bigint) click_product_id,
+             try_cast(case when p[13] in ('null', '-1') then null else p[13] end as bigint) city_id
+      from f)
+"""
+
+TOP_SESSIONS_SQL = "with " + _LINES_CTE + """,
+top as (select category_id from (""" + TOP_CATEGORIES_SQL.replace("with lines as", "with lines2 as").replace(
+    "from lines where", "from lines2 where") + """)),
+c as (select click_category_id category_id, session_id, count(*) clicks from a
+      where click_category_id in (select category_id from top) group by 1, 2),
+r as (select *, row_number() over (partition by category_id order by clicks desc, session_id) rk from c)
+select category_id, cast(rk as int) rank, session_id, clicks from r where rk <= 10
+"""
+
+PAGE_CONVERSION_SQL = "with " + _LINES_CTE + """,
+n as (select page_id, lead(page_id) over (partition by session_id order by action_time, page_id) nxt from a),
+steps as (select unnest([1, 2, 3, 4, 5, 6]) from_page, unnest([2, 3, 4, 5, 6, 7]) to_page),
+m as (select page_id from_page, nxt to_page, count(*) moves from n group by 1, 2),
+v as (select page_id from_page, count(*) visits from a group by 1)
+select m.from_page, m.to_page, moves, visits, moves / visits rate
+from m join steps using (from_page, to_page) join v using (from_page)
+"""
+
+TOP_PRODUCTS_BY_AREA_SQL = "with " + _LINES_CTE + """,
+c as (select area, click_product_id product_id, sku_name product_name, city_name
+      from a join dim_city d on d.city_id = a.city_id join dim_sku s on s.id = a.click_product_id
+      where click_product_id is not null),
+pc as (select area, product_id, product_name, city_name, count(*) n from c group by all),
+p as (select area, product_id, product_name, sum(n) clicks,
+             list(struct_pack(name := city_name, n := n) order by n desc, city_name) cities from pc group by all),
+r as (select *, rank() over (partition by area order by clicks desc) rk from p),
+t as (select *, list_transform(cities[1:2], lambda x: x.name || ' ' || cast(floor(x.n * 100 / clicks) as bigint) || '%') shown,
+             list_sum(list_transform(cities[1:2], lambda x: cast(floor(x.n * 100 / clicks) as bigint))) shown_sum
+      from r where rk <= 3)
+select area, product_id, product_name, clicks::bigint clicks, cast(rk as int) rank,
+       array_to_string(shown, ',') || case when len(cities) > 2 then ',other ' || cast(100 - shown_sum as varchar) || '%'
+                                           else '' end city_remark
+from t
+"""

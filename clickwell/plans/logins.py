@@ -24,3 +24,14 @@ def login_failures(spark: SparkSession, data_dir: str, within_s: int = 2) -> Dat
                      & ((F.col("n_time") - F.col("event_time")) < within_s))
     return hits.select("user_id", F.col("event_time").alias("first_time"), F.col("n_time").alias("second_time"),
                        F.col("ip").alias("first_ip"), F.col("n_ip").alias("second_ip"))
+
+
+# DuckDB statement of the result; used by the tests.
+LOGIN_FAILURES_SQL = """
+with l as (select distinct * from login_log),
+o as (select *, lead(event_type) over w nt, lead(event_time) over w ntime, lead(ip) over w nip from l
+      window w as (partition by user_id order by event_time, case when event_type = 'fail' then 0 else 1 end,
+                   event_type, ip))
+select user_id, event_time first_time, ntime second_time, ip first_ip, nip second_ip from o
+where event_type = 'fail' and nt = 'fail' and ntime - event_time < 2
+"""

@@ -59,3 +59,11 @@ t as (select phone, cast(u as bigint) u, cast(d as bigint) d from g
 select phone, sum(u)::bigint up_flow, sum(d)::bigint down_flow, (sum(u) + sum(d))::bigint sum_flow
 from t group by phone
 """
+
+TRAFFIC_BY_PREFIX_SQL = "with t as (" + TRAFFIC_TOTALS_SQL + """),
+b as (select cast(case substr(phone, 1, 3) when '136' then 0 when '137' then 1 when '138' then 2 when '139' then 3
+                  else 4 end as int) bucket, * from t)
+select bucket, cast(row_number() over (partition by bucket order by sum_flow desc, up_flow, phone) as int) position,
+       phone, up_flow, down_flow, sum_flow
+from b
+"""

@@ -228,3 +228,39 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("mid", "day", F.hour("ts").cast("int").alias("hour"), "ts", "uid", "gender",
                     calendar_age(F.col("birthday"), F.col("day")).alias("age"), "province_id", "province_name",
                     "area_code", "iso_code", "iso_3166_2")
+
+
+# DuckDB statements stating what the wide layers return; used by the tests.
+_WIDE_CTE = """
+msgs as (select distinct topic, kafka_partition, kafka_offset, value from db_topic
+         where value is not null and json_valid(value) and regexp_matches(value, '^\\s*\\{')),
+ins as (
+  select json_extract_string(value, '$.table') t, value::json -> '$.data' a from msgs
+  where topic = 'db_maxwell' and json_extract_string(value, '$.type') in ('insert', 'bootstrap-insert')
+  union all
+  select json_extract_string(value, '$.tableName'), value::json -> '$.after' from msgs
+  where topic = 'db_cdc' and json_extract_string(value, '$.type') in ('insert', 'create')
+),
+h as (select try_cast(a->>'id' as bigint) order_id, try_cast(a->>'user_id' as bigint) user_id,
+             try_cast(a->>'province_id' as bigint) province_id,
+             try_strptime(a->>'create_time', '%Y-%m-%d %H:%M:%S') create_time from ins where t = 'order_info'),
+l as (select try_cast(a->>'id' as bigint) detail_id, try_cast(a->>'order_id' as bigint) order_id,
+             try_cast(a->>'sku_id' as bigint) sku_id, try_cast(a->>'sku_num' as bigint) sku_num,
+             try_cast(a->>'split_total_amount' as decimal(16,2)) split_total_amount,
+             try_strptime(a->>'create_time', '%Y-%m-%d %H:%M:%S') line_time from ins where t = 'order_detail'),
+w as (select l.detail_id, l.order_id, h.user_id, h.province_id, l.sku_id, l.sku_num, l.split_total_amount,
+             h.create_time from h join l on h.order_id = l.order_id
+             and l.line_time between h.create_time - interval 2 second and h.create_time + interval 2 second)
+"""
+
+ORDER_WIDE_CORE_SQL = "with " + _WIDE_CTE + """
+select detail_id, order_id, user_id, province_id, sku_id, sku_num, split_total_amount, create_time from w
+"""
+
+PROVINCE_STATS_SQL = "with " + _WIDE_CTE + """
+select time_bucket(interval 10 second, create_time) stt, time_bucket(interval 10 second, create_time) + interval 10 second edt,
+       w.province_id, p.name province_name, p.area_code, p.iso_code, p.iso_3166_2,
+       cast(sum(split_total_amount) as decimal(16,2)) order_amount, count(distinct order_id) order_count
+from w left join dim_province p on p.id = w.province_id
+group by all
+"""
