@@ -14,16 +14,23 @@ def keyword_tokens(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), TOKEN_SEPARATOR), lambda t: t != "")
 
 
-# The Unicode White_Space characters: tab, line feed, vertical tab, form feed, carriage
-# return, space, next line, no-break space, ogham space mark, the spaces U+2000-U+200A,
-# line separator, paragraph separator, narrow no-break space, medium mathematical
-# space and ideographic space.
-WHITESPACE_CLASS = "[\\t\\n\\x0B\\f\\r \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
+# The Unicode White_Space characters other than the ASCII space: tab, line feed, vertical
+# tab, form feed, carriage return, next line, no-break space, ogham space mark, the spaces
+# U+2000-U+200A, line separator, paragraph separator, narrow no-break space, medium
+# mathematical space and ideographic space.
+OTHER_WHITESPACE = ("\t\n\x0b\x0c\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
+                    "\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
 def whitespace_words(text: Column) -> Column:
-    """Maximal runs of characters that are not Unicode whitespace (punctuation stays in the word)."""
-    return F.filter(F.split(text, WHITESPACE_CLASS + "+"), lambda t: t != "")
+    """Pieces of ``text`` between Unicode whitespace characters (empty pieces included).
+
+    Every whitespace character is first mapped to a space with ``translate``, so
+    the split is on one literal character rather than a Unicode character class.
+    Callers drop the empty pieces after exploding (outside any lambda, so the
+    filter stays in generated code).
+    """
+    return F.split(F.translate(text, OTHER_WHITESPACE, " " * len(OTHER_WHITESPACE)), " ")
 
 
 def share_remark(parts: Column, total: Column, top: int = 2) -> Column:

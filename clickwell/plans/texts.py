@@ -15,7 +15,8 @@ def word_count_of(docs: DataFrame, col: str = "text") -> DataFrame:
     Words are exploded per document and counted with map-side partial
     aggregation, so a common word never gathers its raw occurrences in one task.
     """
-    words = docs.where(F.col(col).isNotNull()).select(F.explode(whitespace_words(F.col(col))).alias("word"))
+    words = docs.where(F.col(col).isNotNull()).select(F.explode(whitespace_words(F.col(col))).alias("word")).where(
+        F.col("word") != "")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

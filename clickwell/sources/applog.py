@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwell.sources.jsonparse import parse_once
+
 APP_LOG_SCHEMA = (
     "common struct<ar string, uid string, os string, ch string, is_new string, md string, mid string, "
     "vc string, ba string>, "
@@ -53,7 +55,7 @@ def _app_valid(j: Column, value: Column) -> Column:
 
 def parse_app_log(log_topic: DataFrame) -> DataFrame:
     """All ``app_log`` rows with the parsed event ``j`` and a ``valid`` flag."""
-    parsed = log_topic.where(F.col("topic") == "app_log").withColumn("j", F.from_json("value", APP_LOG_SCHEMA))
+    parsed = parse_once(log_topic.where(F.col("topic") == "app_log"), "value", APP_LOG_SCHEMA, "j")
     return parsed.withColumn("valid", F.coalesce(_app_valid(F.col("j"), F.col("value")), F.lit(False)))
 
 
@@ -85,8 +87,7 @@ def decode_events(distinct_msgs: DataFrame, keep_value: bool = False) -> DataFra
     Shared by the batch path (copies removed by grouping on the text) and the
     streaming path (copies removed within a watermark).
     """
-    j = F.from_json(F.col("value"), APP_LOG_SCHEMA)
-    parsed = distinct_msgs.withColumn("j", j).where(_app_valid(F.col("j"), F.col("value")))
+    parsed = parse_once(distinct_msgs, "value", APP_LOG_SCHEMA, "j").where(_app_valid(F.col("j"), F.col("value")))
     out = parsed.select(
         F.xxhash64("value").alias("eid"),
         F.col("j.common.mid").alias("mid"), F.col("j.common.uid").alias("uid"),
@@ -125,7 +126,7 @@ def _flat_valid(j: Column, value: Column) -> Column:
 
 def parse_flat_log(log_topic: DataFrame, topic: str) -> DataFrame:
     """Rows of ``startup_log`` or ``event_log`` with the parsed object and a ``valid`` flag."""
-    rows = log_topic.where(F.col("topic") == topic).withColumn("j", F.from_json("value", FLAT_LOG_SCHEMA))
+    rows = parse_once(log_topic.where(F.col("topic") == topic), "value", FLAT_LOG_SCHEMA, "j")
     return rows.withColumn("valid", F.coalesce(_flat_valid(F.col("j"), F.col("value")), F.lit(False)))
 
 
@@ -133,7 +134,6 @@ def flat_events(log_topic: DataFrame, topic: str) -> DataFrame:
     """Valid second-app messages, one per distinct text, flattened."""
     raw = log_topic.where((F.col("topic") == topic) & F.col("value").isNotNull())
     distinct_msgs = raw.groupBy("value").agg(F.min("kafka_ts").alias("kafka_ts"))
-    parsed = distinct_msgs.withColumn("j", F.from_json("value", FLAT_LOG_SCHEMA)).where(
-        _flat_valid(F.col("j"), F.col("value")))
+    parsed = parse_once(distinct_msgs, "value", FLAT_LOG_SCHEMA, "j").where(_flat_valid(F.col("j"), F.col("value")))
     return parsed.select(F.xxhash64("value").alias("eid"), "j.*", "kafka_ts").withColumn(
         "event_ts", F.timestamp_millis("ts"))

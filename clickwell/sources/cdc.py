@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwell.sources.jsonparse import parse_once
+
 IMAGE = "map<string,string>"
 MAXWELL_SCHEMA = f"database string, table string, type string, ts bigint, xid bigint, data {IMAGE}, old {IMAGE}"
 CDC_SCHEMA = f"database string, tableName string, type string, before {IMAGE}, after {IMAGE}"
@@ -44,13 +46,11 @@ def normalize_changes(db_topic: DataFrame) -> DataFrame:
     """
     msgs = db_topic.where(F.col("value").isNotNull() & F.col("value").rlike(r"^\s*\{")).dropDuplicates(
         ["topic", "kafka_partition", "kafka_offset"])
-    mw = F.from_json("value", MAXWELL_SCHEMA)
-    cd = F.from_json("value", CDC_SCHEMA)
     data = F.coalesce(F.col("m.data"), _empty_image())
     old = F.coalesce(F.col("m.old"), _empty_image())
     mtype = F.col("m.type")
     maxwell = (
-        msgs.where(F.col("topic") == "db_maxwell").withColumn("m", mw)
+        parse_once(msgs.where(F.col("topic") == "db_maxwell"), "value", MAXWELL_SCHEMA, "m")
         .withColumn("op", F.when(mtype.isin("insert", "bootstrap-insert"), F.lit("insert"))
                     .when(mtype.isin("update", "delete"), mtype))
         .where(F.col("op").isNotNull())
@@ -64,7 +64,7 @@ def normalize_changes(db_topic: DataFrame) -> DataFrame:
     )
     ctype = F.col("c.type")
     cdc = (
-        msgs.where(F.col("topic") == "db_cdc").withColumn("c", cd)
+        parse_once(msgs.where(F.col("topic") == "db_cdc"), "value", CDC_SCHEMA, "c")
         .withColumn("op", F.when(ctype.isin("insert", "create"), F.lit("insert"))
                     .when(ctype.isin("update", "delete"), ctype))
         .where(F.col("op").isNotNull())

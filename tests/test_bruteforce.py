@@ -193,3 +193,16 @@ def test_changelog_law(spark, data):
             state[clicks] += 1 if add else -1
         assert +state == collections.Counter({counts[ad]: 1})
     assert set(seen) == set(counts) and not live
+
+
+def test_word_count(spark, data):
+    import re
+    from clickwell.functions.text import OTHER_WHITESPACE
+    from clickwell.plans import texts
+    splitter = re.compile("[" + re.escape(OTHER_WHITESPACE + " ") + "]+")
+    want = collections.Counter()
+    for (text,) in duckdb.execute(f"select text from '{data}/documents.parquet'").fetchall():
+        if text is not None:
+            want.update(w for w in splitter.split(text) if w)
+    got = {r.word: r["count"] for r in texts.word_count(spark, data).collect()}
+    assert got == dict(want)
