@@ -61,9 +61,21 @@ def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages(spark, data_dir).agg(F.count_distinct("mid").alias("uv"))
 
 
-def unique_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Distinct page-viewing devices per day from a HyperLogLog++ sketch (mergeable, fixed memory)."""
-    return pages(spark, data_dir).groupBy("day").agg(F.approx_count_distinct("mid", rsd).alias("uv_estimate"))
+def unique_visitors_approx(spark: SparkSession, data_dir: str, lg_k: int = 16) -> DataFrame:
+    """Distinct page-viewing devices per day from an HLL sketch.
+
+    ``lg_k = 16`` gives about 0.4% relative standard error in fixed memory per
+    day. The sketch is a compact binary value that partial aggregation merges on
+    the map side; ``daily_visitor_sketches`` keeps the sketches themselves so that
+    weeks or months can be estimated later by merging days.
+    """
+    sketches = daily_visitor_sketches(pages(spark, data_dir), lg_k)
+    return sketches.select("day", F.hll_sketch_estimate("sketch").alias("uv_estimate"))
+
+
+def daily_visitor_sketches(pg: DataFrame, lg_k: int = 16) -> DataFrame:
+    """One mergeable HLL sketch of the page-viewing devices per day."""
+    return pg.groupBy("day").agg(F.hll_sketch_agg("mid", lg_k).alias("sketch"))
 
 
 def channel_behavior(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,11 +29,18 @@ def _tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.encode()).hexdigest()[:10]
 
 
-def hot_devices(ev: DataFrame, share: float = HOT_SHARE) -> list[str]:
-    """Devices holding at least ``share`` of the events (at most ten, found from a sample)."""
-    total = ev.count()
-    cand = hot_keys(ev.select("mid", "eid"), "mid", fraction=0.1, k=10).collect()
-    return [r["mid"] for r in cand if total and r["est_rows"] >= share * total]
+def hot_devices(log_topic: DataFrame, share: float = HOT_SHARE) -> list[str]:
+    """Devices holding at least ``share`` of the app-log messages (at most ten).
+
+    Reads only the message key (the device id) and topic columns: candidates
+    come from a sample, their counts from one pruned pass. The list is bounded
+    by ten names, so bringing it to the driver is safe.
+    """
+    keyed = log_topic.where((F.col("topic") == "app_log") & F.col("msg_key").isNotNull()).select("msg_key", "kafka_partition",
+                                                                                                  "kafka_offset")
+    total = keyed.count()
+    cand = hot_keys(keyed, "msg_key", fraction=0.1, k=10).collect()
+    return [r["msg_key"] for r in cand if total and r["est_rows"] >= share * total]
 
 
 def daily_partition_overwrite(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -44,7 +51,7 @@ def daily_partition_overwrite(spark: SparkSession, data_dir: str, table: str | N
     """
     ev = applog.events(spark, data_dir)
     path = table or scratch_path(spark, "ods_by_day", _tag(data_dir))
-    hot = hot_devices(ev)
+    hot = hot_devices(read_table(spark, data_dir, "log_topic"))
     is_hot = F.col("mid").isin(hot) if hot else F.lit(False)
     staged = ev.select(*applog_src.ODS_COLUMNS, "eid")
     files.overwrite_partitions(staged, path, ["day"], hot=is_hot, spread=5, salt_cols=["eid"], drop=["eid"])

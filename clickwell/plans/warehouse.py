@@ -133,7 +133,13 @@ GOOD_APPRAISE = "1201"
 
 
 def product_stats_of(spark: SparkSession, data_dir: str, ev: DataFrame, ch: DataFrame, day=None) -> DataFrame:
-    """Ten-second product summary per SKU over seven event sources, then product attributes."""
+    """Ten-second product summary per SKU over seven event sources, then product attributes.
+
+    The normalised changes and the wide order lines each feed several sources,
+    so they are written once to the checkpoint folder (which also cuts their
+    lineage) and read back by every branch.
+    """
+    ch = ch.checkpoint()
     nul = F.lit(None)
 
     def src(df, ts, sku, kind, n=None, amount=None, order_id=None):
@@ -142,10 +148,18 @@ def product_stats_of(spark: SparkSession, data_dir: str, ev: DataFrame, ch: Data
                          (amount if amount is not None else nul).cast(MONEY).alias("amount"),
                          (order_id if order_id is not None else nul).cast("bigint").alias("order_id"))
 
-    clicks = src(applog.detail_views(ev), F.col("ts"), F.col("item"), "click")
-    disp_rows = ev.where(F.col("kind") == "page").select("ts", F.explode("displays").alias("d")).where(
-        F.col("d.item_type") == "sku_id")
-    displays = src(disp_rows, F.col("ts"), F.col("d.item"), "display")
+    # Clicks and displays in one pass over the page events: each page contributes
+    # its own click (a product-detail view) and one row per displayed product.
+    page = ev.where(F.col("kind") == "page")
+    click_elem = F.when((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id"),
+                        F.array(F.struct(F.lit("click").alias("k"), F.col("item").alias("sku"))))
+    disp_elems = F.transform(F.filter(F.coalesce("displays", F.array()), lambda x: x.getField("item_type") == "sku_id"),
+                             lambda x: F.struct(F.lit("display").alias("k"), x.getField("item").alias("sku")))
+    elems = F.concat(F.coalesce(click_elem, F.array().cast("array<struct<k:string,sku:string>>")), disp_elems)
+    page_rows = page.select("ts", F.explode(elems).alias("e"))
+    views = page_rows.select(F.col("ts"), F.col("e.sku").try_cast("bigint").alias("sku_id"), F.col("e.k").alias("kind"),
+                             F.lit(1).cast("bigint").alias("n"), nul.cast(MONEY).alias("amount"),
+                             nul.cast("bigint").alias("order_id"))
     a = F.col("after")
 
     def ins(table, kind, **kw):
@@ -158,16 +172,20 @@ def product_stats_of(spark: SparkSession, data_dir: str, ev: DataFrame, ch: Data
                   order_id=a.getItem("order_id"))
     comments = ins("comment_info", "comment", amount=None,
                    n=F.when(a.getItem("appraise") == GOOD_APPRAISE, 1).otherwise(0) + F.lit(1000))
-    wide = order_wide_of(spark, data_dir, ch)
+    wide = order_wide_of(spark, data_dir, ch).checkpoint()
     orders = src(wide, F.col("create_time"), F.col("sku_id"), "order", n=F.col("sku_num"),
                  amount=F.col("split_total_amount"), order_id=F.col("order_id"))
     pays = src(payment_wide_of(ch, wide), F.col("payment_create_time"), F.col("sku_id"), "payment",
                amount=F.col("split_total_amount"), order_id=F.col("order_id"))
-    allrows = (clicks.unionByName(displays).unionByName(favors).unionByName(carts).unionByName(refunds)
+    allrows = (views.unionByName(favors).unionByName(carts).unionByName(refunds)
                .unionByName(comments).unionByName(orders).unionByName(pays)).where(
         F.col("sku_id").isNotNull() & F.col("ts").isNotNull())
     if day is not None:
         allrows = allrows.where(on_day(F.col("ts"), day))
+    return _product_summary(spark, data_dir, allrows)
+
+
+def _product_summary(spark: SparkSession, data_dir: str, allrows: DataFrame) -> DataFrame:
     k = F.col("kind")
 
     def cnt(kind):
