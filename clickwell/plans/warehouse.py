@@ -103,8 +103,12 @@ def visitor_stats_of(ev: DataFrame, day=None) -> DataFrame:
     """Ten-second visitor summary per (vc, ch, ar, repaired is_new).
 
     Visit and bounce flags are attached to their page events by the event
-    identity, then all measures are summed in one grouped pass.
+    identity, then all measures are summed in one grouped pass. The decoded
+    events feed three derivations, so the columns they need are written once to
+    the checkpoint folder instead of decoding the topic three times.
     """
+    ev = ev.select("mid", "ts", "eid", "kind", "day", "last_page_id", "page_id", "uid", "is_new", "vc", "ch", "ar",
+                   "during_time").checkpoint()
     fixed = applog.with_repaired_is_new(ev)
     pg = fixed.where(F.col("kind") == "page")
     visit_ids = applog.visits_of(ev).select("mid", "ts", "eid", F.lit(1).alias("_visit"))
