@@ -3,7 +3,7 @@
 Where a built-in window expresses the fold (previous value, first value per
 group, running counts), it is used. Two folds need per-key memory that no
 built-in frame keeps in linear time, the running top-N and the rising-value
-timer, and run as grouped pandas functions over each key's rows in order.
+timer; they run as one Python pass over each sorted partition (``fold_sorted``).
 """
 
 from __future__ import annotations
@@ -31,34 +31,52 @@ def first_per_value(df: DataFrame, keys: Sequence[str], value: str, order: Seque
     return out.select(*keys, value, *[F.col("_f._c_" + c).alias(c) for c in carry])
 
 
+def fold_sorted(df: DataFrame, key: str, order: Sequence[str], schema: T.StructType, step, init) -> DataFrame:
+    """Fold each key's rows in ``order`` with one Python pass per partition.
+
+    Rows are hash-partitioned by ``key`` and sorted by ``(key, order)`` inside
+    each partition, so a key's rows arrive contiguously, possibly across several
+    Arrow batches. ``step(state, row) -> (state, outputs)`` is called per row and
+    ``init(key) -> state`` when a key starts; state never outlives its key. One
+    call per Arrow batch replaces one call per group.
+    """
+    ordered = df.repartition(key).sortWithinPartitions(key, *order)
+    names = [f.name for f in schema.fields]
+
+    def run(batches):
+        current, state = object(), None
+        for pdf in batches:
+            out = []
+            for rec in pdf.to_dict("records"):
+                k = rec[key]
+                if k != current:
+                    current, state = k, init(k)
+                state, emitted = step(state, rec)
+                out.extend(emitted)
+            yield pd.DataFrame(out, columns=names)
+
+    return ordered.mapInPandas(run, schema)
+
+
 def running_top_n(df: DataFrame, key: str, order: Sequence[str], value: str, n: int, carry: Sequence[str],
                   out: str = "top") -> DataFrame:
     """After each row, the ``n`` largest non-null values so far for its key, largest first, duplicates kept.
 
-    A grouped pandas fold keeps an ``n``-item heap per key, so each row costs
-    ``O(log n)`` instead of re-reading the key's history.
+    The state is an ``n``-item min-heap, so each row costs ``O(log n)``.
     """
     cols = list(dict.fromkeys([key, *order, value, *carry]))
-    fields = [df.schema[c] for c in carry] + [T.StructField(out, T.ArrayType(T.DoubleType()))]
-    schema = T.StructType(fields)
-    sort_cols = list(order)
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(sort_cols, kind="mergesort")
-        heap: list[float] = []
-        tops = []
-        for v in pdf[value].tolist():
-            if v is not None and not pd.isna(v):
-                if len(heap) < n:
-                    heapq.heappush(heap, float(v))
-                elif v > heap[0]:
-                    heapq.heapreplace(heap, float(v))
-            tops.append(sorted(heap, reverse=True))
-        res = pdf[list(carry)].copy()
-        res[out] = tops
-        return res
-
-    return df.select(*cols).groupBy(key).applyInPandas(fold, schema)
+    schema = T.StructType([df.schema[c] for c in carry] + [T.StructField(out, T.ArrayType(T.DoubleType()))])
+
+    def step(heap, rec):
+        v = rec[value]
+        if v is not None and not pd.isna(v):
+            if len(heap) < n:
+                heapq.heappush(heap, float(v))
+            elif v > heap[0]:
+                heapq.heapreplace(heap, float(v))
+        return heap, [[*(rec[c] for c in carry), sorted(heap, reverse=True)]]
+
+    return fold_sorted(df.select(*cols), key, order, schema, step, lambda k: [])
 
 
 def rising_alerts(df: DataFrame, key: str, order: Sequence[str], time_col: str, value: str,
@@ -66,33 +84,37 @@ def rising_alerts(df: DataFrame, key: str, order: Sequence[str], time_col: str,
     """Timer fold: a rise (or the first row) arms a timer at ``time + hold`` if none is armed;
     a non-rise disarms it; a timer fires when the next row's time reaches it, or at the end.
 
-    Output: ``key, armed_ts, fire_ts``. Rows with a null value are skipped.
+    Output: ``key, armed_ts, fire_ts``. Rows with a null value are skipped. The
+    end-of-key firing is emitted by a sentinel row appended after each key.
     """
     rows = df.where(F.col(value).isNotNull()).select(key, *order, value)
     ktype = df.schema[key].dataType
     schema = T.StructType([T.StructField(key, ktype), T.StructField("armed_ts", T.TimestampType()),
                            T.StructField("fire_ts", T.TimestampType())])
     hold = pd.Timedelta(seconds=hold_s)
-    sort_cols = list(order)
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(sort_cols, kind="mergesort")
-        k = pdf[key].iloc[0]
+    # A sentinel per key (null value, sorted after every real row by ``_end``) closes the key's fold.
+    last_ts = rows.groupBy(key).agg(F.max(time_col).alias(time_col))
+    sentinel = last_ts.select(key, *[F.col(time_col) if c == time_col else F.lit(None).cast(rows.schema[c].dataType)
+                                     .alias(c) for c in order], F.lit(None).cast("double").alias(value),
+                              F.lit(1).alias("_end"))
+    marked = rows.withColumn(value, F.col(value).cast("double")).withColumn("_end", F.lit(0)).unionByName(sentinel)
+
+    def step(st, rec):
+        armed, prev = st
         out = []
-        armed = None
-        prev = None
-        for t, v in zip(pdf[time_col].tolist(), pdf[value].tolist()):
-            if armed is not None and t >= armed + hold:
-                out.append((k, armed, armed + hold))
-                armed = None
-            if prev is None or v > prev:
-                if armed is None:
-                    armed = t
-            else:
-                armed = None
-            prev = v
-        if armed is not None:
-            out.append((k, armed, armed + hold))
-        return pd.DataFrame(out, columns=[key, "armed_ts", "fire_ts"])
-
-    return rows.groupBy(key).applyInPandas(fold, schema)
+        if rec["_end"] == 1:
+            if armed is not None:
+                out.append([rec[key], armed, armed + hold])
+            return (None, None), out
+        t, v = rec[time_col], rec[value]
+        if armed is not None and t >= armed + hold:
+            out.append([rec[key], armed, armed + hold])
+            armed = None
+        if prev is None or v > prev:
+            if armed is None:
+                armed = t
+        else:
+            armed = None
+        return (armed, v), out
+
+    return fold_sorted(marked, key, ["_end", *order], schema, step, lambda k: (None, None))
