@@ -99,7 +99,7 @@ def _window_cols(w):
     return [F.col(w + ".start").alias("stt"), F.col(w + ".end").alias("edt")]
 
 
-def visitor_stats_of(ev: DataFrame, day=None) -> DataFrame:
+def visitor_stats_of(ev: DataFrame, day=None, materialize: bool = True) -> DataFrame:
     """Ten-second visitor summary per (vc, ch, ar, repaired is_new).
 
     Visit and bounce flags are attached to their page events by the event
@@ -108,7 +108,9 @@ def visitor_stats_of(ev: DataFrame, day=None) -> DataFrame:
     the checkpoint folder instead of decoding the topic three times.
     """
     ev = ev.select("mid", "ts", "eid", "kind", "day", "last_page_id", "page_id", "uid", "is_new", "vc", "ch", "ar",
-                   "during_time").checkpoint()
+                   "during_time")
+    if materialize:
+        ev = ev.checkpoint()
     fixed = applog.with_repaired_is_new(ev)
     pg = fixed.where(F.col("kind") == "page")
     visit_ids = applog.visits_of(ev).select("mid", "ts", "eid", F.lit(1).alias("_visit"))
@@ -136,14 +138,17 @@ PRODUCT_MEASURES = ["click_ct", "display_ct", "favor_ct", "cart_ct", "order_sku_
 GOOD_APPRAISE = "1201"
 
 
-def product_stats_of(spark: SparkSession, data_dir: str, ev: DataFrame, ch: DataFrame, day=None) -> DataFrame:
+def product_stats_of(spark: SparkSession, data_dir: str, ev: DataFrame, ch: DataFrame, day=None,
+                     wide: DataFrame | None = None, pay_wide: DataFrame | None = None) -> DataFrame:
     """Ten-second product summary per SKU over seven event sources, then product attributes.
 
     The normalised changes and the wide order lines each feed several sources,
     so they are written once to the checkpoint folder (which also cuts their
-    lineage) and read back by every branch.
+    lineage) and read back by every branch. A caller that has already stored the
+    wide and payment-wide layers passes them in, and nothing is recomputed.
     """
-    ch = ch.checkpoint()
+    if wide is None:
+        ch = ch.checkpoint()
     nul = F.lit(None)
 
     def src(df, ts, sku, kind, n=None, amount=None, order_id=None):
@@ -176,10 +181,13 @@ def product_stats_of(spark: SparkSession, data_dir: str, ev: DataFrame, ch: Data
                   order_id=a.getItem("order_id"))
     comments = ins("comment_info", "comment", amount=None,
                    n=F.when(a.getItem("appraise") == GOOD_APPRAISE, 1).otherwise(0) + F.lit(1000))
-    wide = order_wide_of(spark, data_dir, ch).checkpoint()
+    if wide is None:
+        wide = order_wide_of(spark, data_dir, ch).checkpoint()
+    if pay_wide is None:
+        pay_wide = payment_wide_of(ch, wide)
     orders = src(wide, F.col("create_time"), F.col("sku_id"), "order", n=F.col("sku_num"),
                  amount=F.col("split_total_amount"), order_id=F.col("order_id"))
-    pays = src(payment_wide_of(ch, wide), F.col("payment_create_time"), F.col("sku_id"), "payment",
+    pays = src(pay_wide, F.col("payment_create_time"), F.col("sku_id"), "payment",
                amount=F.col("split_total_amount"), order_id=F.col("order_id"))
     allrows = (views.unionByName(favors).unionByName(carts).unionByName(refunds)
                .unionByName(comments).unionByName(orders).unionByName(pays)).where(
