@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,44 +97,39 @@ def with_positions(df: DataFrame, order: Sequence[Column], group: str | None = N
 
 def with_prefix_max(df: DataFrame, order: Sequence[Column], value: str, out: str,
                     partitions: int | None = None) -> DataFrame:
-    """For each row, the largest ``value`` among all rows strictly before it in ``order``.
+    """For each row, the largest non-null ``value`` among all rows strictly before it in ``order``.
 
     A parallel prefix scan: range-partition and sort, take the running maximum
-    inside each partition, then add the maximum of all earlier partitions from a
-    table with one row per partition. ``order`` must be a total order.
+    inside each partition (streamed batch by batch, nothing buffered), then add
+    the maximum of all earlier partitions from a table with one row per
+    partition. ``order`` must be a total order; ``value`` must be numeric with
+    magnitudes below 2**53.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    vtype = ranged.schema[value].dataType
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_pid", T.IntegerType()),
-                                                  T.StructField("_local_prev", vtype),
-                                                  T.StructField("_part_max", vtype)])
+    ranked = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    vtype = ranked.schema[value].dataType
+    schema = T.StructType(ranked.schema.fields + [T.StructField("_pid", T.IntegerType()),
+                                                  T.StructField("_local_prev", T.DoubleType()),
+                                                  T.StructField("_local_incl", T.DoubleType())])
 
     def scan(batches):
         from pyspark import TaskContext
         pid = TaskContext.get().partitionId()
-        frames = []
-        running = None
+        running = np.nan
         for pdf in batches:
             if pdf.empty:
                 continue
-            v = pdf[value]
-            cummax = v.cummax()
-            prev = cummax.shift(1)
-            if running is not None:
-                prev = prev.where(prev.notna(), running)
-                prev = prev.where(prev >= running, running)
-            frames.append(pdf.assign(_pid=pid, _local_prev=prev))
-            last = cummax.iloc[-1]
-            running = last if running is None else max(running, last)
-        for f in frames:
-            yield f.assign(_part_max=running)
-
-    scanned = ranged.mapInPandas(scan, schema)
-    parts = scanned.groupBy("_pid").agg(F.max("_part_max").alias("_pm"))
+            incl = np.fmax(pdf[value].astype("float64").cummax().ffill(), running)
+            prev = incl.shift(1)
+            prev.iloc[0] = running
+            yield pdf.assign(_pid=pid, _local_prev=prev, _local_incl=incl)
+            running = incl.iloc[-1]
+
+    scanned = ranked.mapInPandas(scan, schema)
+    parts = scanned.groupBy("_pid").agg(F.max("_local_incl").alias("_pm"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.withColumn("_carry", F.max("_pm").over(before)).drop("_pm")
     joined = scanned.join(F.broadcast(offsets), "_pid", "left")
     combined = F.greatest(F.col("_local_prev"), F.col("_carry"))
-    return joined.withColumn(out, combined).drop("_pid", "_local_prev", "_part_max", "_carry")
+    return joined.withColumn(out, combined.cast(vtype)).drop("_pid", "_local_prev", "_local_incl", "_carry")

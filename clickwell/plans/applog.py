@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickwell.functions.text import keyword_tokens
 from clickwell.operators.intervals import interval_join
-from clickwell.operators.ordering import with_prefix_max
+from clickwell.operators.ordering import with_positions, with_prefix_max
 from clickwell.operators.skew import hot_keys, salted_agg, salted_join
 from clickwell.sources import applog
 from clickwell.sources.tables import read_table
@@ -343,13 +343,29 @@ def topic_to_topic_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- time reports
 
 def visit_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
-    """Device page views grouped into sessions closed by ``gap`` of silence."""
-    pg = pages(spark, data_dir)
-    out = pg.groupBy("mid", F.session_window("ts", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum("during_time"), F.lit(0)).alias("dur_sum"),
+    """Device page views grouped into sessions closed by ``gap`` of silence (exactly ``gap`` apart still joins).
+
+    Built from parallel scans rather than a per-device sort: every page event gets
+    a global position in ``(mid, ts, eid)`` order (range partitioning spreads a hot
+    device over many tasks), meets its predecessor by an equi-join on position,
+    starts a session when the predecessor is another device or more than ``gap``
+    earlier, and takes the position of the latest start at or before it from a
+    parallel prefix maximum. Sessions are then one grouped aggregate.
+    """
+    gap_us = F.expr(f"INTERVAL {gap}")
+    pg = pages(spark, data_dir).select("mid", "ts", "eid", "page_id", "during_time")
+    pos = with_positions(pg, [F.col("mid"), F.col("ts"), F.col("eid")])
+    prev = pos.select((F.col("position") + 1).alias("position"), F.col("mid").alias("p_mid"), F.col("ts").alias("p_ts"))
+    linked = pos.join(prev, "position", "left")
+    starts = (F.col("p_mid").isNull() | (F.col("p_mid") != F.col("mid")) | (F.col("ts") > F.col("p_ts") + gap_us))
+    flagged = linked.withColumn("start_pos", F.when(starts, F.col("position").cast("bigint")))
+    scanned = with_prefix_max(flagged, [F.col("position")], "start_pos", "_before")
+    session = scanned.withColumn("session", F.coalesce(F.col("start_pos"), F.col("_before")))
+    out = session.groupBy("mid", "session").agg(
+        F.min("ts").alias("session_start"), (F.max("ts") + gap_us).alias("session_end"),
+        F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum("during_time"), F.lit(0)).cast("bigint").alias("dur_sum"),
         F.min_by("page_id", F.struct("ts", "eid")).alias("entry_page"))
-    return out.select("mid", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                      "pages", F.col("dur_sum").cast("bigint"), "entry_page")
+    return out.select("mid", "session_start", "session_end", "pages", "dur_sum", "entry_page")
 
 
 def late_event_drop(spark: SparkSession, data_dir: str, size_s: int = 5, delay_s: int = 3) -> DataFrame:

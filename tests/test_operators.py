@@ -74,13 +74,15 @@ def test_positions_equal_row_number(spark):
 
 def test_prefix_max_equals_brute_force(spark):
     rnd = random.Random(9)
-    rows = [(i, rnd.randint(0, 10_000)) for i in range(2500)]
+    # Nulls, including long runs of them, must not hide the running maximum.
+    rows = [(i, None if (rnd.random() < 0.3 or 1000 <= i < 1400) else rnd.randint(0, 10_000)) for i in range(2500)]
     df = spark.createDataFrame(rows, "o int, v bigint")
     got = {r.o: r.m for r in with_prefix_max(df, [F.col("o")], "v", "m", partitions=5).collect()}
     best = None
     for o, v in rows:
         assert got[o] == best
-        best = v if best is None else max(best, v)
+        if v is not None:
+            best = v if best is None else max(best, v)
 
 
 def test_interval_join_equals_nested_loop(spark):
