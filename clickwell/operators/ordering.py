@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickwell.session import materialize
+
 DEFAULT_SPREAD = 16
 
 
@@ -55,44 +57,30 @@ def with_positions(df: DataFrame, order: Sequence[Column], group: str | None = N
     """1-based position of every row in a total order, optionally restarting per ``group``.
 
     The data is range-partitioned on ``(group, order)`` and sorted inside each
-    partition, so each task numbers its own rows; a small table of per-partition
-    counts (one row per partition and group) turns local numbers into global
-    ones. No step holds a whole group in one task. ``order`` must be a total order
-    (break ties with a unique column) for positions to be reproducible.
+    partition; each row's index inside its partition comes from
+    ``monotonically_increasing_id`` (partition id in the high bits), and a small
+    table of per-partition, per-group first indexes and counts turns local
+    indexes into global positions. No step holds a whole group in one task and
+    no Python runs. The explicit partition count keeps adaptive execution from
+    coalescing the range partitions, so partition ids are stable. ``order`` must be
+    a total order (break ties with a unique column) for reproducible positions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = ([F.col(group)] if group else []) + list(order)
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    ranked = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    pid = F.spark_partition_id()
+    numbered = ranked.withColumn("_pid", pid).withColumn(
+        "_idx", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
     gkey = F.col(group) if group else F.lit(0)
-    # Number rows within (partition, group) in partition order via a running count
-    # computed by a pandas pass over each sorted partition.
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_pid", T.IntegerType()),
-                                                  T.StructField("_local", T.LongType())])
-    gname = group
-
-    def number(batches):
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        counts: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[gname] if gname else pd.Series(0, index=pdf.index)
-            local = keys.groupby(keys.astype(str), sort=False).cumcount() + 1
-            base = keys.astype(str).map(lambda g: counts.get(g, 0))
-            pdf = pdf.assign(_pid=pid, _local=(local + base).astype("int64"))
-            for g, c in keys.astype(str).value_counts().items():
-                counts[g] = counts.get(g, 0) + int(c)
-            yield pdf
-
-    numbered = ranged.mapInPandas(number, schema)
-    sizes = numbered.groupBy("_pid", gkey.alias("_g")).agg(F.max("_local").alias("_n"))
+    # Read twice below (sizes and rows); materialising keeps both reads identical.
+    numbered = materialize(numbered.withColumn("_g", gkey))
+    sizes = numbered.groupBy("_pid", "_g").agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = numbered.withColumn("_g", gkey).join(F.broadcast(offsets), ["_pid", "_g"], "left")
-    return joined.withColumn(position_col, (F.col("_off") + F.col("_local")).cast("int")).drop(
-        "_pid", "_local", "_g", "_off")
+    joined = numbered.join(F.broadcast(offsets), ["_pid", "_g"], "left")
+    pos = F.col("_off") + F.col("_idx") - F.col("_first") + 1
+    return joined.withColumn(position_col, pos.cast("int")).drop("_pid", "_idx", "_g", "_off", "_first")
 
 
 def with_prefix_max(df: DataFrame, order: Sequence[Column], value: str, out: str,
@@ -126,10 +114,30 @@ def with_prefix_max(df: DataFrame, order: Sequence[Column], value: str, out: str
             yield pdf.assign(_pid=pid, _local_prev=prev, _local_incl=incl)
             running = incl.iloc[-1]
 
-    scanned = ranked.mapInPandas(scan, schema)
+    scanned = materialize(ranked.mapInPandas(scan, schema))
     parts = scanned.groupBy("_pid").agg(F.max("_local_incl").alias("_pm"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.withColumn("_carry", F.max("_pm").over(before)).drop("_pm")
     joined = scanned.join(F.broadcast(offsets), "_pid", "left")
     combined = F.greatest(F.col("_local_prev"), F.col("_carry"))
     return joined.withColumn(out, combined.cast(vtype)).drop("_pid", "_local_prev", "_local_incl", "_carry")
+
+
+def with_neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], offset: int = 1,
+                   prefix: str = "next_") -> DataFrame:
+    """Adds ``cols`` of the row ``offset`` places later (negative: earlier) within the same key.
+
+    The same answer as ``lead``/``lag`` over a window partitioned by ``key``, but
+    without sorting a whole key in one task: rows get global positions in
+    ``(key, order)`` order from range-partitioned numbering, and each row meets
+    its neighbour through an equi-join on position, whose keys are unique. A
+    content hash breaks ties that ``order`` leaves, so positions are reproducible.
+    """
+    tb = F.xxhash64(*[F.col(c) for c in df.columns])
+    pos = with_positions(df.withColumn("_tb", tb), [F.col(key), *[F.col(c) for c in order], F.col("_tb")],
+                         position_col="_pos")
+    nb = pos.select((F.col("_pos") - offset).alias("_pos"), F.col(key).alias("_nkey"),
+                    *[F.col(c).alias(prefix + c) for c in cols])
+    joined = pos.join(nb, "_pos", "left")
+    same = F.col("_nkey") == F.col(key)
+    return joined.select(*df.columns, *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in cols])

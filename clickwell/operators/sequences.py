@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwell.operators.intervals import interval_join
+from clickwell.operators.ordering import with_neighbors
 
 
 def _w(keys, order):
@@ -22,9 +23,15 @@ def _w(keys, order):
 
 
 def with_next(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str], prefix: str = "next_"):
-    """Adds the next row's ``cols`` (strict contiguity) under ``prefix``."""
-    w = _w(keys, order)
-    return df.select("*", *[F.lead(c).over(w).alias(prefix + c) for c in cols])
+    """Adds the next row's ``cols`` (strict contiguity) under ``prefix``.
+
+    Uses global positions and an equi-join (``with_neighbors``) instead of a
+    window, so one very active key is spread over many tasks.
+    """
+    if len(keys) != 1:
+        w = _w(keys, order)
+        return df.select("*", *[F.lead(c).over(w).alias(prefix + c) for c in cols])
+    return with_neighbors(df, keys[0], order, cols, offset=1, prefix=prefix)
 
 
 def first_later(df: DataFrame, keys: Sequence[str], order: Sequence[str], b: Column, carry: Sequence[str],

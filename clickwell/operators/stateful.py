@@ -16,9 +16,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickwell.operators.ordering import with_neighbors
+
 
 def jump_alerts(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, threshold: float) -> DataFrame:
-    """Rows whose value differs from the key's previous value by more than ``threshold``; the first compares with 0."""
+    """Rows whose value differs from the key's previous value by more than ``threshold``; the first compares with 0.
+
+    The previous value comes from the neighbouring global position (an
+    equi-join), not a per-key window, so a very active key is not one task.
+    """
+    if len(keys) == 1:
+        prev_df = with_neighbors(df, keys[0], order, [col], offset=-1, prefix="_prev_")
+        prev = F.coalesce(F.col("_prev_" + col), F.lit(0.0))
+        return prev_df.withColumn("prev_value", prev.cast("double")).drop("_prev_" + col).where(
+            F.abs(F.col(col) - F.col("prev_value")) > threshold)
     w = Window.partitionBy(*keys).orderBy(*order)
     prev = F.lag(col, 1, 0.0).over(w)
     return df.withColumn("prev_value", prev.cast("double")).where(F.abs(F.col(col) - F.col("prev_value")) > threshold)
@@ -87,17 +98,17 @@ def rising_alerts(df: DataFrame, key: str, order: Sequence[str], time_col: str,
     Output: ``key, armed_ts, fire_ts``. Rows with a null value are skipped. The
     end-of-key firing is emitted by a sentinel row appended after each key.
     """
-    rows = df.where(F.col(value).isNotNull()).select(key, *order, value)
+    cols = list(dict.fromkeys([key, *order, value]))
+    rows = df.where(F.col(value).isNotNull()).select(*cols).withColumn(value, F.col(value).cast("double"))
     ktype = df.schema[key].dataType
     schema = T.StructType([T.StructField(key, ktype), T.StructField("armed_ts", T.TimestampType()),
                            T.StructField("fire_ts", T.TimestampType())])
     hold = pd.Timedelta(seconds=hold_s)
-    # A sentinel per key (null value, sorted after every real row by ``_end``) closes the key's fold.
-    last_ts = rows.groupBy(key).agg(F.max(time_col).alias(time_col))
-    sentinel = last_ts.select(key, *[F.col(time_col) if c == time_col else F.lit(None).cast(rows.schema[c].dataType)
-                                     .alias(c) for c in order], F.lit(None).cast("double").alias(value),
-                              F.lit(1).alias("_end"))
-    marked = rows.withColumn(value, F.col(value).cast("double")).withColumn("_end", F.lit(0)).unionByName(sentinel)
+    # A sentinel per key (sorted after every real row by ``_end``) closes the key's fold.
+    sentinel = rows.groupBy(key).agg(F.max(time_col).alias(time_col)).select(
+        *[F.col(c) if c in (key, time_col) else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in cols],
+        F.lit(1).alias("_end"))
+    marked = rows.withColumn("_end", F.lit(0)).unionByName(sentinel)
 
     def step(st, rec):
         armed, prev = st

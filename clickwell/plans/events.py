@@ -15,7 +15,9 @@ from clickwell.operators import stateful as st
 from clickwell.sources.tables import read_table
 
 KEY = ["user_id"]
-ORDER = ["ts", "event_id"]
+# Each user's events in time order; distinct events tied on time and id are
+# ordered by their remaining columns so every run (and the reference SQL) agrees.
+ORDER = ["ts", "event_id", "event_type", "value", "props"]
 DAY_S = 86400.0
 
 
@@ -99,7 +101,7 @@ def sequence_until(spark: SparkSession, data_dir: str, a: str = "error", stop: s
     the number of matches.
     """
     ev = seq.segment_ids(clean_events(spark, data_dir), KEY, ORDER, _is(stop))
-    a_ev = ev.where(_is(a)).select("user_id", "segment", "event_id", "ts")
+    a_ev = ev.where(_is(a)).select("user_id", "segment", *ORDER)
     pw = Window.partitionBy("user_id", "segment").orderBy(*ORDER)
     pos = a_ev.withColumn("pos", F.row_number().over(pw)).withColumn(
         "seg_len", F.count(F.lit(1)).over(Window.partitionBy("user_id", "segment")))
@@ -157,7 +159,7 @@ def sequence_group(spark: SparkSession, data_dir: str, a: str = "click", b: str
     """Two consecutive (``a`` immediately followed by ``b``) units of a user as one four-event match."""
     ev = seq.with_next(clean_events(spark, data_dir), KEY, ORDER, ["event_id", "event_type"])
     units = ev.where(_is(a) & (F.col("next_event_type") == b)).select(
-        "user_id", "ts", "event_id", F.array("event_id", "next_event_id").alias("unit"))
+        "user_id", *ORDER, F.array("event_id", "next_event_id").alias("unit"))
     pairs = units.withColumn("next_unit", F.lead("unit").over(_w())).where(F.col("next_unit").isNotNull())
     return pairs.select("user_id", F.concat("unit", "next_unit").alias("event_ids"))
 
@@ -246,10 +248,12 @@ def route_by_control(events: DataFrame, is_control, code_col: str, routes: dict,
 
 
 # DuckDB statements stating what the event queries return; used by the tests.
+ORDER_SQL = "ts, event_id, event_type nulls first, value nulls first, props nulls first"
+
 CLEAN_EVENTS_CTE = """
 ev as (select distinct event_id, ts, user_id, event_type, value, props from events
        where user_id is not null and ts is not null),
-o as (select *, row_number() over (partition by user_id order by ts, event_id) k from ev)
+o as (select *, row_number() over (partition by user_id order by """ + ORDER_SQL + """) k from ev)
 """
 
 SEQUENCE_NEXT_SQL = "with " + CLEAN_EVENTS_CTE + """
@@ -274,7 +278,7 @@ where a.event_type = 'view' and b.event_type = 'purchase'
 """
 
 SEQUENCE_REPEAT_SQL = "with " + CLEAN_EVENTS_CTE + """
-, a as (select *, row_number() over (partition by user_id order by ts, event_id) j from ev where event_type = 'error'),
+, a as (select *, row_number() over (partition by user_id order by """ + ORDER_SQL + """) j from ev where event_type = 'error'),
 r as (select user_id, j, list(event_id order by j2) ids from (
         select x.user_id, x.j, y.j j2, y.event_id from a x join a y on x.user_id = y.user_id and y.j between x.j and x.j + 2)
       group by user_id, j)
@@ -310,7 +314,7 @@ select user_id, list_concat(unit, nxt) event_ids from n where nxt is not null
 
 VALUE_JUMP_ALERT_SQL = "with " + CLEAN_EVENTS_CTE + """
 , v as (select event_id, user_id, ts, value,
-               coalesce(lag(value) over (partition by user_id order by ts, event_id), 0) prev_value
+               coalesce(lag(value) over (partition by user_id order by """ + ORDER_SQL + """), 0) prev_value
         from ev where value is not null)
 select event_id, user_id, ts, prev_value, value from v where abs(value - prev_value) > 10
 """
@@ -321,7 +325,7 @@ select user_id, event_type, arg_min(event_id, (ts, event_id)) event_id, min(ts)
 
 TRAILING_WINDOW_SUMS_SQL = "with " + CLEAN_EVENTS_CTE + """
 select event_id, user_id, ts,
-       sum(value) over (partition by user_id order by ts, event_id rows between 2 preceding and current row) sum_3_rows,
+       sum(value) over (partition by user_id order by """ + ORDER_SQL + """ rows between 2 preceding and current row) sum_3_rows,
        sum(value) over (partition by user_id order by ts range between interval 1 hour preceding and current row) sum_1h
 from ev
 """

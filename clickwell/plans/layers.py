@@ -54,7 +54,7 @@ def warehouse_daily_refresh(spark: SparkSession, data_dir: str, day: str = dashb
     keep("dwm", "bounces", applog.bounces_of(ev))
     wide = keep("dwm", "order_wide", warehouse.order_wide_of(spark, data_dir, ch))
     pay_wide = keep("dwm", "payment_wide", warehouse.payment_wide_of(ch, wide))
-    vs = keep("dws", "visitor_stats", warehouse.visitor_stats_of(ev, day=day, materialize=False))
+    vs = keep("dws", "visitor_stats", warehouse.visitor_stats_of(ev, day=day, stage_events=False))
     ps = keep("dws", "product_stats", warehouse.product_stats_of(spark, data_dir, ev, ch, day=day, wide=wide,
                                                                   pay_wide=pay_wide))
     keep("dws", "province_stats", warehouse.province_stats_of(spark, data_dir, wide, day=day))

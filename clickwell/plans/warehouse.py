@@ -17,6 +17,7 @@ from clickwell.functions.timefn import age_by_days, calendar_age, on_day
 from clickwell.operators.intervals import interval_join
 from clickwell.plans import applog
 from clickwell.plans import cdc as cdcplans
+from clickwell.session import materialize
 from clickwell.sources import cdc
 from clickwell.sources.tables import read_table
 
@@ -99,7 +100,7 @@ def _window_cols(w):
     return [F.col(w + ".start").alias("stt"), F.col(w + ".end").alias("edt")]
 
 
-def visitor_stats_of(ev: DataFrame, day=None, materialize: bool = True) -> DataFrame:
+def visitor_stats_of(ev: DataFrame, day=None, stage_events: bool = True) -> DataFrame:
     """Ten-second visitor summary per (vc, ch, ar, repaired is_new).
 
     Visit and bounce flags are attached to their page events by the event
@@ -109,8 +110,8 @@ def visitor_stats_of(ev: DataFrame, day=None, materialize: bool = True) -> DataF
     """
     ev = ev.select("mid", "ts", "eid", "kind", "day", "last_page_id", "page_id", "uid", "is_new", "vc", "ch", "ar",
                    "during_time")
-    if materialize:
-        ev = ev.checkpoint()
+    if stage_events:
+        ev = materialize(ev)
     fixed = applog.with_repaired_is_new(ev)
     pg = fixed.where(F.col("kind") == "page")
     visit_ids = applog.visits_of(ev).select("mid", "ts", "eid", F.lit(1).alias("_visit"))
@@ -148,7 +149,7 @@ def product_stats_of(spark: SparkSession, data_dir: str, ev: DataFrame, ch: Data
     wide and payment-wide layers passes them in, and nothing is recomputed.
     """
     if wide is None:
-        ch = ch.checkpoint()
+        ch = materialize(ch)
     nul = F.lit(None)
 
     def src(df, ts, sku, kind, n=None, amount=None, order_id=None):
@@ -182,7 +183,7 @@ def product_stats_of(spark: SparkSession, data_dir: str, ev: DataFrame, ch: Data
     comments = ins("comment_info", "comment", amount=None,
                    n=F.when(a.getItem("appraise") == GOOD_APPRAISE, 1).otherwise(0) + F.lit(1000))
     if wide is None:
-        wide = order_wide_of(spark, data_dir, ch).checkpoint()
+        wide = materialize(order_wide_of(spark, data_dir, ch))
     if pay_wide is None:
         pay_wide = payment_wide_of(ch, wide)
     orders = src(wide, F.col("create_time"), F.col("sku_id"), "order", n=F.col("sku_num"),

@@ -73,3 +73,14 @@ def scratch_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         pieces.append(uuid.uuid4().hex[:12])
     return "/".join(pieces)
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it back (eager, lineage cut).
+
+    Used where one intermediate result is read more than once and every read must
+    see the same rows in the same partitions (positions, prefix scans), and where
+    a shared input would otherwise be recomputed by several branches.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
