@@ -244,18 +244,17 @@ def daily_first_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, valid, invalid, repeated and with-error counts per topic, in one pass.
 
-    Rows are first grouped by ``(topic, valid, value)`` where invalid rows share a
-    null value, then rolled up per topic; nothing is scanned twice.
+    Each topic's rows are parsed once with its own schema; rows are then grouped
+    by ``(topic, valid, value)`` where invalid rows share a null value, and rolled
+    up per topic in the same job.
     """
     raw = log_topic(spark, data_dir)
-    app_j = F.from_json("value", applog.APP_LOG_SCHEMA)
-    flat_j = F.from_json("value", applog.FLAT_LOG_SCHEMA)
-    is_app = F.col("topic") == "app_log"
-    valid = F.when(is_app, applog._app_valid(app_j, F.col("value"))).when(
-        F.col("topic").isin("startup_log", "event_log"), applog._flat_valid(flat_j, F.col("value"))).otherwise(
-        F.lit(False))
-    has_err = F.when(is_app, app_j.getField("err").isNotNull()).otherwise(F.lit(False))
-    tagged = raw.select("topic", F.coalesce(valid, F.lit(False)).alias("valid"), "value", has_err.alias("has_err"))
+    app = applog.parse_app_log(raw).select("topic", "valid", "value", F.col("j.err").isNotNull().alias("has_err"))
+    flat = [applog.parse_flat_log(raw, t).select("topic", "valid", "value", F.lit(False).alias("has_err"))
+            for t in ("startup_log", "event_log")]
+    other = raw.where(~F.col("topic").isin("app_log", "startup_log", "event_log")).select(
+        "topic", F.lit(False).alias("valid"), "value", F.lit(False).alias("has_err"))
+    tagged = app.unionByName(flat[0]).unionByName(flat[1]).unionByName(other)
     key = F.when(F.col("valid"), F.col("value"))
     per_value = tagged.groupBy("topic", "valid", key.alias("v")).agg(
         F.count(F.lit(1)).alias("n"), F.max("has_err").alias("has_err"))
