@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickwell.operators import sequences as seq
 from clickwell.operators import stateful as st
+from clickwell.operators.ordering import with_positions
 from clickwell.sources.tables import read_table
 
 KEY = ["user_id"]
@@ -200,10 +201,17 @@ def trailing_window_sums(spark: SparkSession, data_dir: str, rows: int = 3, rang
                      F.sum("value").over(tw).alias("sum_1h"))
 
 
+def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned events with ``k``, each user's 1-based event number, from range-partitioned
+    positions that restart per user (no per-user window, so a very active user spans many tasks)."""
+    ev = clean_events(spark, data_dir)
+    return with_positions(ev, [F.col(c) for c in ORDER], group="user_id", position_col="k").withColumn(
+        "k", F.col("k").cast("bigint"))
+
+
 def count_window_sums(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Sums over each user's consecutive groups of ``n`` events; an incomplete last group emits nothing."""
-    ev = clean_events(spark, data_dir).withColumn("k", F.row_number().over(_w()))
-    grouped = ev.withColumn("window_no", F.floor((F.col("k") - 1) / n).cast("bigint"))
+    grouped = _numbered(spark, data_dir).withColumn("window_no", F.floor((F.col("k") - 1) / n).cast("bigint"))
     agg = grouped.groupBy("user_id", "window_no").agg(
         F.count(F.lit(1)).alias("_n"), F.min_by("event_id", "k").alias("first_event_id"),
         F.max_by("event_id", "k").alias("last_event_id"), F.sum("value").alias("sum_value"))
@@ -211,14 +219,20 @@ def count_window_sums(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
 
 
 def sliding_count_window(spark: SparkSession, data_dir: str, n: int = 5, slide: int = 2) -> DataFrame:
-    """At every ``slide``-th event of a user, the sum over the last ``n`` events."""
-    ev = clean_events(spark, data_dir)
-    w = _w()
-    out = ev.select("user_id", "event_id", F.row_number().over(w).cast("bigint").alias("k"),
-                    F.sum("value").over(w.rowsBetween(-(n - 1), 0)).alias("sum_value"))
-    return out.where(F.col("k") % slide == 0).select(
-        "user_id", "k", F.col("event_id").alias("last_event_id"),
-        F.least(F.col("k"), F.lit(n)).cast("bigint").alias("rows"), "sum_value")
+    """At every ``slide``-th event of a user, the sum over the last ``n`` events.
+
+    Each event is sent to the (at most ``n``) later positions whose frame holds it
+    that are multiples of ``slide``, and frames are summed with a grouped
+    aggregate: no window over a whole user.
+    """
+    ev = _numbered(spark, data_dir)
+    spread = ev.withColumn("target", F.explode(F.sequence(F.col("k"), F.col("k") + n - 1))).where(
+        F.col("target") % slide == 0)
+    sums = spread.groupBy("user_id", F.col("target").alias("k")).agg(F.sum("value").alias("sum_value"))
+    last = ev.where(F.col("k") % slide == 0).select("user_id", "k", F.col("event_id").alias("last_event_id"))
+    out = last.join(sums, ["user_id", "k"], "left")
+    return out.select("user_id", "k", "last_event_id", F.least(F.col("k"), F.lit(n)).cast("bigint").alias("rows"),
+                      "sum_value")
 
 
 def dynamic_sessions(events: DataFrame, gap_col: str) -> DataFrame:
