@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwell.llm import (bpe_codec, chat_format, language_id, line_dedup, sharding, token_counts, token_files)
+from clickwell.llm import (bpe_codec, chat_format, language_id, line_dedup, quality_rules, sharding, token_counts,
+                            token_files)
 from clickwell.session import scratch_path
 
 SHARD_BYTES = 64 << 20
@@ -53,3 +54,10 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Conversations formatted for training and read back: counts and digests of turns and trained text."""
     return chat_format.read_back(chat_format.format_conversations(turns))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    return quality_rules.judge(documents(spark, data_dir, "doc_id", "text"), labels).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
