@@ -121,10 +121,10 @@ def encode_and_decode(docs: DataFrame, path: str | None = None, text: str = "tex
     return docs.mapInArrow(run, schema)
 
 
-def encoding_digests(encoded: DataFrame) -> DataFrame:
-    """Per document its number of tokens and digests of the ids and of the decoded text."""
+def encoding_digests(encoded: DataFrame, *more: str) -> DataFrame:
+    """Per document its number of tokens and digests of the ids and of the decoded text, and ``more`` columns."""
     return encoded.select(
-        "doc_id",
+        "doc_id", *more,
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),

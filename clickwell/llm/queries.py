@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwell.llm import (bpe_codec, chat_format, language_id, line_dedup, quality_rules, sharding, token_counts,
+from clickwell.llm import (bpe_codec, chat_format, decontamination, language_id, line_dedup, near_dedup, quality_rules, sharding, token_counts,
                             token_files)
 from clickwell.session import scratch_path
 
@@ -61,3 +61,15 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
     return quality_rules.judge(documents(spark, data_dir, "doc_id", "text"), labels).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest doc_id of its class of near copies."""
+    return near_dedup.duplicate_classes(documents(spark, data_dir, "doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item and the place: one row for each pair."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = decontamination.find_leaks(documents(spark, data_dir, "doc_id", "text"), benchmark)
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
