@@ -8,7 +8,7 @@ with the probability Jaccard similarity of their bags. Signatures that agree in
 make a candidate pair, and candidates are verified on the shingles themselves.
 
 Texts with the same words are one node from the start. In every band bucket, first only the
-pairs with one pivot are compared; what they join needs no further comparison. A second look at
+pairs with two pivots are compared; what they join needs no further comparison. A second look at
 the buckets that still hold several groups takes the remaining pairs between different groups,
 so that no similar pair that shares a band is lost.
 """
@@ -30,7 +30,7 @@ from clickwell.session import materialize
 
 WORDS = 5
 BANDS, ROWS = 16, 6  # a pair of similarity 0.8 shares a band in 99.2 of 100 cases
-REGISTERS = BANDS * ROWS
+REGISTERS = 192  # the first ones make the bands, all of them the sketch that sorts candidates out
 ID_BITS = 52
 SKETCH = REGISTERS // 16  # 64-bit words with 4 bits of each register
 
@@ -118,7 +118,9 @@ def _word_lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """From ``doc_id``, ``tie`` and ``words`` to a node id (equal for equal words), band hashes and a sketch."""
+    """From ``doc_id``, ``tie`` and ``words`` to a node id (equal for equal words), band hashes and a sketch.
+
+    A document without words has no node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,11 +128,11 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 part = batch.slice(at, 1024)
                 words, sizes = _word_lists(part.column(2))
                 ends = np.cumsum(sizes)
-                nodes = [hashlib.blake2b(words[e - n:e].tobytes(), digest_size=16).digest() for e, n in zip(ends, sizes)]
+                nodes = [hashlib.blake2b(words[e - n:e].tobytes(), digest_size=16).digest() if n else None for e, n in zip(ends, sizes)]
                 winner = signatures(*shingle_bags(words, sizes), len(sizes))
                 band = np.broadcast_to(np.arange(BANDS, dtype="u8"), (len(sizes), BANDS))
                 for k in range(ROWS):
-                    band = _mix(band + winner[:, k::ROWS] + np.uint64(1))
+                    band = _mix(band + winner[:, k:BANDS * ROWS:ROWS] + np.uint64(1))
                 nibbles = (_mix(winner) & np.uint64(15)).reshape(len(sizes), SKETCH, 16)
                 sketch = np.bitwise_or.reduce(nibbles << np.arange(0, 64, 4, dtype="u8"), axis=2)
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(nodes, pa.binary()), _lists(band), _lists(sketch)],
@@ -152,6 +154,18 @@ def _may_match(a: Column, b: Column, similarity: float) -> Column:
     return functools.reduce(operator.add, map(differing, range(SKETCH))) <= int((1 - least) * REGISTERS)
 
 
+def _perhaps_in(source: DataFrame, wanted: DataFrame, bits: int = 1 << 22) -> DataFrame:
+    """Leaves out most rows whose ``tie`` is not wanted, before any of them is shuffled.
+
+    The wanted ties set bits in a table of at most ``bits / 64`` rows, small enough to send
+    to every executor whatever the input. An exact join has to follow.
+    """
+    slot = F.pmod(F.col("tie"), F.lit(bits // 64))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright("tie", 40), F.lit(64)).cast("int"))
+    table = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    return source.join(F.broadcast(table), slot == F.col("_slot")).where(F.col("_bits").bitwiseAND(bit) != 0).drop("_slot", "_bits")
+
+
 def verify(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose bags of shingles are similar enough; ``words`` has the word hashes by node."""
     joined = (pairs.join(words.select(F.col("node").alias("a"), F.col("words").alias("x")), "a")
@@ -205,33 +219,41 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, key: str = "doc_
     or punctuation only) is a class of its own. Repeated rows come out as often as they came in.
     """
     source = docs.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(text).alias("tie"), word_hashes(F.col(text)).alias("words"))
-    sketched = materialize(sketch_documents(source.where(F.size("words") > 0)))
-    nodes = sketched.groupBy("node").agg(F.min(F.struct("doc_id", "tie")).alias("at"), F.first("bands").alias("bands"),
-                                         F.first("sketch").alias("sketch"))
-    placed = nodes.select("node", "at", "sketch", F.explode("bands").alias("bucket"))
-    pivots = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct("node", "sketch")).alias("pivot")).where("n > 1")
-    members = materialize(placed.join(pivots.drop("n"), "bucket"))
+    sketched = materialize(sketch_documents(source))
+    nodes = sketched.where("node is not null").groupBy("node").agg(
+        F.min(F.struct("doc_id", "tie")).alias("at"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    nodes = materialize(nodes)
+    placed = nodes.select("node", F.explode("bands").alias("bucket"))
+    pivots = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    members = materialize(placed.join(pivots, "bucket").join(nodes.select("node", "at", "sketch"), "node"))
 
     involved = members.select("node", "at.*").distinct()
-    words = materialize(source.join(involved, (source.doc_id.eqNullSafe(involved.doc_id)) & (source.tie == involved.tie))
-                        .select("node", "words").dropDuplicates(["node"]))
-    with_pivot = members.where((F.col("node") != F.col("pivot.node")) & _may_match(F.col("sketch"), F.col("pivot.sketch"), similarity))
-    links = materialize(verify(with_pivot.select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct(), words, similarity))
-
-    # What the pivots left apart: pairs of different groups, at least one of them not the pivot's.
-    roots = components(links)
-    grouped = (members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-               .join(roots.select(F.col("node").alias("_p"), F.col("root").alias("_r")), F.col("pivot.node") == F.col("_p"), "left")
-               .select("bucket", "node", "sketch", "root", F.coalesce("_r", "pivot.node").alias("main")))
+    words = materialize(_perhaps_in(source, involved).join(
+        involved, source.doc_id.eqNullSafe(involved.doc_id) & (source.tie == involved.tie)).select("node", "words").dropDuplicates(["node"]))
+    sketches = members.select(F.col("node").alias("a"), F.col("sketch").alias("other")).distinct()
+    with_pivots = (members.select("node", "sketch", F.explode(F.array("low", "high")).alias("a")).where("a != node").distinct()
+                   .join(sketches, "a").where(_may_match(F.col("sketch"), F.col("other"), similarity)))
+    roots = components(verify(with_pivots.select("a", F.col("node").alias("b")), words, similarity))
+
+    # What the pivots left apart: pairs of different groups, at least one of them not the first pivot's.
+    grouped = (members.join(roots, "node", "left").join(roots.select(F.col("node").alias("low"), F.col("root").alias("main")), "low", "left")
+               .select("bucket", "node", "sketch", F.coalesce("root", "node").alias("root"), F.coalesce("main", "low").alias("main")))
     grouped = materialize(grouped)
     outside = grouped.where("root != main").select("bucket", F.col("node").alias("a"), F.col("sketch").alias("sa"), F.col("root").alias("ra"))
     rest = outside.join(grouped, "bucket").where(
         (F.col("ra") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("a") < F.col("node")))
         & _may_match(F.col("sa"), F.col("sketch"), similarity))
     more = verify(rest.select("a", F.col("node").alias("b")).distinct(), words, similarity)
-    roots = components(links.unionByName(more))
-
-    known = sketched.select("doc_id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # Links between groups join whole groups, so only the groups go into the second search.
+    group = grouped.select("node", "root").distinct()
+    between = (more.join(group.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a")
+               .join(group.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b")
+               .select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")).distinct())
+    joined = components(between).select(F.col("node").alias("root"), F.col("root").alias("joined"))
+
+    known = (sketched.select("doc_id", "node").where("node is not null").join(roots, "node", "left")
+             .withColumn("root", F.coalesce("root", "node")).join(joined, "root", "left")
+             .select("doc_id", F.coalesce("joined", "root").alias("root")))
     classes = known.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    wordless = source.where(F.size("words") == 0).select("doc_id", F.col("doc_id").alias("class_id"))
+    wordless = sketched.where("node is null").select("doc_id", F.col("doc_id").alias("class_id"))
     return known.join(classes, "root").select("doc_id", "class_id").unionByName(wordless)
