@@ -32,7 +32,7 @@ WORDS = 5
 BANDS, ROWS = 16, 6  # a pair of similarity 0.8 shares a band in 99.2 of 100 cases
 REGISTERS = 192  # the first ones make the bands, all of them the sketch that sorts candidates out
 ID_BITS = 52
-SKETCH = REGISTERS // 16  # 64-bit words with 4 bits of each register
+FINE = 1024  # registers for documents that share a band with another one
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -64,22 +64,28 @@ def shingle_bags(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
     return (keys >> np.uint64(ID_BITS)).astype("i8"), keys & np.uint64((1 << ID_BITS) - 1), weights
 
 
-def signatures(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, documents: int) -> np.ndarray:
+def signatures(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, documents: int, registers: int) -> np.ndarray:
     """The winning shingle of each register (column) of each document (row)."""
-    earliest = np.full(documents * REGISTERS, np.inf)
-    winner = np.zeros(documents * REGISTERS, "u8")
+    earliest = np.full(documents * registers, np.inf)
+    winner = np.zeros(documents * registers, "u8")
     time, arrival = np.zeros(len(doc)), 0
     while len(doc):
         arrival += 1
         draw = _mix(shingle * np.uint64(2 * arrival + 1) + np.uint64(arrival))
         time = time - np.log(((draw >> np.uint64(11)).astype("f8") + 1) / (1 << 53)) / weight
-        at = doc * REGISTERS + (_mix(draw) % np.uint64(REGISTERS)).astype("i8")
+        at = doc * registers + (_mix(draw) % np.uint64(registers)).astype("i8")
         np.minimum.at(earliest, at, time)
         won = earliest[at] == time
         winner[at[won]] = shingle[won]
-        stays = time < earliest.reshape(documents, REGISTERS).max(axis=1)[doc]
+        stays = time < earliest.reshape(documents, registers).max(axis=1)[doc]
         doc, shingle, weight, time = doc[stays], shingle[stays], weight[stays], time[stays]
-    return winner.reshape(documents, REGISTERS)
+    return winner.reshape(documents, registers)
+
+
+def sketches(winner: np.ndarray) -> np.ndarray:
+    """Four bits of each register, sixteen registers to a 64-bit number."""
+    nibbles = (_mix(winner) & np.uint64(15)).reshape(len(winner), -1, 16)
+    return np.bitwise_or.reduce(nibbles << np.arange(0, 64, 4, dtype="u8"), axis=2)
 
 
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -129,29 +135,44 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 words, sizes = _word_lists(part.column(2))
                 ends = np.cumsum(sizes)
                 nodes = [hashlib.blake2b(words[e - n:e].tobytes(), digest_size=16).digest() if n else None for e, n in zip(ends, sizes)]
-                winner = signatures(*shingle_bags(words, sizes), len(sizes))
+                winner = signatures(*shingle_bags(words, sizes), len(sizes), REGISTERS)
                 band = np.broadcast_to(np.arange(BANDS, dtype="u8"), (len(sizes), BANDS))
                 for k in range(ROWS):
                     band = _mix(band + winner[:, k:BANDS * ROWS:ROWS] + np.uint64(1))
-                nibbles = (_mix(winner) & np.uint64(15)).reshape(len(sizes), SKETCH, 16)
-                sketch = np.bitwise_or.reduce(nibbles << np.arange(0, 64, 4, dtype="u8"), axis=2)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(nodes, pa.binary()), _lists(band), _lists(sketch)],
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(nodes, pa.binary()), _lists(band), _lists(sketches(winner))],
                                                  names=["doc_id", "tie", "node", "bands", "sketch"])
 
     return docs.mapInArrow(run, "doc_id long, tie long, node binary, bands array<bigint>, sketch array<bigint>")
 
 
-def _may_match(a: Column, b: Column, similarity: float) -> Column:
-    """Whether the sketches leave a similarity possible: three standard deviations below it or more."""
-    least = similarity - 3 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
+def refine(words: DataFrame) -> DataFrame:
+    """Adds a sketch of more registers (``fine``) to nodes and their word hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                winner = signatures(*shingle_bags(*_word_lists(part.column(1))), part.num_rows, FINE)
+                yield pa.RecordBatch.from_arrays([*part.columns, _lists(sketches(winner))], names=["node", "words", "fine"])
+
+    return words.select("node", "words").mapInArrow(run, "node binary, words array<bigint>, fine array<bigint>")
+
+
+def _may_match(a: Column, b: Column, similarity: float, registers: int) -> Column:
+    """Whether two sketches leave the similarity possible: three standard deviations below it or more."""
+    least = similarity - 3 * (similarity * (1 - similarity) / registers) ** 0.5
     ones = F.lit(0x1111111111111111)
 
-    def differing(k: int) -> Column:
-        x = F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(ones))
+    def differing(x: Column, y: Column) -> Column:
+        d = x.bitwiseXOR(y)
+        d = d.bitwiseOR(F.shiftrightunsigned(d, 1))
+        return F.bit_count(d.bitwiseOR(F.shiftrightunsigned(d, 2)).bitwiseAND(ones))
 
-    return functools.reduce(operator.add, map(differing, range(SKETCH))) <= int((1 - least) * REGISTERS)
+    if registers == REGISTERS:  # few enough to spell out, which compiles to plain arithmetic
+        count = functools.reduce(operator.add, (differing(F.get(a, F.lit(k)), F.get(b, F.lit(k))) for k in range(registers // 16)))
+    else:
+        count = F.aggregate(F.zip_with(a, b, differing), F.lit(0), operator.add)
+    return count <= int((1 - least) * registers)
 
 
 def _perhaps_in(source: DataFrame, wanted: DataFrame, bits: int = 1 << 22) -> DataFrame:
@@ -193,21 +214,20 @@ def components(links: DataFrame) -> DataFrame:
     """
 
     def star(edges: DataFrame, larger: bool) -> DataFrame:
-        turned = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
-        both = edges.unionByName(turned) if larger else edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        known = both.join(least, "a")
-        out = known.where("b > a" if larger else "b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        turned = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+        both = edges.unionByName(turned) if larger else edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        out = both.join(least, "u").where("v > u" if larger else "v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         if not larger:
-            out = out.unionByName(least.select("a", F.col("m").alias("b")))
-        return out.where("a != b").distinct()
+            out = out.unionByName(least.select("u", F.col("m").alias("v")))
+        return out.where("u != v").distinct()
 
-    state, before = materialize(links.select("a", "b").where("a != b")), None
+    state, before = materialize(links.where("a != b").select(F.col("a").alias("u"), F.col("b").alias("v"))), None
     while True:
         state = materialize(star(star(state, True), False))
-        now = tuple(state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        now = tuple(state.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
         if now == before:
-            return state.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            return state.select(F.col("u").alias("node"), F.col("v").alias("root"))
         before = now
 
 
@@ -222,27 +242,32 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, key: str = "doc_
     sketched = materialize(sketch_documents(source))
     nodes = sketched.where("node is not null").groupBy("node").agg(
         F.min(F.struct("doc_id", "tie")).alias("at"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
-    nodes = materialize(nodes)
+    nodes = materialize(nodes)  # one row for each different text
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
     pivots = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    members = materialize(placed.join(pivots, "bucket").join(nodes.select("node", "at", "sketch"), "node"))
+    members = materialize(placed.join(pivots, "bucket").join(nodes, "node"))
 
     involved = members.select("node", "at.*").distinct()
-    words = materialize(_perhaps_in(source, involved).join(
-        involved, source.doc_id.eqNullSafe(involved.doc_id) & (source.tie == involved.tie)).select("node", "words").dropDuplicates(["node"]))
+    words = materialize(refine(_perhaps_in(source, involved).join(
+        involved, source.doc_id.eqNullSafe(involved.doc_id) & (source.tie == involved.tie)).select("node", "words").dropDuplicates(["node"])))
     sketches = members.select(F.col("node").alias("a"), F.col("sketch").alias("other")).distinct()
     with_pivots = (members.select("node", "sketch", F.explode(F.array("low", "high")).alias("a")).where("a != node").distinct()
-                   .join(sketches, "a").where(_may_match(F.col("sketch"), F.col("other"), similarity)))
+                   .join(sketches, "a").where(_may_match(F.col("sketch"), F.col("other"), similarity, REGISTERS)))
     roots = components(verify(with_pivots.select("a", F.col("node").alias("b")), words, similarity))
 
     # What the pivots left apart: pairs of different groups, at least one of them not the first pivot's.
     grouped = (members.join(roots, "node", "left").join(roots.select(F.col("node").alias("low"), F.col("root").alias("main")), "low", "left")
-               .select("bucket", "node", "sketch", F.coalesce("root", "node").alias("root"), F.coalesce("main", "low").alias("main")))
+               .select("bucket", "node", "sketch", "bands", F.coalesce("root", "node").alias("root"), F.coalesce("main", "low").alias("main")))
     grouped = materialize(grouped)
-    outside = grouped.where("root != main").select("bucket", F.col("node").alias("a"), F.col("sketch").alias("sa"), F.col("root").alias("ra"))
-    rest = outside.join(grouped, "bucket").where(
+    mixed = grouped.where("root != main").select("bucket").distinct()
+    apart = grouped.join(mixed, "bucket").join(words.select("node", "fine"), "node")
+    outside = apart.where("root != main").select("bucket", F.col("node").alias("a"), F.col("root").alias("ra"),
+                                                 *(F.col(c).alias(f"a_{c}") for c in ("sketch", "bands", "fine")))
+    rest = outside.join(apart, "bucket").where(
         (F.col("ra") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("a") < F.col("node")))
-        & _may_match(F.col("sa"), F.col("sketch"), similarity))
+        & _may_match(F.col("a_sketch"), F.col("sketch"), similarity, REGISTERS)
+        & (F.get(F.array_intersect("a_bands", "bands"), F.lit(0)) == F.col("bucket"))  # once, though they may share several bands
+        & _may_match(F.col("a_fine"), F.col("fine"), similarity, FINE))
     more = verify(rest.select("a", F.col("node").alias("b")).distinct(), words, similarity)
     # Links between groups join whole groups, so only the groups go into the second search.
     group = grouped.select("node", "root").distinct()
