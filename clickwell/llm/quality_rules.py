@@ -163,7 +163,10 @@ def learn_rules(labelled: DataFrame, poor: str = "poor", rules: int = 8, conditi
     left = materialize(labelled.where(F.col(poor).isNotNull()).select(F.col(poor).alias("poor"), part.alias("grow"), *MEASURES))
     # Candidate thresholds are quantiles of the poor and of the good documents, so rare faults have some of their own.
     cuts = left.groupBy("poor").agg(*(F.percentile_approx(m, [i / 16 for i in range(1, 16)], 1000).alias(m) for m in MEASURES)).collect()
-    thresholds = {m: sorted({t for row in cuts for t in row[m]}) for m in MEASURES}
+    thresholds = {}
+    for m in MEASURES:
+        own = sorted({t for row in cuts for t in row[m]})
+        thresholds[m] = sorted({*own, *((a + b) / 2 for a, b in zip(own, own[1:]))})  # a gap is best cut in its middle
     found: list[Rule] = []
     while len(found) < rules:
         rule: Rule = ()
