@@ -63,6 +63,11 @@ class Vocabulary:
             self.merges.setdefault((vocab[left], vocab[right]), (rank, vocab[left + right]))
         self._special_split = regex.compile("|".join(f"({regex.escape(s)})" for s in sorted(self.special, key=len, reverse=True)))
 
+    @functools.cached_property
+    def byte_characters(self) -> list[str]:
+        """The character that stands for each byte."""
+        return [c for c, _ in sorted(byte_characters().items(), key=lambda x: x[1])]
+
     @functools.cached_property
     def library(self):
         """The tokenizers library's own encoder for this vocabulary."""
@@ -140,6 +145,11 @@ class PieceTable:
     def _chunk(self, word: str):
         if not word or word[0].isspace():
             raise _Irregular
+        if word.isascii() or max(word) < LATER_UNICODE:  # most words need no pattern to split them
+            if word.isalpha():
+                return self.piece[" " + word]
+            if word[-1] in ",." and word[:-1].isalpha():
+                return self.join((self.piece[" " + word[:-1]], self.piece[word[-1]]))
         return self._whole(" " + word)
 
     def __call__(self, text: str):

@@ -15,6 +15,7 @@ file and nothing is copied or decoded to reach it.
 from __future__ import annotations
 
 import functools
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwell.llm.pretokens import PieceTable, Vocabulary, default_vocabulary, text_slices, vocabulary
+from clickwell.llm.pretokens import PieceTable, default_vocabulary, text_slices, vocabulary
 
 SEQUENCES_A_BATCH = 256
 
@@ -34,9 +35,14 @@ SEQUENCES_A_BATCH = 256
 @functools.lru_cache(maxsize=1)
 def library_table(content: str) -> PieceTable:
     """Ids (little-endian unsigned 32 bits) as the tokenizers library gives them, once per Python process."""
-    vocab: Vocabulary = vocabulary(content)
-    encode = vocab.library.encode
-    return PieceTable(vocab, lambda piece: np.array(encode(piece, add_special_tokens=False).ids, "<u4").tobytes(), b"".join)
+    vocab = vocabulary(content)
+    tokenize, of_byte = vocab.library.model.tokenize, vocab.byte_characters.__getitem__
+
+    def encode(piece: str) -> bytes:
+        ids = [token.id for token in tokenize("".join(map(of_byte, piece.encode())))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return PieceTable(vocab, encode, b"".join)
 
 
 class SequenceWriter:
