@@ -35,7 +35,12 @@ def on_day(ts: Column, day: str | dt.date) -> Column:
 
 
 def ratio(num: Column, den: Column, scale: int, guard: Column | None = None) -> Column:
-    """``num / den`` rounded half up to ``scale`` places as a decimal; 0 when ``den`` (or ``guard``) is 0."""
-    q = F.round(num.cast("decimal(38,6)") / den.cast("decimal(38,6)"), scale)
+    """``num / den`` rounded half up to ``scale`` places as a decimal; 0 when ``den`` (or ``guard``) is 0.
+
+    For whole numbers, ``num`` not negative and ``den`` positive. Rounds once, in whole-number arithmetic.
+    """
+    doubled = num.cast("decimal(20,0)") * (2 * 10**scale) + den.cast("decimal(20,0)")
+    units = F.call_function("div", doubled, den.cast("decimal(20,0)") * 2)
+    q = units.cast("decimal(20,0)") / F.lit(10**scale).cast("decimal(10,0)")
     zero = (den == 0) if guard is None else ((den == 0) | (guard == 0))
     return F.when(zero | den.isNull(), F.lit(0)).otherwise(q)

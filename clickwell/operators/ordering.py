@@ -78,9 +78,9 @@ def with_positions(df: DataFrame, order: Sequence[Column], group: str | None = N
     sizes = numbered.groupBy("_pid", "_g").agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = numbered.join(F.broadcast(offsets), ["_pid", "_g"], "left")
+    joined = numbered.join(offsets, ["_pid", "_g"], "left")  # one row per group and partition: may be many
     pos = F.col("_off") + F.col("_idx") - F.col("_first") + 1
-    return joined.withColumn(position_col, pos.cast("int")).drop("_pid", "_idx", "_g", "_off", "_first")
+    return joined.withColumn(position_col, pos).drop("_pid", "_idx", "_g", "_off", "_first")
 
 
 def with_prefix_max(df: DataFrame, order: Sequence[Column], value: str, out: str,

@@ -202,17 +202,17 @@ def daily_unique_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def bounces_of(ev: DataFrame, within_s: float = 10.0) -> DataFrame:
     """Entries whose device's next page event is not a non-entry less than ``within_s`` later.
 
-    For each entry, the page events of the same device in ``(ts, ts + within)``
+    For each entry, the page events of the same device in ``[ts, ts + within)``
     are found with a join bucketed on ``(mid, time slot)``; the earliest of them
-    decides. Events at exactly the entry's time count as before it.
+    decides. Events at the same time follow each other by their event id.
     """
     pg = ev.where(F.col("kind") == "page")
     ent = entries(ev).select("mid", "ts", "eid", "page_id", "ar", "ch", "vc", "is_new")
-    nxt = pg.select("mid", F.col("ts").alias("n_ts"), F.col("last_page_id").isNull().alias("n_entry"))
+    nxt = pg.select("mid", F.col("ts").alias("n_ts"), F.col("eid").alias("n_eid"), F.col("last_page_id").isNull().alias("n_entry"))
     left = ent.select("mid", F.col("ts").alias("e_ts"), F.col("eid").alias("e_eid"))
-    near = interval_join(left, nxt, ["mid"], "e_ts", "n_ts", 0.0, within_s, lower_inclusive=False,
-                         upper_inclusive=False)
-    first_next = near.groupBy("mid", "e_ts", "e_eid").agg(F.min(F.struct("n_ts", "n_entry")).alias("n"))
+    near = interval_join(left, nxt, ["mid"], "e_ts", "n_ts", 0.0, within_s, lower_inclusive=True,
+                         upper_inclusive=False).where("n_ts > e_ts or n_eid > e_eid")
+    first_next = near.groupBy("mid", "e_ts", "e_eid").agg(F.min(F.struct("n_ts", "n_eid", "n_entry")).alias("n"))
     stays = first_next.where(~F.col("n.n_entry")).select("mid", F.col("e_ts").alias("ts"), F.col("e_eid").alias("eid"))
     return ent.join(stays, EVENT_ID, "left_anti")
 

@@ -92,8 +92,7 @@ def visitor_summary_of(vs: DataFrame, day=DEFAULT_DAY) -> DataFrame:
     t = vs.groupBy("is_new").agg(*[F.sum(c).cast("bigint").alias(c) for c in
                                    ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"]])
     uv, sv = F.col("uv_ct"), F.col("sv_ct")
-    per_visit_ms = F.round(F.col("dur_sum").cast("decimal(38,6)") / sv.cast("decimal(38,6)"), 0)
-    dur = F.when((sv == 0) | (uv == 0), F.lit(0)).otherwise(F.round(per_visit_ms / 1000, 1))
+    dur = F.round(ratio(F.col("dur_sum"), sv, 0, guard=uv) / 1000, 1)
     return t.select("is_new", "uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum",
                     ratio(F.col("uj_ct") * 100, sv, 2, guard=uv).cast("decimal(10,2)").alias("jump_rate"),
                     dur.cast("decimal(12,1)").alias("dur_per_sv"),

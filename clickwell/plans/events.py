@@ -117,7 +117,7 @@ def sequence_until(spark: SparkSession, data_dir: str, a: str = "error", stop: s
 def _closing_runs(ev: DataFrame, is_a, is_b, min_len: int, max_len: int) -> DataFrame:
     """Runs of ``min_len..max_len`` consecutive a-events (in the a-only order) whose last
     a-event is immediately followed, in the full order, by an event meeting ``is_b``."""
-    full = ev.withColumn("_is_a", is_a).withColumn("_is_b", is_b)
+    full = ev.withColumns({"_is_a": F.coalesce(is_a, F.lit(False)), "_is_b": F.coalesce(is_b, F.lit(False))})
     w = _w()
     full = full.withColumn("prev_id", F.lag("event_id").over(w)).withColumn("prev_is_a", F.lag("_is_a").over(w))
     tails = seq.runs_ending_at(full.where("_is_a"), KEY, ORDER, "event_id", max_len).select(

@@ -41,7 +41,7 @@ def traffic_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     totals = totals_of(read_table(spark, data_dir, "flow_log")).withColumn("bucket", prefix_bucket(F.col("phone")))
     order = [F.desc("sum_flow"), F.asc("up_flow"), F.asc("phone")]
-    ranked = with_positions(totals, order, group="bucket")
+    ranked = with_positions(totals, order, group="bucket").withColumn("position", F.col("position").cast("int"))
     return ranked.select("bucket", "position", "phone", "up_flow", "down_flow", "sum_flow")
 
 

@@ -67,15 +67,11 @@ def bounces(evs, within=dt.timedelta(seconds=10)):
     out = []
     for mid, es in by.items():
         es.sort(key=lambda e: e["ts"])
-        for e in es:
+        for e, after in zip(es, [*es[1:], None]):
             if e["page"].get("last_page_id") is not None:
                 continue
-            later = [x for x in es if x["ts"] > e["ts"]]
-            if later:
-                nxt_ts = later[0]["ts"]
-                nxt = [x for x in later if x["ts"] == nxt_ts]
-                if nxt_ts - e["ts"] < within and any(x["page"].get("last_page_id") is not None for x in nxt):
-                    continue
+            if after and after["ts"] - e["ts"] < within and after["page"].get("last_page_id") is not None:
+                continue
             out.append((mid, e["ts"]))
     return sorted(out)
 
