@@ -40,6 +40,11 @@ def document_keys(text: str, least: int) -> set[bytes]:
     return {k for line in text.split("\n") if (k := line_key(line, least))}
 
 
+def places_of(keys: bytes, bits: int) -> np.ndarray:
+    """Two bit numbers for each fingerprint, as a row each."""
+    return np.frombuffer(keys, "<u8").reshape(-1, 2).T & np.uint64(bits - 1)
+
+
 class BloomPair:
     """Bit arrays of the fingerprints seen once and of those seen again."""
 
@@ -47,10 +52,6 @@ class BloomPair:
         self.bits = bits
         self.once, self.again = np.zeros(bits // 8, "u1"), np.zeros(bits // 8, "u1")
 
-    def _places(self, keys: bytes) -> np.ndarray:
-        """Two bit numbers for each fingerprint, as a row each."""
-        return np.frombuffer(keys, "<u8").reshape(-1, 2).T & np.uint64(self.bits - 1)
-
     @staticmethod
     def _set(bits: np.ndarray, places: np.ndarray) -> None:
         np.bitwise_or.at(bits, (places >> np.uint64(3)).ravel(), (1 << (places & np.uint64(7))).astype("u1").ravel())
@@ -67,9 +68,9 @@ class BloomPair:
         for keys in documents:
             repeated |= new & keys
             new |= keys
-        places = self._places(b"".join(new))
+        places = places_of(b"".join(new), self.bits)
         self._set(self.again, places[:, self.known(self.once, places)])
-        self._set(self.again, self._places(b"".join(repeated)))
+        self._set(self.again, places_of(b"".join(repeated), self.bits))
         self._set(self.once, places)
 
 
@@ -124,13 +125,11 @@ def drop_shared_lines(docs: DataFrame, least: int = 40, documents: int = 5, bits
     known = spark.sparkContext.broadcast(repeated_filter(texts, "text", least, bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = BloomPair(8)
-        pair.bits = bits
         for rows, found in text_slices(batches, "text"):
             keys = [document_keys(t, least) for t in found]
             flat = b"".join(b"".join(k) for k in keys)
             own = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-            hit = np.flatnonzero(pair.known(known.value, pair._places(flat)))
+            hit = np.flatnonzero(BloomPair.known(known.value, places_of(flat, bits)))
             if len(hit):
                 lines = pa.array([flat[i * KEY_BYTES:(i + 1) * KEY_BYTES] for i in hit.tolist()], pa.binary())
                 yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(own[hit])), lines], names=["doc", "line"])
