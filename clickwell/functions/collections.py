@@ -38,9 +38,11 @@ def zip_shortest(a: Column, b: Column) -> Column:
 
 
 def sliding(a: Column, size: int, step: int = 1) -> Column:
-    """Windows of ``size`` elements every ``step`` elements (the last may be shorter only if the array is)."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(a) - size + 1, F.lit(1)), F.lit(step))
-    return F.transform(starts, lambda s: F.slice(a, s, size))
+    """Windows of ``size`` elements every ``step`` elements; elements left over at the end make a shorter last one.
+    An empty array has no windows."""
+    last = F.least(F.size(a), F.size(a) - size + step)
+    starts = F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(step))
+    return F.filter(F.transform(starts, lambda s: F.slice(a, s, size)), lambda w: F.size(w) > 0)
 
 
 def multiset_intersect(a: Column, b: Column) -> Column:

@@ -123,6 +123,23 @@ def with_prefix_max(df: DataFrame, order: Sequence[Column], value: str, out: str
     return joined.withColumn(out, combined.cast(vtype)).drop("_pid", "_local_prev", "_local_incl", "_carry")
 
 
+def with_latest(df: DataFrame, order: Sequence[str], value: Column, out: str, partitions: int | None = None) -> DataFrame:
+    """For each row, the latest non-null ``value`` up to and including the row itself, over all rows in ``order``.
+
+    One global order without one global sort: each range of rows looks back within itself, and
+    a table with one row per range carries the latest value of the ranges before it.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.withColumn("_v", value).repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)  # both reads must see the same ranges
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ends = ranged.groupBy("_range").agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct(*order))).alias("_end"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_range", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    joined = ranged.withColumn("_own", F.last("_v", ignorenulls=True).over(inside)).join(F.broadcast(carried), "_range")
+    return joined.select(*df.columns, F.coalesce("_own", "_carried").alias(out))
+
+
 def with_neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], offset: int = 1,
                    prefix: str = "next_") -> DataFrame:
     """Adds ``cols`` of the row ``offset`` places later (negative: earlier) within the same key.

@@ -48,14 +48,15 @@ def zip_rows(a: DataFrame, b: DataFrame, order_a: Sequence[Column], order_b: Seq
     return left.join(right, "_pos").withColumnRenamed("_pos", "position")
 
 
-def two_level_agg(df: DataFrame, keys: Sequence[str], bucket: Column, inner: Column, outer_fn, zero=None) -> DataFrame:
+def two_level_agg(df: DataFrame, keys: Sequence[str], bucket: Column, inner: Column, outer_fn, seed=None) -> DataFrame:
     """One aggregate inside each bucket and another across buckets (for example the sum of per-bucket maxima).
 
-    ``zero`` is folded into every bucket once, as a seed counted per bucket.
+    ``seed`` folds a starting value into every bucket once. It takes the bucket's aggregate and
+    returns the seeded one, such as ``lambda v: v + 10`` for a sum that starts at 10.
     """
     per_bucket = df.groupBy(*keys, bucket.alias("_bucket")).agg(inner.alias("_inner"))
-    if zero is not None:
-        per_bucket = per_bucket.withColumn("_inner", F.greatest(F.col("_inner"), F.lit(zero)))
+    if seed is not None:
+        per_bucket = per_bucket.withColumn("_inner", seed(F.col("_inner")))
     return per_bucket.groupBy(*keys).agg(outer_fn(F.col("_inner")).alias("value"))
 
 

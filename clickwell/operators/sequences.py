@@ -64,14 +64,15 @@ def runs_ending_at(df: DataFrame, keys: Sequence[str], order: Sequence[str], id_
     return df.withColumn("tail_ids", F.collect_list(id_col).over(w))
 
 
-def later_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], time_col: str, id_col: str,
+def later_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], order: Sequence[str],
                 within_s: float) -> DataFrame:
-    """Pairs ``(l, r)`` with equal keys, ``r`` after ``l`` in ``(time, id)`` order and
-    ``r.time - l.time < within_s``. Left columns keep their names with ``l_``, right with ``r_``."""
+    """Pairs ``(l, r)`` with equal keys, ``r`` after ``l`` in ``order`` and less than ``within_s``
+    seconds later by its first column, a time. ``order`` has to tell all rows apart, or pairs of tied
+    rows are lost. Left columns keep their names with ``l_``, right with ``r_``."""
+    time_col = order[0]
     lt = left.select(*keys, *[F.col(c).alias("l_" + c) for c in left.columns if c not in keys])
     rt = right.select(*keys, *[F.col(c).alias("r_" + c) for c in right.columns if c not in keys])
-    after = (F.col("r_" + time_col) > F.col("l_" + time_col)) | (
-        (F.col("r_" + time_col) == F.col("l_" + time_col)) & (F.col("r_" + id_col) > F.col("l_" + id_col)))
+    after = F.struct(*[F.col("r_" + c).alias(c) for c in order]) > F.struct(*[F.col("l_" + c).alias(c) for c in order])
     return interval_join(lt, rt, keys, "l_" + time_col, "r_" + time_col, 0.0, within_s, extra=after,
                          upper_inclusive=False)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickwell.operators import sequences as seq
 from clickwell.operators import stateful as st
-from clickwell.operators.ordering import with_positions
+from clickwell.operators.ordering import with_latest, with_positions
 from clickwell.sources.tables import read_table
 
 KEY = ["user_id"]
@@ -20,6 +20,7 @@ KEY = ["user_id"]
 # ordered by their remaining columns so every run (and the reference SQL) agrees.
 ORDER = ["ts", "event_id", "event_type", "value", "props"]
 DAY_S = 86400.0
+PAIR_ORDER = ["ts", "event_id", "event_type", "rest"]  # the same, with a hash of the last two columns
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,10 @@ def _gap_seconds(a, b):
     return F.floor((F.unix_micros(b) - F.unix_micros(a)) / 1_000_000).cast("bigint")
 
 
+def _pairable(ev: DataFrame) -> DataFrame:
+    return ev.select("user_id", "ts", "event_id", "event_type", F.xxhash64("value", "props").alias("rest"))
+
+
 def sequence_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click with a next event, and whether that next event is a purchase."""
     ev = seq.with_next(clean_events(spark, data_dir), KEY, ORDER, ["event_id", "event_type"])
@@ -60,10 +65,8 @@ def sequence_followed_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_followed_by_any(spark: SparkSession, data_dir: str, within_s: float = DAY_S) -> DataFrame:
     """Every (view, later purchase) pair of a user less than ``within_s`` apart."""
-    ev = clean_events(spark, data_dir).select("user_id", "event_id", "ts", "event_type")
-    views = ev.where(_is("view")).drop("event_type")
-    buys = ev.where(_is("purchase")).drop("event_type")
-    pairs = seq.later_pairs(views, buys, KEY, "ts", "event_id", within_s)
+    ev = _pairable(clean_events(spark, data_dir))
+    pairs = seq.later_pairs(ev.where(_is("view")), ev.where(_is("purchase")), KEY, PAIR_ORDER, within_s)
     return pairs.select("user_id", F.col("l_event_id").alias("view_event_id"),
                         F.col("r_event_id").alias("purchase_event_id"))
 
@@ -87,8 +90,8 @@ def sequence_consecutive(spark: SparkSession, data_dir: str, a: str = "error") -
 
 def sequence_combinations(spark: SparkSession, data_dir: str, within_s: float = DAY_S, a: str = "error"):
     """Every ordered pair of ``a`` events of a user less than ``within_s`` apart."""
-    ev = clean_events(spark, data_dir).where(_is(a)).select("user_id", "event_id", "ts")
-    pairs = seq.later_pairs(ev, ev, KEY, "ts", "event_id", within_s)
+    ev = _pairable(clean_events(spark, data_dir).where(_is(a)))
+    pairs = seq.later_pairs(ev, ev, KEY, PAIR_ORDER, within_s)
     return pairs.select("user_id", F.col("l_event_id").alias("first_event_id"),
                         F.col("r_event_id").alias("second_event_id"))
 
@@ -246,19 +249,18 @@ def dynamic_sessions(events: DataFrame, gap_col: str) -> DataFrame:
 
 
 def route_by_control(events: DataFrame, is_control, code_col: str, routes: dict, default: str) -> DataFrame:
-    """Route each data row by the latest earlier control row of its key.
+    """Route each data row by the latest control row before it, whoever sent it.
 
     ``routes`` maps control codes to route names; rows before any control, or
-    under an unknown code, take ``default``. The latest control comes from a
-    growing frame, evaluated incrementally per key.
+    under an unknown or null code, take ``default``.
     """
-    w = _w().rowsBetween(Window.unboundedPreceding, 0)
-    latest = F.last(F.when(is_control, F.col(code_col)), ignorenulls=True).over(w)
-    tagged = events.withColumn("_ctl", is_control).withColumn("control_code", latest)
+    control = F.when(is_control, F.struct(F.col(code_col).alias("code")))
+    tagged = with_latest(events.withColumn("_ctl", F.coalesce(is_control, F.lit(False))), ["ts", "user_id", *ORDER[1:]],
+                         control, "_latest").withColumn("control_code", F.col("_latest.code"))
     route = F.lit(default)
     for code, name in routes.items():
         route = F.when(F.col("control_code") == code, F.lit(name)).otherwise(route)
-    return tagged.where(~F.col("_ctl")).withColumn("route", route).drop("_ctl")
+    return tagged.where(~F.col("_ctl")).withColumn("route", route).drop("_ctl", "_latest")
 
 
 # DuckDB statements stating what the event queries return; used by the tests.

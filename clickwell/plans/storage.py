@@ -46,7 +46,7 @@ def hot_devices(log_topic: DataFrame, share: float = HOT_SHARE) -> list[str]:
 def daily_partition_overwrite(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write the operational events by day, replacing only the days present in the input.
 
-    A day's partition is written by one task, or by up to five more when it
+    A day's partition is written by one task, or by up to five when it
     holds a hot device, so the file count per partition stays bounded.
     """
     ev = applog.events(spark, data_dir)

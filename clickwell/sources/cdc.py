@@ -21,10 +21,19 @@ from pyspark.sql import functions as F
 from clickwell.sources.jsonparse import parse_once
 
 IMAGE = "map<string,string>"
-MAXWELL_SCHEMA = f"database string, table string, type string, ts bigint, xid bigint, data {IMAGE}, old {IMAGE}"
+MAXWELL_SCHEMA = f"database string, table string, type string, ts string, data {IMAGE}, old {IMAGE}"
 CDC_SCHEMA = f"database string, tableName string, type string, before {IMAGE}, after {IMAGE}"
 
 
+# Text up to the next number outside quotes, and the number. Each match starts where the last one ended.
+NEXT_NUMBER = r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
+
+def _numbers_as_text(value):
+    """Quotes all numbers of a JSON text, so that parsing keeps their digits as written (12.50 stays 12.50)."""
+    return F.regexp_replace(value, NEXT_NUMBER, '$1"$2"')
+
+
 def _empty_image():
     return F.create_map().cast(IMAGE)
 
@@ -45,7 +54,7 @@ def normalize_changes(db_topic: DataFrame) -> DataFrame:
     that key; the de-duplication runs before parsing to keep the shuffle narrow.
     """
     msgs = db_topic.where(F.col("value").isNotNull() & F.col("value").rlike(r"^\s*\{")).dropDuplicates(
-        ["topic", "kafka_partition", "kafka_offset"])
+        ["topic", "kafka_partition", "kafka_offset"]).withColumn("value", _numbers_as_text(F.col("value")))
     data = F.coalesce(F.col("m.data"), _empty_image())
     old = F.coalesce(F.col("m.old"), _empty_image())
     mtype = F.col("m.type")
@@ -60,7 +69,7 @@ def normalize_changes(db_topic: DataFrame) -> DataFrame:
                  .when(F.col("op") == "update", _overlay(data, old))
                  .otherwise(data).alias("before"),
                 F.when(F.col("op") == "delete", _empty_image()).otherwise(data).alias("after"),
-                F.timestamp_seconds(F.col("m.ts")).alias("commit_ts"))
+                F.timestamp_seconds(F.col("m.ts").try_cast("bigint")).alias("commit_ts"))
     )
     ctype = F.col("c.type")
     cdc = (

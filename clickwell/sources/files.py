@@ -106,10 +106,10 @@ def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str], hot: Colum
 
     Ordinary partitions get one writer each. Rows for which ``hot`` is true (for
     example the rows of a hot device) are spread over ``spread`` writers by a
-    content hash, so a partition holding them has at most ``spread + 1`` files.
+    content hash; one of these also takes the partition's other rows.
     """
     cols = list(salt_cols or df.columns)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(spread)) + 1
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(spread))
     salt = F.when(hot, salt).otherwise(F.lit(0)) if hot is not None else F.lit(0)
     out = df.withColumn("_writer", salt).repartition(*by, "_writer").drop("_writer", *drop)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
