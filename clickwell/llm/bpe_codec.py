@@ -81,7 +81,7 @@ class Codec:
 
     def __init__(self, vocab: Vocabulary):
         self.vocab = vocab
-        self.table = PieceTable(vocab, PrefixEncoder(vocab), b"".join)
+        self.table = PieceTable(vocab, PrefixEncoder(vocab), b"".join, limit=200_000)
         size = max(vocab.token_bytes) + 1
         self.bytes_of = [vocab.token_bytes.get(i, b"") for i in range(size)]
 

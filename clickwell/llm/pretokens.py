@@ -135,7 +135,7 @@ class PieceTable:
     """
 
     def __init__(self, vocab: Vocabulary, encode: Callable[[str], object], join: Callable, limit: int = 600_000):
-        self.vocab, self.join = vocab, join
+        self.vocab, self.encode, self.join = vocab, encode, join
         self.piece = _Recent(encode, limit)
         self.chunk = _Recent(self._chunk, limit)
 
@@ -147,9 +147,9 @@ class PieceTable:
             raise _Irregular
         if word.isascii() or max(word) < LATER_UNICODE:  # most words need no pattern to split them
             if word.isalpha():
-                return self.piece[" " + word]
+                return self.encode(" " + word)  # remembered as a chunk, so not as a piece as well
             if word[-1] in ",." and word[:-1].isalpha():
-                return self.join((self.piece[" " + word[:-1]], self.piece[word[-1]]))
+                return self.join((self.chunk[word[:-1]], self.piece[word[-1]]))
         return self._whole(" " + word)
 
     def __call__(self, text: str):
