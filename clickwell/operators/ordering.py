@@ -25,6 +25,11 @@ def _cols(xs):
     return [F.col(x) if isinstance(x, str) else x for x in xs]
 
 
+def _ranges(df: DataFrame, order: Sequence, partitions: int | None) -> DataFrame:
+    """``df`` in ranges of ``order``; without a number, adaptive execution joins small ones."""
+    return df.repartitionByRange(*([partitions] if partitions else []), *order)
+
+
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank", ties: str = "row_number", spread: int = DEFAULT_SPREAD,
                     salt: Column | None = None) -> DataFrame:
@@ -61,14 +66,12 @@ def with_positions(df: DataFrame, order: Sequence[Column], group: str | None = N
     ``monotonically_increasing_id`` (partition id in the high bits), and a small
     table of per-partition, per-group first indexes and counts turns local
     indexes into global positions. No step holds a whole group in one task and
-    no Python runs. The explicit partition count keeps adaptive execution from
-    coalescing the range partitions, so partition ids are stable. ``order`` must be
+    no Python runs. Partition ids are stored with the rows, so they stay the same
+    however adaptive execution cut the ranges. ``order`` must be
     a total order (break ties with a unique column) for reproducible positions.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = ([F.col(group)] if group else []) + list(order)
-    ranked = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    ranked = _ranges(df, sort_cols, partitions).sortWithinPartitions(*sort_cols)
     pid = F.spark_partition_id()
     numbered = ranked.withColumn("_pid", pid).withColumn(
         "_idx", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
@@ -93,9 +96,7 @@ def with_prefix_max(df: DataFrame, order: Sequence[Column], value: str, out: str
     partition. ``order`` must be a total order; ``value`` must be numeric with
     magnitudes below 2**53.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranked = _ranges(df, order, partitions).sortWithinPartitions(*order)
     vtype = ranked.schema[value].dataType
     schema = T.StructType(ranked.schema.fields + [T.StructField("_pid", T.IntegerType()),
                                                   T.StructField("_local_prev", T.DoubleType()),
@@ -129,8 +130,7 @@ def with_latest(df: DataFrame, order: Sequence[str], value: Column, out: str, pa
     One global order without one global sort: each range of rows looks back within itself, and
     a table with one row per range carries the latest value of the ranges before it.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.withColumn("_v", value).repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = _ranges(df.withColumn("_v", value), order, partitions).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged)  # both reads must see the same ranges
     inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     ends = ranged.groupBy("_range").agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct(*order))).alias("_end"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwell.operators.intervals import interval_join
-from clickwell.operators.ordering import with_neighbors
+from clickwell.operators.ordering import with_neighbors, with_positions
 
 
 def _w(keys, order):
@@ -48,14 +48,20 @@ def first_later(df: DataFrame, keys: Sequence[str], order: Sequence[str], b: Col
     return out.select(*df.columns, *[F.col("_first_b." + c).alias(prefix + c) for c in carry])
 
 
-def runs_of(df: DataFrame, keys: Sequence[str], order: Sequence[str], id_col: str, n: int) -> DataFrame:
-    """Every ``n`` consecutive rows of ``df`` per key (other events already removed).
+def runs_of(df: DataFrame, key: str, order: Sequence[str], id_col: str, least: int, most: int | None = None) -> DataFrame:
+    """Every run of ``least`` to ``most`` consecutive rows per key (other events already removed).
 
-    Adds ``run_ids``: the ids of this row and the ``n - 1`` following; rows that
-    cannot start a full run are dropped.
+    Returns the key and ``run_ids``, the ids of the run in order. Each row goes to the few
+    starts that reach it, so a very active key is spread over many tasks.
     """
-    w = _w(keys, order).rowsBetween(0, n - 1)
-    return df.withColumn("run_ids", F.collect_list(id_col).over(w)).where(F.size("run_ids") == n)
+    most = most or least
+    rows = df.select(key, *dict.fromkeys([*order, id_col]))
+    placed = with_positions(rows, [F.col(c) for c in order], group=key, position_col="_at")
+    starts = F.sequence(F.greatest(F.col("_at") - (most - 1), F.lit(1).cast("bigint")), F.col("_at"))
+    reached = placed.select(key, F.explode(starts).alias("_start"), F.struct("_at", F.col(id_col).alias("id")).alias("_row"))
+    runs = reached.groupBy(key, "_start").agg(F.array_sort(F.collect_list("_row")).alias("_run")).where(F.size("_run") >= least)
+    sized = runs.select(key, F.col("_run.id").alias("_ids"), F.explode(F.sequence(F.lit(least), F.size("_run"))).alias("_n"))
+    return sized.select(key, F.slice("_ids", F.lit(1), F.col("_n")).alias("run_ids"))
 
 
 def runs_ending_at(df: DataFrame, keys: Sequence[str], order: Sequence[str], id_col: str, max_len: int) -> DataFrame:

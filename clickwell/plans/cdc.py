@@ -144,15 +144,6 @@ def cdc_route_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_by_rules(changes(spark, data_dir), read_table(spark, data_dir, "table_rules"))
 
 
-def write_routed(routed: DataFrame, path: str) -> None:
-    """Facts to one folder per sink table; dimensions as current rows per primary key."""
-    facts = routed.where(F.col("sink_type") == "kafka")
-    facts.write.mode("append").partitionBy("sink_table").parquet(f"{path}/facts")
-    dims = routed.where(F.col("sink_type") == "hbase")
-    last = cdc.latest_per_key(dims.withColumn("_k", F.struct("sink_table", "pk_value")), "_k")
-    last.drop("_k").write.mode("overwrite").partitionBy("sink_table").parquet(f"{path}/dims")
-
-
 def route_by_lists(ch: DataFrame, facts=FACT_TABLES, dims=DIM_TABLES) -> DataFrame:
     """Facts to ``DWD_<TABLE>_<I|U|D>`` targets; dimensions to ``DIM:<TABLE>:<id>`` current records."""
     suffix = F.col("op")

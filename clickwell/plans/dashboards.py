@@ -50,26 +50,41 @@ def _top_groups(ps: DataFrame, id_col: str, name_col: str, limit: int, extra=())
 
 def revenue_by_brand(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, limit: int = 10) -> DataFrame:
     """Top brands of the day by order amount."""
-    out = _top_groups(product_stats_for(spark, data_dir, day), "tm_id", "tm_name", limit)
+    return revenue_by_brand_of(product_stats_for(spark, data_dir, day), limit)
+
+
+def revenue_by_brand_of(ps: DataFrame, limit: int = 10) -> DataFrame:
+    out = _top_groups(ps, "tm_id", "tm_name", limit)
     return out.select("rank", "tm_id", "tm_name", "order_amount")
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, limit: int = 10) -> DataFrame:
     """Top third-level categories of the day by order amount."""
-    out = _top_groups(product_stats_for(spark, data_dir, day), "category3_id", "category3_name", limit)
+    return revenue_by_category_of(product_stats_for(spark, data_dir, day), limit)
+
+
+def revenue_by_category_of(ps: DataFrame, limit: int = 10) -> DataFrame:
+    out = _top_groups(ps, "category3_id", "category3_name", limit)
     return out.select("rank", "category3_id", "category3_name", "order_amount")
 
 
 def revenue_by_spu(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, limit: int = 10) -> DataFrame:
     """Top products (SPU) of the day by order amount, with summed order counts."""
-    out = _top_groups(product_stats_for(spark, data_dir, day), "spu_id", "spu_name", limit,
+    return revenue_by_spu_of(product_stats_for(spark, data_dir, day), limit)
+
+
+def revenue_by_spu_of(ps: DataFrame, limit: int = 10) -> DataFrame:
+    out = _top_groups(ps, "spu_id", "spu_name", limit,
                       extra=[F.sum("order_ct").cast("bigint").alias("order_ct")])
     return out.select("rank", "spu_id", "spu_name", "order_amount", "order_ct")
 
 
 def revenue_by_province(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> DataFrame:
     """Order amount and order count per province for the day."""
-    ps = warehouse.province_stats_of(spark, data_dir, warehouse.order_wide(spark, data_dir), day=day)
+    return revenue_by_province_of(warehouse.province_stats_of(spark, data_dir, warehouse.order_wide(spark, data_dir), day=day), day)
+
+
+def revenue_by_province_of(ps: DataFrame, day=DEFAULT_DAY) -> DataFrame:
     ps = ps.where(on_day(F.col("stt"), day))
     return ps.groupBy("province_id").agg(
         F.first("province_name", ignorenulls=True).alias("province_name"),
@@ -135,9 +150,12 @@ def top_keywords_of(ks: DataFrame, day=DEFAULT_DAY, limit: int = 20) -> DataFram
 
 def daily_totals(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> DataFrame:
     """Active devices, new devices and order amount of the day as ``(id, name, value)`` rows."""
+    return daily_totals_of(applog.first_starts(applog.startups(spark, data_dir)),
+                           cdcplans.orders_of(cdcplans.changes(spark, data_dir)), day)
+
+
+def daily_totals_of(starts: DataFrame, orders: DataFrame, day=DEFAULT_DAY) -> DataFrame:
     d = _day(day)
-    starts = applog.first_starts(applog.startups(spark, data_dir))
-    orders = cdcplans.orders_of(cdcplans.changes(spark, data_dir))
     dau = starts.where(F.col("day") == F.lit(d)).agg(F.count(F.lit(1)).alias("v"))
     first_day = starts.groupBy("mid").agg(F.min("day").alias("first_day"))
     new = first_day.where(F.col("first_day") == F.lit(d)).agg(F.count(F.lit(1)).alias("v"))
@@ -152,19 +170,27 @@ def daily_totals(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> DataFra
 
 def hourly_vs_yesterday(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, metric: str = "dau") -> DataFrame:
     """A metric per hour for the day beside the day before, zero-filled."""
-    d = _day(day)
-    y = d - dt.timedelta(days=1)
     if metric == "dau":
-        src = applog.first_starts(applog.startups(spark, data_dir)).select(
-            "day", F.col("hour").cast("int").alias("hr"), F.lit(1).cast(AMOUNT).alias("v"))
+        return hourly_starts_of(applog.first_starts(applog.startups(spark, data_dir)), day)
     elif metric == "order_amount":
         src = cdcplans.orders_of(cdcplans.changes(spark, data_dir)).select(
             F.col("create_date").alias("day"), F.col("create_hour").alias("hr"), F.col("total_amount").alias("v"))
     else:
         raise ValueError(f"unknown metric {metric!r}")
+    return _beside_yesterday(src, day)
+
+
+def hourly_starts_of(starts: DataFrame, day=DEFAULT_DAY) -> DataFrame:
+    return _beside_yesterday(starts.select("day", F.col("hour").cast("int").alias("hr"), F.lit(1).cast(AMOUNT).alias("v")), day)
+
+
+def _beside_yesterday(src: DataFrame, day) -> DataFrame:
+    """Sums of ``v`` by hour ``hr`` for a day and the day before."""
+    d = _day(day)
+    y = d - dt.timedelta(days=1)
     two = src.where(F.col("day").isin(F.lit(d), F.lit(y)))
     h = two.groupBy("hr").agg(F.sum(F.when(F.col("day") == F.lit(d), F.col("v"))).alias("today"),
                               F.sum(F.when(F.col("day") == F.lit(y), F.col("v"))).alias("yesterday"))
-    out = _hours(spark).join(h, "hr", "left")
+    out = _hours(src.sparkSession).join(h, "hr", "left")
     return out.select(F.col("hr").alias("hour"), *[F.coalesce(F.col(c), F.lit(0)).cast(AMOUNT).alias(c)
                                                      for c in ["today", "yesterday"]])

@@ -74,11 +74,18 @@ def sequence_followed_by_any(spark: SparkSession, data_dir: str, within_s: float
 def sequence_repeat(spark: SparkSession, data_dir: str, n: int = 3, a: str = "error") -> DataFrame:
     """Every ``n`` consecutive ``a`` events of a user, other events skipped."""
     ev = clean_events(spark, data_dir).where(_is(a))
-    runs = seq.runs_of(ev, KEY, ORDER, "event_id", n)
+    runs = seq.runs_of(ev, "user_id", ORDER, "event_id", n)
     return runs.select("user_id", F.col("run_ids")[0].alias("first_event_id"),
                        F.element_at("run_ids", -1).alias("last_event_id"), F.col("run_ids").alias("event_ids"))
 
 
+def sequence_repeat_range(spark: SparkSession, data_dir: str, n: int = 2, m: int = 4, a: str = "error") -> DataFrame:
+    """Every run of ``n`` to ``m`` consecutive ``a`` events of a user, other events skipped."""
+    runs = seq.runs_of(clean_events(spark, data_dir).where(_is(a)), "user_id", ORDER, "event_id", n, m)
+    return runs.select("user_id", F.size("run_ids").alias("repeats"), F.col("run_ids")[0].alias("first_event_id"),
+                       F.element_at("run_ids", -1).alias("last_event_id"), F.col("run_ids").alias("event_ids"))
+
+
 def sequence_consecutive(spark: SparkSession, data_dir: str, a: str = "error") -> DataFrame:
     """Adjacent pairs of events that are both ``a``."""
     ev = seq.with_next(clean_events(spark, data_dir), KEY, ORDER, ["event_id", "event_type", "ts"])
@@ -301,6 +308,13 @@ r as (select user_id, j, list(event_id order by j2) ids from (
 select user_id, ids[1] first_event_id, ids[3] last_event_id, ids event_ids from r where len(ids) = 3
 """
 
+SEQUENCE_REPEAT_RANGE_SQL = "with " + CLEAN_EVENTS_CTE + """
+, a as (select *, row_number() over (partition by user_id order by """ + ORDER_SQL + """) j from ev where event_type = 'error'),
+r as (select x.user_id, x.j, n, list(y.event_id order by y.j) ids from a x, range(2, 5) t(n), a y
+      where y.user_id = x.user_id and y.j >= x.j and y.j < x.j + n group by x.user_id, x.j, n)
+select user_id, cast(n as int) repeats, ids[1] first_event_id, ids[n] last_event_id, ids event_ids from r where len(ids) = n
+"""
+
 SEQUENCE_CONSECUTIVE_SQL = "with " + CLEAN_EVENTS_CTE + """
 select a.user_id, a.event_id first_event_id, b.event_id second_event_id,
        cast(floor((epoch_us(b.ts) - epoch_us(a.ts)) / 1000000) as bigint) gap_seconds

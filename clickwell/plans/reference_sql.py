@@ -5,6 +5,8 @@ JSON objects with a non-empty ``common.mid``, an integer ``ts`` and a start or
 page object, one event per distinct message text.
 """
 
+from clickwell.plans.cdc import CHANGES_CTE
+
 APP_EVENTS_CTE = """
 app_msgs as (
   select value from log_topic where topic = 'app_log' and value is not null group by value
@@ -100,3 +102,29 @@ from kw where keyword <> '' group by 1, 2, 3
 DAILY_UNIQUE_VISIT_COUNT_SQL = with_events("""
 select mid, cast(ts as date) "day", min(ts) ts from page_events where last_page_id is null group by 1, 2
 """)
+
+DEVICE_RETENTION_SQL = with_events("""
+, d as (select distinct mid, cast(ts as date) "day" from app_events),
+c as (select mid, min("day") cohort_day from d group by mid),
+s as (select cohort_day, count(*) devices from c group by cohort_day)
+select cohort_day, cast("day" - cohort_day as int) day_offset, any_value(devices) devices, count(*) active,
+       count(*) / any_value(devices)::double rate
+from d join c using (mid) join s using (cohort_day) group by cohort_day, "day"
+""")
+
+PURCHASE_FUNNEL_SQL = with_events(", " + CHANGES_CTE.strip() + """
+, i as (select table_name, try_cast(json_extract_string(after_j, '$.id') as bigint) id,
+               try_cast(json_extract_string(after_j, '$.user_id') as bigint) u,
+               try_cast(json_extract_string(after_j, '$.order_id') as bigint) o,
+               cast(try_strptime(json_extract_string(after_j, '$.create_time'), '%Y-%m-%d %H:%M:%S') as date) d
+        from ch where op = 'insert'),
+v as (select distinct cast(ts as date) d, try_cast(uid as bigint) u from page_events
+      where page_id = 'good_detail' and try_cast(uid as bigint) is not null),
+s as (select v.d, v.u,
+             exists (from i where i.table_name = 'cart_info' and i.u = v.u and i.d = v.d) carted,
+             exists (from i where i.table_name = 'order_info' and i.u = v.u and i.d = v.d) ordered,
+             exists (from i join i p on p.o = i.id and p.table_name = 'payment_info'
+                     where i.table_name = 'order_info' and i.u = v.u and i.d = v.d) paid from v)
+select d "day", count(*) viewed, count_if(carted)::bigint carted, count_if(ordered)::bigint ordered, count_if(paid)::bigint paid,
+       count_if(paid) / count(*)::double pay_rate from s group by d
+""")

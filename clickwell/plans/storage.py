@@ -30,16 +30,16 @@ def _tag(data_dir: str) -> str:
 
 
 def hot_devices(log_topic: DataFrame, share: float = HOT_SHARE) -> list[str]:
-    """Devices holding at least ``share`` of the app-log messages (at most ten).
+    """Devices holding at least ``share`` of the app-log messages.
 
     Reads only the message key (the device id) and topic columns: candidates
-    come from a sample, their counts from one pruned pass. The list is bounded
-    by ten names, so bringing it to the driver is safe.
+    come from a sample, their counts from one pruned pass. No more than
+    ``1 / share`` devices can hold that much, so bringing them to the driver is safe.
     """
     keyed = log_topic.where((F.col("topic") == "app_log") & F.col("msg_key").isNotNull()).select("msg_key", "kafka_partition",
                                                                                                   "kafka_offset")
     total = keyed.count()
-    cand = hot_keys(keyed, "msg_key", fraction=0.1, k=10).collect()
+    cand = hot_keys(keyed, "msg_key", fraction=0.1, k=2 * int(1 / share)).collect()
     return [r["msg_key"] for r in cand if total and r["est_rows"] >= share * total]
 
 

@@ -48,8 +48,12 @@ def joined_lines(ch: DataFrame, bound_s: float) -> DataFrame:
 
 
 def order_wide_of(spark: SparkSession, data_dir: str, ch: DataFrame, bound_s: float = 2.0) -> DataFrame:
-    j = joined_lines(ch, bound_s)
-    wide = (j.join(_users(ch), "user_id", "left")
+    return widened(spark, data_dir, joined_lines(ch, bound_s), _users(ch))
+
+
+def widened(spark: SparkSession, data_dir: str, lines: DataFrame, users: DataFrame) -> DataFrame:
+    """Order lines joined to their header, with user, province and product; ``lines`` may be a stream."""
+    wide = (lines.join(users, "user_id", "left")
             .join(F.broadcast(_provinces(spark, data_dir)), "province_id", "left")
             .join(F.broadcast(_skus(spark, data_dir)), "sku_id", "left"))
     return wide.select(
@@ -235,7 +239,7 @@ def province_stats_of(spark: SparkSession, data_dir: str, wide: DataFrame, day=N
         wide = wide.where(on_day(F.col("create_time"), day))
     agg = wide.groupBy(F.window("create_time", WINDOW).alias("w"), "province_id").agg(
         F.sum("split_total_amount").cast(MONEY).alias("order_amount"),
-        F.count_distinct("order_id").alias("order_count"))
+        F.size(F.collect_set("order_id")).cast("bigint").alias("order_count"))  # a count that streams keep as well
     out = agg.join(F.broadcast(_provinces(spark, data_dir)), "province_id", "left")
     return out.select(*_window_cols("w"), "province_id", "province_name", "area_code", "iso_code", "iso_3166_2",
                       "order_amount", "order_count")

@@ -16,10 +16,16 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+def partitions_for(input_bytes: int, partition_bytes: int = 256 << 20, least: int = 8) -> int:
+    """Shuffle partitions for an input of a size; adaptive execution joins those that turn out small."""
+    return max(least, -(-input_bytes // partition_bytes))
+
+
 def build_session(master: str = "local[*]", app: str = "clickwell", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """A session with the settings every job here assumes: UTC clock, AQE with skew
-    splitting, Arrow transfer for pandas functions and no web UI."""
+    splitting, Arrow transfer for pandas functions and no web UI. The default number of
+    shuffle partitions suits a single machine; ``partitions_for`` gives one for larger inputs."""
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.session.timeZone", "UTC")

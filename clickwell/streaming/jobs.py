@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwell.sources import applog
+from clickwell.sources import applog, cdc
 from clickwell.sources.files import latest_version, upsert_versions
 
 # Copies of one message can arrive days apart, so exact de-duplication keeps every
@@ -81,6 +81,44 @@ def start_ods_ingest(raw: DataFrame, out: str, checkpoint: str, available_now: b
     return queries
 
 
+def append_files(rows: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append a stream's rows to the Parquet table ``out``, each exactly once."""
+    w = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
+    return w.start(out)
+
+
+def start_current_rows(changes: DataFrame, table: str, table_path: str, checkpoint: str) -> StreamingQuery:
+    """Keep the last change of every row of ``table``, by its id, as a versioned table.
+
+    Deleted rows stay as such, so that an older change that arrives late doesn't bring them back.
+    """
+    rows = cdc.row_image(changes.where(F.col("table_name") == table)).where("row_id is not null")
+    rows = rows.select("row_id", "op", "image", "kafka_offset", "kafka_partition", "topic")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        upsert_versions(batch.sparkSession, batch, table_path, ["row_id"], ["kafka_offset", "kafka_partition", "topic"], batch_id)
+
+    return per_batch(rows, publish, checkpoint)
+
+
+def start_routing(changes: DataFrame, route: Callable[[DataFrame], DataFrame], out: str, checkpoint: str) -> StreamingQuery:
+    """Send routed changes on: facts to one folder per target, dimensions to current rows by primary key.
+
+    ``route`` runs for every batch and may read its rules anew each time. A batch that runs again
+    replaces its own facts.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        routed = route(batch)
+        (routed.where(F.col("sink_type") == "kafka").withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("sink_table", "batch").parquet(f"{out}/facts"))
+        upsert_versions(batch.sparkSession, routed.where(F.col("sink_type") == "hbase"), f"{out}/dimensions", ["sink_table", "pk_value"],
+                        ["kafka_offset", "kafka_partition", "topic"], batch_id)
+
+    return per_batch(changes, publish, checkpoint)
+
+
 def start_versioned_aggregate(agg: DataFrame, table_path: str, checkpoint: str, keys, order,
                               available_now: bool = True) -> StreamingQuery:
     """Publish a running aggregate as versioned snapshots, one per micro-batch.
@@ -190,7 +228,7 @@ def header_line_join(headers: DataFrame, lines: DataFrame, bound: str = "24 hour
     cond = (F.col("h.order_id") == F.col("l.order_id")) & (
         F.col("l.line_time") >= F.col("h.create_time") - F.expr(f"INTERVAL {bound}")) & (
         F.col("l.line_time") <= F.col("h.create_time") + F.expr(f"INTERVAL {bound}"))
-    return h.join(ln, cond, "inner")
+    return h.join(ln, cond, "inner").drop(F.col("l.order_id"))
 
 
 def lookup_dimensions(batch: DataFrame, spark: SparkSession, dims: list[tuple[str, str, str]]) -> DataFrame:
@@ -205,11 +243,3 @@ def lookup_dimensions(batch: DataFrame, spark: SparkSession, dims: list[tuple[st
         dim = spark.read.parquet(path)
         out = out.join(dim, out[fact_key] == dim[dim_key], "left").drop(dim[dim_key])
     return out
-
-
-def list_match_alerts(stream: DataFrame, lookup: DataFrame, key: str, template: list) -> DataFrame:
-    """Records whose non-empty ``key`` has a non-empty entry in ``lookup``, formatted as alert text and JSON."""
-    valid = lookup.where(F.col(key).isNotNull() & (F.col(key) != "")).select(key).distinct()
-    hits = stream.where(F.col(key).isNotNull() & (F.col(key) != "")).join(valid, key, "left_semi")
-    return hits.withColumn("alert_text", F.concat_ws(" ", *template)).withColumn(
-        "alert_json", F.to_json(F.struct(*stream.columns)))
