@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clickwell.sources.jsonparse import parse_once
 
 APP_LOG_SCHEMA = (
-    "common struct<ar string, uid string, os string, ch string, is_new string, md string, mid string, "
+    "common struct<ar string, uid string, os string, ch string, is_new string, md string, mid variant, "
     "vc string, ba string>, "
     "page struct<page_id string, last_page_id string, item string, item_type string, source_type string, "
     "during_time bigint>, "
@@ -29,7 +29,7 @@ APP_LOG_SCHEMA = (
     "actions array<struct<action_id string, item string, item_type string, ts bigint>>, "
     "start struct<entry string, open_ad_id string, loading_time bigint, open_ad_ms bigint, "
     "open_ad_skip_ms bigint>, "
-    "err struct<error_code string, msg string>, "
+    "err string, "
     "ts bigint"
 )
 
@@ -38,18 +38,20 @@ FLAT_LOG_SCHEMA = (
     "evid string, pgid string, npgid string, itemid string, ts bigint"
 )
 
+ERROR_SCHEMA = "error_code string, msg string"  # ``err`` itself is kept as JSON text, since not every app sends an object
+
 # Columns of the operational (ODS) event table, in order.
 ODS_COLUMNS = ["mid", "uid", "ts", "kind", "page_id", "last_page_id", "item", "item_type", "during_time",
                "is_new", "ar", "ch", "vc", "has_err", "day"]
 
 
 def _is_json_object_text(value: Column) -> Column:
-    return value.rlike(r"^\s*\{")
+    return value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$")
 
 
 def _app_valid(j: Column, value: Column) -> Column:
     return (value.isNotNull() & _is_json_object_text(value)
-            & j.common.mid.isNotNull() & (F.length(j.common.mid) > 0) & j.ts.isNotNull()
+            & (F.schema_of_variant(j.common.mid) == "STRING") & (F.length(j.common.mid.cast("string")) > 0) & j.ts.isNotNull()
             & (j.start.isNotNull() | j.page.isNotNull()))
 
 
@@ -90,7 +92,7 @@ def decode_events(distinct_msgs: DataFrame, keep_value: bool = False) -> DataFra
     parsed = parse_once(distinct_msgs, "value", APP_LOG_SCHEMA, "j").where(_app_valid(F.col("j"), F.col("value")))
     out = parsed.select(
         F.xxhash64("value").alias("eid"),
-        F.col("j.common.mid").alias("mid"), F.col("j.common.uid").alias("uid"),
+        F.col("j.common.mid").cast("string").alias("mid"), F.col("j.common.uid").alias("uid"),
         F.col("j.common.ar").alias("ar"), F.col("j.common.ch").alias("ch"),
         F.col("j.common.is_new").alias("is_new"), F.col("j.common.vc").alias("vc"),
         F.col("j.common.os").alias("os"), F.col("j.common.md").alias("md"), F.col("j.common.ba").alias("ba"),
@@ -99,7 +101,7 @@ def decode_events(distinct_msgs: DataFrame, keep_value: bool = False) -> DataFra
         F.col("j.page.page_id").alias("page_id"), F.col("j.page.last_page_id").alias("last_page_id"),
         F.col("j.page.item").alias("item"), F.col("j.page.item_type").alias("item_type"),
         F.col("j.page.during_time").alias("during_time"),
-        F.col("j.err").isNotNull().alias("has_err"), F.col("j.err").alias("err"),
+        F.col("j.err").isNotNull().alias("has_err"), F.from_json("j.err", ERROR_SCHEMA).alias("err"),
         F.col("j.start").alias("start"), F.col("j.displays").alias("displays"),
         F.col("j.actions").alias("actions"),
         F.col("arrival.kafka_ts").alias("kafka_ts"), F.col("arrival.topic").alias("arrival_topic"),

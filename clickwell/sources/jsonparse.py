@@ -15,4 +15,4 @@ from pyspark.sql import functions as F
 
 def parse_once(df: DataFrame, col: str, schema: str, alias: str) -> DataFrame:
     """``df`` plus the struct parsed from ``col`` under ``alias`` (null for malformed text)."""
-    return df.select("*", F.explode(F.array(F.from_json(F.col(col), schema))).alias(alias))
+    return df.select("*", F.explode(F.array(F.from_json(F.col(col), schema, {"allowSingleQuotes": "false"}))).alias(alias))
