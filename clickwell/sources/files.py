@@ -124,8 +124,8 @@ def compact_files(spark: SparkSession, src: DataFrame, src_path: str, dst_path:
                   target_bytes: int = 128 * 1024 * 1024) -> int:
     """Rewrite ``src`` as about ``ceil(size / target_bytes)`` files at ``dst_path``, then publish it.
 
-    The copy is written to a staging folder beside ``dst_path`` and marked
-    published only after the write commits, so readers never see a partial copy.
+    The copy is marked published only after the write commits; readers that look
+    for the marker never see a partial copy.
     Returns the number of output files requested.
     """
     size = path_size(spark, src_path)
