@@ -7,6 +7,9 @@ registers are filled earlier, so most shingles end after one. Two documents agre
 with the probability Jaccard similarity of their bags. Signatures that agree in a whole band
 make a candidate pair, and candidates are verified on the shingles themselves.
 
+Copies that repeat a passage more often are alike as sets, not by weight. A document that repeats
+a shingle therefore has a second signature with all weights 1, and a pair may meet by either one.
+
 Texts with the same words are one node from the start. In every band bucket, first only the
 pairs with two pivots are compared; what they join needs no further comparison. A second look at
 the buckets that still hold several groups takes the remaining pairs between different groups,
@@ -82,6 +85,25 @@ def signatures(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, documen
     return winner.reshape(documents, registers)
 
 
+def both_signatures(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, documents: int, registers: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures by weight, signatures as plain sets, and which documents repeat a shingle; for all others the two are equal."""
+    winner = signatures(doc, shingle, weight, documents, registers)
+    repeats = np.zeros(documents, bool)
+    repeats[doc[weight > 1]] = True
+    own = repeats[doc]
+    plain = winner.copy()
+    plain[repeats] = signatures((np.cumsum(repeats) - 1)[doc[own]], shingle[own], np.ones(own.sum()), repeats.sum(), registers)
+    return winner, plain, repeats
+
+
+def band_hashes(winner: np.ndarray) -> np.ndarray:
+    """One hash for each band of each signature."""
+    band = np.broadcast_to(np.arange(BANDS, dtype="u8"), (len(winner), BANDS))
+    for k in range(ROWS):
+        band = _mix(band + winner[:, k:BANDS * ROWS:ROWS] + np.uint64(1))
+    return band
+
+
 def sketches(winner: np.ndarray) -> np.ndarray:
     """Four bits of each register, sixteen registers to a 64-bit number."""
     nibbles = (_mix(winner) & np.uint64(15)).reshape(len(winner), -1, 16)
@@ -113,9 +135,16 @@ def similar(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
     return common >= similarity * (len(a[0]) + len(b[0]) - common) or probability_jaccard(a, b) >= similarity
 
 
-def _lists(values: np.ndarray) -> pa.ListArray:
-    rows, width = values.shape
-    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * width, pa.int32()), pa.array(values.ravel().view("i8")))
+def _lists(values: np.ndarray, more: np.ndarray, wanted: np.ndarray) -> pa.ListArray:
+    """A list for each row: all of its ``values``, then those of ``more`` that are wanted."""
+    kept = np.hstack([np.ones(values.shape, bool), np.broadcast_to(wanted, more.shape)])
+    ends = np.concatenate([[0], np.cumsum(kept.sum(axis=1))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.hstack([values, more])[kept].view("i8")))
+
+
+def _sketch_lists(winner: np.ndarray, plain: np.ndarray, repeats: np.ndarray) -> pa.ListArray:
+    """The sketch by weight, followed by the one as a plain set if the document repeats a shingle."""
+    return _lists(sketches(winner), sketches(plain), repeats[:, None])
 
 
 def _word_lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,11 +164,10 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                 words, sizes = _word_lists(part.column(2))
                 ends = np.cumsum(sizes)
                 nodes = [hashlib.blake2b(words[e - n:e].tobytes(), digest_size=16).digest() if n else None for e, n in zip(ends, sizes)]
-                winner = signatures(*shingle_bags(words, sizes), len(sizes), REGISTERS)
-                band = np.broadcast_to(np.arange(BANDS, dtype="u8"), (len(sizes), BANDS))
-                for k in range(ROWS):
-                    band = _mix(band + winner[:, k:BANDS * ROWS:ROWS] + np.uint64(1))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(nodes, pa.binary()), _lists(band), _lists(sketches(winner))],
+                signed = both_signatures(*shingle_bags(words, sizes), len(sizes), REGISTERS)
+                bands, plain = band_hashes(signed[0]), band_hashes(signed[1])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(nodes, pa.binary()),
+                                                  _lists(bands, plain, bands != plain), _sketch_lists(*signed)],
                                                  names=["doc_id", "tie", "node", "bands", "sketch"])
 
     return docs.mapInArrow(run, "doc_id long, tie long, node binary, bands array<bigint>, sketch array<bigint>")
@@ -152,14 +180,15 @@ def refine(words: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                winner = signatures(*shingle_bags(*_word_lists(part.column(1))), part.num_rows, FINE)
-                yield pa.RecordBatch.from_arrays([*part.columns, _lists(sketches(winner))], names=["node", "words", "fine"])
+                signed = both_signatures(*shingle_bags(*_word_lists(part.column(1))), part.num_rows, FINE)
+                yield pa.RecordBatch.from_arrays([*part.columns, _sketch_lists(*signed)], names=["node", "words", "fine"])
 
     return words.select("node", "words").mapInArrow(run, "node binary, words array<bigint>, fine array<bigint>")
 
 
 def _may_match(a: Column, b: Column, similarity: float, registers: int) -> Column:
-    """Whether two sketches leave the similarity possible: three standard deviations below it or more."""
+    """Whether two sketches, by weight or as plain sets, leave the similarity possible: three standard deviations below it or more."""
+    size = registers // 16
     least = similarity - 3 * (similarity * (1 - similarity) / registers) ** 0.5
     ones = F.lit(0x1111111111111111)
 
@@ -168,11 +197,16 @@ def _may_match(a: Column, b: Column, similarity: float, registers: int) -> Colum
         d = d.bitwiseOR(F.shiftrightunsigned(d, 1))
         return F.bit_count(d.bitwiseOR(F.shiftrightunsigned(d, 2)).bitwiseAND(ones))
 
-    if registers == REGISTERS:  # few enough to spell out, which compiles to plain arithmetic
-        count = functools.reduce(operator.add, (differing(F.get(a, F.lit(k)), F.get(b, F.lit(k))) for k in range(registers // 16)))
-    else:
-        count = F.aggregate(F.zip_with(a, b, differing), F.lit(0), operator.add)
-    return count <= int((1 - least) * registers)
+    def close(x: Column | int, y: Column | int) -> Column:
+        """Compares the sketches that begin at place x of a and place y of b."""
+        if registers == REGISTERS:  # few enough to spell out, which compiles to plain arithmetic
+            count = functools.reduce(operator.add, (differing(F.get(a, F.lit(k) + x), F.get(b, F.lit(k) + y)) for k in range(size)))
+        else:
+            count = F.aggregate(F.zip_with(F.slice(a, F.lit(1) + x, size), F.slice(b, F.lit(1) + y, size), differing), F.lit(0), operator.add)
+        return count <= int((1 - least) * registers)
+
+    # A document that repeats no shingle has one sketch for both.
+    return close(0, 0) | ((F.size(a) + F.size(b) > 2 * size) & close(F.size(a) - size, F.size(b) - size))
 
 
 def _perhaps_in(source: DataFrame, wanted: DataFrame, bits: int = 1 << 22) -> DataFrame:
@@ -266,7 +300,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, key: str = "doc_
     rest = outside.join(apart, "bucket").where(
         (F.col("ra") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("a") < F.col("node")))
         & _may_match(F.col("a_sketch"), F.col("sketch"), similarity, REGISTERS)
-        & (F.get(F.array_intersect("a_bands", "bands"), F.lit(0)) == F.col("bucket"))  # once, though they may share several bands
+        & (F.array_min(F.array_intersect("a_bands", "bands")) == F.col("bucket"))  # once, though they may share several bands
         & _may_match(F.col("a_fine"), F.col("fine"), similarity, FINE))
     more = verify(rest.select("a", F.col("node").alias("b")).distinct(), words, similarity)
     # Links between groups join whole groups, so only the groups go into the second search.

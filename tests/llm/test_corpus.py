@@ -103,6 +103,19 @@ def test_near_copies_share_a_class(spark):
     assert {r.doc_id: r.class_id for r in got} == {d: 3 if d < 40 else 44 if d == 45 else d for d, _ in rows}
 
 
+def test_copies_that_repeat_a_sentence_share_a_class(spark):
+    rows = []
+    for i in range(12):
+        words = prose(500 + i, 220).split()
+        again = words[100:110] * 30
+        # The second text differs from the first by weights only, the last two also in a word.
+        rows += [(10 * i, " ".join(words)), (10 * i + 1, " ".join([*words[:110], *again, *words[110:]])),
+                 (10 * i + 2, " ".join([*words[:50], "changed", *words[51:110], *again, *again, *words[110:]])),
+                 (10 * i + 3, " ".join([*words[:180], "changed", *words[181:]]))]
+    got = near_dedup.duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.class_id for r in got} == {d: d - d % 10 for d, _ in rows}
+
+
 def test_probability_jaccard_and_its_estimate():
     r = random.Random(5)
     a, b = ({k: r.randint(1, 6) for k in r.sample(range(400), 250)} for _ in range(2))
