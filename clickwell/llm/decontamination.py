@@ -21,8 +21,11 @@ from pyspark.sql import types as T
 
 from clickwell.llm.words import word_hashes
 
-#: Positions a seed looks at.
-MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 6, 7), (0, 1, 4, 6, 9))
+#: Positions a seed looks at. Wherever a quarter of 10 to 12 words is changed, one of these seeds stays whole.
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 2, 4, 7), (0, 1, 3, 4, 5), (0, 1, 5, 7, 8))
+#: The same for items of 5 to 9 words, which need shorter seeds.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4), (0, 3, 4, 5))
+LEAST_WORDS, SHORT = 5, 9
 LEAK = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("at", T.LongType()),
                                  T.StructField("n_words", T.LongType()), T.StructField("n_equal", T.LongType())]))
 FILTER = 1 << 22
@@ -40,11 +43,14 @@ def seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
 
 @dataclasses.dataclass
 class BenchmarkBlock:
-    """Some benchmark items: their words end to end, where each begins, and their sorted seeds by mask."""
+    """Some benchmark items: their words end to end, where each begins, and their sorted seeds by mask.
+
+    Masks that no item needs are left out."""
 
     ids: list[int]
     words: np.ndarray
     begins: np.ndarray
+    masks: list[tuple[int, ...]]
     seeds: list[np.ndarray]
     places: list[np.ndarray]
     maybe: list[np.ndarray]
@@ -52,15 +58,20 @@ class BenchmarkBlock:
     @classmethod
     def of(cls, ids: list[int], items: list[np.ndarray]) -> BenchmarkBlock:
         begins, words = np.cumsum([0, *map(len, items)]), np.concatenate(items)
-        block = cls(ids, words, begins, [], [], [])
-        for mask in MASKS:
+        block = cls(ids, words, begins, [], [], [], [])
+        short = np.diff(begins) <= SHORT
+        for mask in (*MASKS, *SHORT_MASKS):
             found = seeds(words, mask)
             place = np.arange(len(found))
-            inside = np.searchsorted(begins, place, side="right") == np.searchsorted(begins, place + mask[-1], side="right")
+            item = np.searchsorted(begins, place, side="right") - 1
+            inside = (item == np.searchsorted(begins, place + mask[-1], side="right") - 1) & (short[item] == (mask in SHORT_MASKS))
             found, place = found[inside], place[inside]
+            if not len(found):
+                continue
             order = np.argsort(found, kind="stable")
             maybe = np.zeros(FILTER, bool)
             maybe[found & np.uint64(FILTER - 1)] = True
+            block.masks.append(mask)
             block.seeds.append(found[order])
             block.places.append(place[order])
             block.maybe.append(maybe)
@@ -69,7 +80,7 @@ class BenchmarkBlock:
     def alignments(self, words: np.ndarray) -> np.ndarray:
         """Distinct (item, offset): item word i lies at document word offset + i if nothing was inserted."""
         found = []
-        for mask, own, places, maybe in zip(MASKS, self.seeds, self.places, self.maybe):
+        for mask, own, places, maybe in zip(self.masks, self.seeds, self.places, self.maybe):
             seed = seeds(words, mask)
             at = np.flatnonzero(maybe[seed & np.uint64(FILTER - 1)])
             first, last = (np.searchsorted(own, seed[at], side=side) for side in ("left", "right"))
@@ -119,7 +130,7 @@ def benchmark_blocks(benchmark: DataFrame, key: str, text: str, most: int) -> It
         if held and held + len(words) > most:
             yield BenchmarkBlock.of(ids, items)
             ids, items, held = [], [], 0
-        if len(words) > MASKS[0][-1]:
+        if len(words) >= LEAST_WORDS:
             ids.append(row[0])
             items.append(words)
             held += len(words)
@@ -133,7 +144,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 12, share: f
     the overlap (``at``, from 0), its length and the number of equal words.
 
     An overlap needs ``window`` words in a row, or all words of a shorter item, of which a ``share``
-    is equal in place. Case and punctuation don't count. All rows and other columns stay; null and
+    is equal in place. With the default window and share none is missed; other values can allow
+    changes that spoil every seed. Case and punctuation don't count. All rows and other columns stay; null and
     empty texts have no leaks, and neither does anything if the benchmark is empty. Items of fewer
     than five words are too short to tell and are not searched for. A column ``leaks`` is replaced.
     """

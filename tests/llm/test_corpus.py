@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -147,6 +148,18 @@ def test_leaks_survive_changed_words(spark):
     assert not any(r.leaks for r in decontamination.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).collect())
 
 
+def test_leaks_are_found_wherever_words_are_changed():
+    for size in range(5, 13):
+        item = np.arange(1, size + 1, dtype="u8")
+        placements = list(itertools.combinations(range(size), size // 4))
+        texts = np.tile(item, (len(placements), 1))
+        for text, changed in zip(texts, placements):
+            text[list(changed)] += np.uint64(1000)
+        block = decontamination.BenchmarkBlock.of([7], [item])
+        found = block.leaks(texts.ravel(), np.arange(len(texts) + 1) * size, 12, 0.75)
+        assert sorted(found) == list(range(len(texts))), size
+
+
 def test_held_out_languages_are_recognised(spark):
     sound = {"aa": ["ka", "lo", "mi"], "bb": ["str", "ung", "cht"], "cc": ["éa", "ñi", "lo"]}
     rows = [(i, " ".join("".join(random.Random(i * 99 + k).choices(sound[lang], k=3)) for k in range(12)), lang)
