@@ -265,13 +265,8 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def duplicate_classes(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``doc_id`` and ``class_id``, the smallest doc_id of its class.
-
-    A class is a connected component of documents whose bags of five-word shingles have a
-    probability Jaccard similarity of ``similarity`` or more, or whose sets of shingles do. A document without words (null, empty
-    or punctuation only) is a class of its own. Repeated rows come out as often as they came in.
-    """
+def _groups(docs: DataFrame, similarity: float, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``tie`` (a hash of the text) of all documents: those with words and the ``root`` of their class, and those without."""
     source = docs.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(text).alias("tie"), word_hashes(F.col(text)).alias("words"))
     sketched = materialize(sketch_documents(source))
     nodes = sketched.where("node is not null").groupBy("node").agg(
@@ -310,9 +305,33 @@ def duplicate_classes(docs: DataFrame, similarity: float = 0.8, key: str = "doc_
                .select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")).distinct())
     joined = components(between).select(F.col("node").alias("root"), F.col("root").alias("joined"))
 
-    known = (sketched.select("doc_id", "node").where("node is not null").join(roots, "node", "left")
+    known = (sketched.select("doc_id", "tie", "node").where("node is not null").join(roots, "node", "left")
              .withColumn("root", F.coalesce("root", "node")).join(joined, "root", "left")
-             .select("doc_id", F.coalesce("joined", "root").alias("root")))
+             .select("doc_id", "tie", F.coalesce("joined", "root").alias("root")))
+    return known, sketched.where("node is null").select("doc_id", "tie")
+
+
+def duplicate_classes(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``doc_id`` and ``class_id``, the smallest doc_id of its class.
+
+    A class is a connected component of documents whose bags of five-word shingles have a
+    probability Jaccard similarity of ``similarity`` or more, or whose sets of shingles do. A document without words (null, empty
+    or punctuation only) is a class of its own. Repeated rows come out as often as they came in.
+    """
+    known, wordless = _groups(docs, similarity, key, text)
     classes = known.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    wordless = sketched.where("node is null").select("doc_id", F.col("doc_id").alias("class_id"))
-    return known.join(classes, "root").select("doc_id", "class_id").unionByName(wordless)
+    return known.join(classes, "root").select("doc_id", "class_id").unionByName(wordless.select("doc_id", F.col("doc_id").alias("class_id")))
+
+
+def one_of_each_class(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The document with the smallest doc_id of every class of near copies, with all its columns.
+
+    Documents are told apart by doc_id and text together. So different texts under one doc_id are
+    judged each for itself, and a text without a doc_id stays unless its class has a document with
+    one. Rows equal in both are one document.
+    """
+    known, wordless = _groups(docs, similarity, key, text)
+    first = known.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "tie")).alias("at")).select("at.doc_id", "at.tie")
+    keep = first.unionByName(wordless).select(F.struct("doc_id", "tie").alias("_at"))  # as a struct, a null doc_id equals another
+    at = F.struct(F.col(key).cast("long").alias("doc_id"), F.xxhash64(text).alias("tie"))
+    return docs.withColumn("_at", at).join(keep, "_at", "left_semi").dropDuplicates(["_at"]).select(*docs.columns)

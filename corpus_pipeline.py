@@ -43,9 +43,8 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of every class of near copies."""
-    keep = near_dedup.duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the smallest doc_id of every class of near copies; a unique text stays whatever its doc_id, null too."""
+    return near_dedup.one_of_each_class(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -117,6 +117,15 @@ def test_copies_that_repeat_a_sentence_share_a_class(spark):
     assert {r.doc_id: r.class_id for r in got} == {d: d - d % 10 for d, _ in rows}
 
 
+def test_unique_texts_stay_whatever_their_id(spark):
+    import corpus_pipeline
+
+    a, b, c, d, e = (prose(700 + i, 80) for i in range(5))
+    rows = [(None, a), (None, b), (1, c), (1, d), (1, d), (2, c + "!"), (None, e), (3, e), (None, None)]
+    got = corpus_pipeline.one_of_each_class(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert collections.Counter(map(tuple, got)) == collections.Counter([(None, a), (None, b), (1, c), (1, d), (3, e), (None, None)])
+
+
 def test_probability_jaccard_and_its_estimate():
     r = random.Random(5)
     a, b = ({k: r.randint(1, 6) for k in r.sample(range(400), 250)} for _ in range(2))
