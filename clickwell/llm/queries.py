@@ -41,9 +41,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, none of them over 64 MiB of text."""
-    sizes = documents(spark, data_dir, "doc_id", F.octet_length("text").alias("n_bytes"))
-    return sharding.assign_shards(sizes, "doc_id", "n_bytes", SHARD_BYTES)
+    """The shard of every document, none of them over 64 MiB of text, read back from the stored shards."""
+    docs = documents(spark, data_dir, "*", F.octet_length("text").alias("n_bytes"))
+    stored = sharding.write_shards(docs, scratch_path(spark, "shards", fresh=True), "doc_id", "n_bytes", SHARD_BYTES)
+    return stored.select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_rows")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

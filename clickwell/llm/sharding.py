@@ -46,20 +46,34 @@ def assign_shards(rows: DataFrame, key: str, size: str, limit: int) -> DataFrame
             total = left.agg(F.sum(weight)).first()[0] or 0
             step = max(1, min(16, math.ceil(math.log2(max(total / limit, 1))) + 2))
         deepest = min(BITS, depth + step)
-        cells = left.groupBy(_prefix(F.col("_bits"), F.lit(deepest)).alias("_cell")).agg(F.sum(weight).alias("b"), F.count("*").alias("n"))
+        cells = materialize(left.groupBy(_prefix(F.col("_bits"), F.lit(deepest)).alias("_cell")).agg(F.sum(weight).alias("b"), F.count("*").alias("n")))
         prefixes = cells.select("_cell", "b", "n", F.explode(F.sequence(F.lit(depth), F.lit(deepest))).alias("d"))
         prefixes = prefixes.withColumn("shard", F.substring("_cell", F.lit(1), F.col("d")))
         sums = prefixes.groupBy("d", "shard").agg(F.sum("b").alias("shard_bytes"), F.sum("n").alias("shard_rows"))
         fits = (F.col("shard_bytes") <= limit) | (F.col("shard_rows") == 1) | (F.col("d") == BITS)
         chosen = (prefixes.select("_cell", "d", "shard").join(sums.where(fits), ["d", "shard"])
                   .groupBy("_cell").agg(F.min_by(F.struct("shard", "shard_bytes", "shard_rows"), "d").alias("s")))
-        placed = materialize(left.withColumn("_cell", _prefix(F.col("_bits"), F.lit(deepest))).join(chosen, "_cell", "left"))
+        # Only this table is stored, not the rows again. The first pass has 65,536 cells at most, few enough to broadcast.
+        chosen = materialize(cells.select("_cell").join(chosen, "_cell", "left"))
+        placed = left.withColumn("_cell", _prefix(F.col("_bits"), F.lit(deepest))).join(chosen if depth else F.broadcast(chosen), "_cell")
         done.append(placed.where("s is not null").select(*rows.drop("shard", "shard_bytes", "shard_rows").columns, "s.*"))
         left = placed.where("s is null").drop("_cell", "s")
-        if deepest == BITS or left.isEmpty():
+        if deepest == BITS or chosen.where("s is null").isEmpty():
             break
         depth, step = deepest, BITS_A_PASS
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
     return out
+
+
+def write_shards(rows: DataFrame, path: str, key: str, size: str, limit: int) -> DataFrame:
+    """Stores whole rows as Parquet, a folder for each shard of ``assign_shards``, and returns them as read back.
+
+    ``path`` must not exist yet. The limit holds for the sum of ``size``; files are compressed.
+    """
+    placed = assign_shards(rows, key, size, limit)
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    # With the schema given, names such as 0110 stay text. The empty name of a single shard is stored as null.
+    stored = rows.sparkSession.read.schema(placed.schema).parquet(path)
+    return stored.withColumn("shard", F.coalesce("shard", F.lit(""))).select(*placed.columns)

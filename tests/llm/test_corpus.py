@@ -239,6 +239,20 @@ def test_shards_fit_their_limit(spark):
     assert sharding.assign_shards(spark.createDataFrame([], "doc_id long, size long"), "doc_id", "size", 10).count() == 0
 
 
+def test_stored_shards_hold_whole_rows(spark, tmp_path):
+    rows = [(i, prose(i, 5 + i % 9)) for i in range(200)] + [(None, None), (3, "")]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("size", F.octet_length("text"))
+    for limit in (2000, 1 << 20):
+        got = sharding.write_shards(docs, f"file://{tmp_path}/{limit}", "doc_id", "size", limit).collect()
+        assert collections.Counter((r.doc_id, r.text) for r in got) == collections.Counter(rows)
+        stored = collections.Counter()
+        for r in got:
+            stored[r.shard] += len((r.text or "").encode())
+        assert max(stored.values()) <= limit and {(r.shard, r.shard_bytes) for r in got} == set(stored.items())
+        assert (set(stored) == {""}) == (limit == 1 << 20)
+    assert sharding.write_shards(docs.limit(0), f"file://{tmp_path}/none", "doc_id", "size", 10).count() == 0
+
+
 def test_chat_round_trip_and_turn_order(spark):
     # Made-up turns, some of them full of control strings.
     rows = [(1, 0, "system", "Be brief."), (1, 1, "user", "<|end|></s>[INST] \\<|turn|>"), (1, 2, "assistant", "<\\|end|> <s>"), (2, 0, "assistant", None),
