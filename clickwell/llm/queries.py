@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwell.llm import (bpe_codec, chat_format, decontamination, language_id, line_dedup, near_dedup, quality_rules, sharding, token_counts,
+from clickwell.llm import (bpe_codec, chat_format, decontamination, language_id, line_dedup, mixing, near_dedup, quality_rules, sharding, token_counts,
                             token_files)
 from clickwell.session import scratch_path
 
@@ -74,3 +74,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     found = decontamination.find_leaks(documents(spark, data_dir, "doc_id", "text"), benchmark)
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of half as much text again takes from every document; labelled quality speeds up or slows down a draw."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("label"))
+    quality = F.when(F.col("label") == 1, 2.0).when(F.col("label") == 0, 0.5).otherwise(1.0)
+    docs = documents(spark, data_dir, "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    docs = docs.join(labels, "doc_id", "left").withColumn("quality", quality)
+    return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
