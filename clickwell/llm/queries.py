@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwell.llm import (bpe_codec, chat_format, decontamination, language_id, line_dedup, mixing, near_dedup, quality_rules, sharding, token_counts,
-                            token_files)
-from clickwell.session import scratch_path
+from clickwell.llm import (bpe_codec, chat_format, decontamination, divergence, language_id, line_dedup, mixing, near_dedup, quality_rules,
+                           sharding, token_counts, token_files)
+from clickwell.session import materialize, scratch_path
 
 SHARD_BYTES = 64 << 20
 
@@ -81,5 +81,11 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("label"))
     quality = F.when(F.col("label") == 1, 2.0).when(F.col("label") == 0, 0.5).otherwise(1.0)
     docs = documents(spark, data_dir, "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    docs = docs.join(labels, "doc_id", "left").withColumn("quality", quality)
+    # Sizes are stored, for sorting in ranges reads its input twice.
+    docs = materialize(docs.join(labels, "doc_id", "left").withColumn("quality", quality).drop("label"))
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each language's sources lies apart, and the terms that mark each source."""
+    return divergence.source_divergence(documents(spark, data_dir, "lang", "source", "text"))
