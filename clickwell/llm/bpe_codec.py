@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickwell.llm.pretokens import PieceTable, Vocabulary, default_vocabulary, text_slices, vocabulary
+from clickwell.llm.pretokens import PieceTable, Vocabulary, default_vocabulary, text_slices
+from clickwell.llm.workers import only_model
 
 NEVER = 1 << 40
 
@@ -93,10 +94,9 @@ class Codec:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
-@functools.lru_cache(maxsize=1)
 def codec(content: str) -> Codec:
-    """The codec of a vocabulary, once per Python process."""
-    return Codec(vocabulary(content))
+    """The codec of a vocabulary file's content."""
+    return Codec(Vocabulary(content))
 
 
 def encode_and_decode(docs: DataFrame, path: str | None = None, text: str = "text") -> DataFrame:
@@ -112,7 +112,7 @@ def encode_and_decode(docs: DataFrame, path: str | None = None, text: str = "tex
     schema = T.StructType([*docs.schema.fields, T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(content.value)
+        own = only_model(codec, content.value)
         for part, texts in text_slices(batches, text):
             ids = [own.encode(t) for t in texts]
             columns = [*part.columns, pa.array(ids, pa.binary()), pa.array([own.decode(i) for i in ids], pa.string())]

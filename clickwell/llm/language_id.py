@@ -15,11 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickwell.llm.pretokens import text_slices
+from clickwell.llm.workers import only_model
 
 ORDER = 3
 PAD = b"\n" * ORDER  # what a text's first bytes follow
@@ -129,6 +131,10 @@ def train_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return build_trees({k: (gram[names == k], n[names == k]) for k in share if (names == k).any()}) if len(names) else None
 
 
+def _value(sent: Broadcast) -> ContextTrees | None:
+    return sent.value
+
+
 def identify(docs: DataFrame, trees: ContextTrees | None, text: str = "text") -> DataFrame:
     """Adds ``lang_pred`` and ``score``, replacing columns of these names.
 
@@ -142,7 +148,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text: str = "text") ->
     schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = model.value
+        own = only_model(_value, model)
         for part, texts in text_slices(batches, text):
             lettered = [own is not None and any(map(str.isalpha, t)) for t in texts]
             langs, scores = ["und"] * len(texts), [0.0] * len(texts)

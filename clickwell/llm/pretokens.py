@@ -100,12 +100,6 @@ class Vocabulary:
             yield text[at:], None
 
 
-@functools.lru_cache(maxsize=2)
-def vocabulary(content: str) -> Vocabulary:
-    """The parsed vocabulary, once per Python process."""
-    return Vocabulary(content)
-
-
 class _Irregular(Exception):
     """A chunk whose leading space belongs to a longer run of white space."""
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwell.llm import (bpe_codec, chat_format, decontamination, divergence, language_id, line_dedup, mixing, near_dedup, quality_rules,
-                           sharding, token_counts, token_files)
+from clickwell.llm import (alignment, bpe_codec, chat_format, decontamination, divergence, language_id, line_dedup, mixing, near_dedup,
+                           quality_rules, sharding, token_counts, token_files)
 from clickwell.session import materialize, scratch_path
 
 SHARD_BYTES = 64 << 20
@@ -89,3 +89,11 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the word use of each language's sources lies apart, and the terms that mark each source."""
     return divergence.source_divergence(documents(spark, data_dir, "lang", "source", "text"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document: counts and a digest of the groups."""
+    aligned = alignment.align_tokens(documents(spark, data_dir, "doc_id", "text"))
+    text = alignment.groups_text(F.col("groups"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(text.cast("binary"), 256)).otherwise("")
+    return alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))

@@ -8,7 +8,6 @@ are written down.
 
 from __future__ import annotations
 
-import functools
 import heapq
 from collections.abc import Iterator
 
@@ -16,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from clickwell.llm.pretokens import PieceTable, Vocabulary, default_vocabulary, text_slices, vocabulary
+from clickwell.llm.pretokens import PieceTable, Vocabulary, default_vocabulary, text_slices
+from clickwell.llm.workers import only_model
 
 
 class MergeCounter:
@@ -49,10 +49,9 @@ class MergeCounter:
         return n
 
 
-@functools.lru_cache(maxsize=1)
 def piece_counts(content: str) -> PieceTable:
-    """Counts of a vocabulary's pieces, once per Python process."""
-    vocab = vocabulary(content)
+    """Counts of a vocabulary's pieces."""
+    vocab = Vocabulary(content)
     return PieceTable(vocab, MergeCounter(vocab), sum)
 
 
@@ -70,7 +69,7 @@ def count_tokens(docs: DataFrame, path: str | None = None, limit: int = 1024, te
                            T.StructField("over_limit", T.BooleanType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = piece_counts(content.value)
+        table = only_model(piece_counts, content.value)
         for part, texts in text_slices(batches, text):
             counts = [sum(table(t) if i is None else 1 for t, i in table.vocab.around_special(x)) for x in texts]
             columns = [part.column(part.schema.get_field_index(f.name)) for f in kept]

@@ -14,7 +14,6 @@ file and nothing is copied or decoded to reach it.
 
 from __future__ import annotations
 
-import functools
 import struct
 import uuid
 import zlib
@@ -27,22 +26,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwell.llm.pretokens import PieceTable, default_vocabulary, text_slices, vocabulary
+from clickwell.llm.pretokens import PieceTable, Vocabulary, default_vocabulary, text_slices
+from clickwell.llm.workers import only_model
 
 SEQUENCES_A_BATCH = 256
 
 
-@functools.lru_cache(maxsize=1)
-def library_table(content: str) -> PieceTable:
-    """Ids (little-endian unsigned 32 bits) as the tokenizers library gives them, once per Python process."""
-    vocab = vocabulary(content)
+def library_table(content: str, limit: int = 600_000) -> PieceTable:
+    """Ids (little-endian unsigned 32 bits) as the tokenizers library gives them."""
+    vocab = Vocabulary(content)
     tokenize, of_byte = vocab.library.model.tokenize, vocab.byte_characters.__getitem__
 
     def encode(piece: str) -> bytes:
         ids = [token.id for token in tokenize("".join(map(of_byte, piece.encode())))]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    return PieceTable(vocab, encode, b"".join)
+    return PieceTable(vocab, encode, b"".join, limit)
 
 
 class SequenceWriter:
@@ -109,7 +108,7 @@ def write_token_files(docs: DataFrame, folder: str, path: str | None = None, len
     ordered = ordered.repartitionByRange("key", "tie").sortWithinPartitions("key", "tie")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = library_table(content.value)
+        table = only_model(library_table, content.value)
         store, base = fs.FileSystem.from_uri(folder)
         part = TaskContext.get().partitionId()
         name, draft = f"{base}/part-{part:06d}.arrow", f"{base}/.draft-{part:06d}-{uuid.uuid4().hex}"

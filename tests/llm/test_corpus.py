@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickwell.llm import (bpe_codec, chat_format, decontamination, language_id, line_dedup, near_dedup, quality_rules,
                            sharding, token_counts, token_files)
-from clickwell.llm.pretokens import default_vocabulary, vocabulary
+from clickwell.llm.pretokens import Vocabulary, default_vocabulary
 
 SCHEMA = "doc_id long, text string"
 WORDS = "the of and nation theren ing thation erhe onti édre ñon größe that with from letter under stone river cloud".split()
@@ -37,7 +37,7 @@ def texts() -> list[str | None]:
 @pytest.fixture(scope="module")
 def library():
     with open(default_vocabulary(), encoding="utf-8") as f:
-        return vocabulary(f.read()).library
+        return Vocabulary(f.read()).library
 
 
 def ids_of(library, text: str | None) -> list[int]:
