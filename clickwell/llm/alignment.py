@@ -12,15 +12,15 @@ joined by a shuffle in which no pair of ids can have a large share of the rows,
 
 from __future__ import annotations
 
-import itertools
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,10 +29,9 @@ from clickwell.llm.token_files import library_table
 from clickwell.llm.workers import only_model
 from clickwell.session import materialize, scratch_path
 
-SLICE_CHARS = 1 << 20
+SLICE_BYTES = 1 << 20
 FREQUENT = 1 << 19
 HELD_PAIRS = 1 << 21
-GROUPS = T.ArrayType(T.StructType([T.StructField("a", T.ArrayType(T.IntegerType())), T.StructField("b", T.ArrayType(T.IntegerType()))]))
 
 
 def default_pieces() -> str:
@@ -53,6 +52,9 @@ class TokenPair:
             piece = self.pieces.id_to_piece(i)
             self.bytes_b.append(bytes([int(piece[1:-1], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode())
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in side], "int64") for side in (self.bytes_a, self.bytes_b))
+        # Each id as text with what follows it: within a group, and at the end of the group's side.
+        self.names_a, self.names_b = (np.array([f"{i}{c}" for c in ends for i in range(len(side))], object)
+                                      for side, ends in ((self.bytes_a, ",|"), (self.bytes_b, ",;")))
         # An overlapping pair of ids as one number, in 32 bits if the vocabularies allow.
         self.code = np.dtype("<u4" if len(self.bytes_a) * len(self.bytes_b) < 1 << 32 else "<u8")
 
@@ -89,9 +91,14 @@ def align_slice(own: TokenPair, texts: list[str]) -> list[pa.Array]:
     start_a, start_b = (t["start"].to_numpy() for t in tokens)
     # Both sides begin a token where both ended one: a group starts here.
     first_a, first_b = start_b[over_a] == start_a, start_a[over_b] == start_b
-    groups_a, groups_b = np.flatnonzero(first_a), np.flatnonzero(first_b)
-    pairs = pa.StructArray.from_arrays([_lists(pa.array(ids_a, pa.int32()), groups_a), _lists(pa.array(ids_b, pa.int32()), groups_b)], ["a", "b"])
-    starts = np.searchsorted(groups_a, np.cumsum(counts[0]) - counts[0])
+    n_groups = np.bincount(tokens[0]["doc"].to_numpy()[first_a], minlength=len(texts))
+    # A's tokens of a group follow B's of all earlier groups, and B's follow A's of the same group.
+    text = np.empty(len(ids_a) + len(ids_b), object)
+    last_a, last_b = np.append(first_a[1:], True)[:len(ids_a)], np.append(first_b[1:], True)[:len(ids_b)]
+    text[np.arange(len(ids_a)) + np.flatnonzero(first_b)[np.cumsum(first_a) - 1]] = own.names_a[ids_a + last_a * len(own.bytes_a)]
+    text[np.arange(len(ids_b)) + np.append(np.flatnonzero(first_a), len(ids_a))[np.cumsum(first_b)]] = own.names_b[ids_b + last_b * len(own.bytes_b)]
+    cuts = np.cumsum([0, *(counts[0] + counts[1])]).tolist()
+    groups = ["".join(text[a:b].tolist())[:-1] for a, b in zip(cuts, cuts[1:])]
 
     # Overlaps found from A's starts, and from those of B's starts that are not A's as well.
     inside = ~first_b
@@ -101,21 +108,17 @@ def align_slice(own: TokenPair, texts: list[str]) -> list[pa.Array]:
     code = code[np.argsort(doc, kind="stable")].astype(own.code)
     ends = np.append(0, np.cumsum(links)) * own.code.itemsize
     binary = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends.astype("int32")), pa.py_buffer(code)])
-    grouped = _lists(pairs, starts)
-    n_groups = grouped.value_lengths().cast(pa.int64())
-    return [*(pa.array(n, pa.int64()) for n in counts), n_groups, pa.array(links, pa.int64()), grouped, binary]
+    return [*(pa.array(n, pa.int64()) for n in (*counts, n_groups, links)), pa.array(groups, pa.string()), binary]
 
 
-def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of about ``SLICE_CHARS`` characters, one text at least, with their texts; null counts as empty."""
+def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Slices with about ``SLICE_BYTES`` in the column, one row at least, and the column's values."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(batch.schema.get_field_index(column)).to_pylist()]
-        place = np.cumsum([len(t) for t in texts]) // SLICE_CHARS
-        at = 0
-        for _, some in itertools.groupby(place.tolist()):
-            n = len(list(some))
-            yield batch.slice(at, n), texts[at:at + n]
-            at += n
+        values = batch.column(batch.schema.get_field_index(column))
+        place = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False).astype("int64")) // SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(place)] if len(place) else []
+        for a, b in zip(cuts, cuts[1:]):
+            yield batch.slice(a, b - a), values.slice(a, b - a).to_pylist()
 
 
 def align_tokens(docs: DataFrame, vocabulary: str | None = None, pieces: str | None = None, text: str = "text") -> DataFrame:
@@ -125,7 +128,7 @@ def align_tokens(docs: DataFrame, vocabulary: str | None = None, pieces: str | N
     tokens are plain text to both. New columns, which replace existing ones of these names:
 
     - ``n_a``, ``n_b``, ``n_groups``, ``n_links``: numbers of tokens, groups and overlapping pairs of tokens;
-    - ``groups``: for each group its ids ``a`` and ``b``, in order;
+    - ``groups``: the ids of all groups, such as ``1,2|3;4|5,6`` for 1 and 2 against 3, then 4 against 5 and 6;
     - ``links``: the overlapping pairs of ids, for ``weigh_links``.
 
     A null or empty text has no tokens; neither has one that a tokenizer changes, so that its tokens don't
@@ -135,23 +138,18 @@ def align_tokens(docs: DataFrame, vocabulary: str | None = None, pieces: str | N
     with open(vocabulary or default_vocabulary(), encoding="utf-8") as a, open(pieces or default_pieces(), "rb") as b:
         files = context.broadcast((a.read(), b.read()))
     added = [T.StructField(c, T.LongType()) for c in ("n_a", "n_b", "n_groups", "n_links")]
-    added += [T.StructField("groups", GROUPS), T.StructField("links", T.BinaryType())]
+    added += [T.StructField("groups", T.StringType()), T.StructField("links", T.BinaryType())]
     docs = docs.drop(*(f.name for f in added))
     schema = T.StructType([*docs.schema.fields, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = only_model(TokenPair, *files.value)
         for part, texts in _slices(batches, text):
-            yield pa.RecordBatch.from_arrays([*part.columns, *align_slice(own, texts)], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*part.columns, *align_slice(own, [t or "" for t in texts])], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
 
-def groups_text(groups: Column) -> Column:
-    """Groups as text: ``1,2|3;4|5,6`` for the ids 1 and 2 against 3, then 4 against 5 and 6."""
-    return F.array_join(F.transform(groups, lambda g: F.concat(F.array_join(g["a"], ","), F.lit("|"), F.array_join(g["b"], ","))), ";")
-
-
 def _link_counts(stored: DataFrame, code: str) -> DataFrame:
     """How many links of the corpus hold each pair of ids."""
 
@@ -161,8 +159,8 @@ def _link_counts(stored: DataFrame, code: str) -> DataFrame:
         def rows() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({"pair": pair, "n": n})
 
-        for batch in batches:
-            new, times = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), code), return_counts=True)
+        for _, links in _slices(batches, "links"):
+            new, times = np.unique(np.frombuffer(b"".join(links), code), return_counts=True)
             both = np.concatenate([pair, new.astype("int64")])
             pair, at = np.unique(both, return_inverse=True)
             total = np.zeros(len(pair), "int64")
@@ -207,12 +205,11 @@ def weigh_links(aligned: DataFrame, vocabulary: str | None = None, pieces: str |
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = known.value
-        for batch in batches:
-            links = batch.column(batch.schema.get_field_index("links"))
-            codes = np.frombuffer(b"".join(links.to_pylist()), code).astype("int64")
+        for batch, links in _slices(batches, "links"):
+            codes = np.frombuffer(b"".join(links), code).astype("int64")
             at = np.searchsorted(pairs, codes)
             found = np.append(pairs, -1)[at] == codes
-            ends = np.cumsum([0, *(len(x) // np.dtype(code).itemsize for x in links.to_pylist())])
+            ends = np.cumsum([0, *(len(x) // np.dtype(code).itemsize for x in links)])
             sums = [np.diff(np.append(0, np.cumsum(np.where(found, np.append(v, 0)[at], 0)))[ends]) for v in (n, best.astype("int64"))]
             rare = _lists(pa.array(codes[~found]), np.append(0, np.cumsum(~found))[ends[:-1]])
             others = [batch.column(i) for i, f in enumerate(batch.schema) if f.name != "links"]

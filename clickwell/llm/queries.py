@@ -94,6 +94,5 @@ def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers match in every document: counts and a digest of the groups."""
     aligned = alignment.align_tokens(documents(spark, data_dir, "doc_id", "text"))
-    text = alignment.groups_text(F.col("groups"))
-    digest = F.when(F.col("n_a") > 0, F.sha2(text.cast("binary"), 256)).otherwise("")
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
     return alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))

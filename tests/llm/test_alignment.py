@@ -49,8 +49,7 @@ def test_groups_links_and_counts(spark, own, frequent):
     """The counts are the same whether all pairs of ids are broadcast or nearly all are joined."""
     docs = spark.createDataFrame([(i if i != 4 else None, t, "kept") for i, t in enumerate(TEXTS)], "doc_id long, text string, links string")
     docs = docs.withColumnRenamed("links", "row").withColumn("place", F.lit(7)).withColumn("n_best", F.lit("replaced"))
-    aligned = alignment.align_tokens(docs).withColumn("as_text", alignment.groups_text(F.col("groups"))).drop("groups")
-    found = alignment.weigh_links(aligned, frequent=frequent).collect()
+    found = alignment.weigh_links(alignment.align_tokens(docs), frequent=frequent).collect()
     expected = {i if i != 4 else None: walk(own, t) for i, t in enumerate(TEXTS)}
     count = collections.Counter(link for *_, links in expected.values() for link in links)
     most = collections.defaultdict(int)
@@ -60,7 +59,7 @@ def test_groups_links_and_counts(spark, own, frequent):
     for r in found:
         n_a, n_b, groups, links = expected[r.doc_id]
         assert (r.n_a, r.n_b, r.n_groups, r.n_links, r.row, r.place) == (n_a, n_b, len(groups), len(links), "kept", 7)
-        assert r.as_text == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
+        assert r.groups == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
         assert (r.n_best, r.count_sum) == (sum(count[x] == most[x[1]] for x in links), sum(count[x] for x in links))
 
 
