@@ -236,9 +236,21 @@ def test_shards_fit_their_limit(spark):
     for own in shards.values():
         total = sum(r["size"] or 0 for r in own)
         assert {(r.shard_bytes, r.shard_rows) for r in own} == {(total, len(own))} and (total <= 1000 or len(own) == 1)
+    # Only what does not fit is split: the shard that two siblings came from was over the limit.
+    for name in names:
+        if 0 < len(name) <= sharding.BITS:
+            assert sum(r["size"] or 0 for other in names if other.startswith(name[:-1]) for r in shards[other]) > 1000
     assert sharding.assign_shards(spark.createDataFrame([], "doc_id long, size long"), "doc_id", "size", 10).count() == 0
 
 
+def test_shards_of_clashing_columns(spark):
+    """Columns named like those the operator uses itself, and one of a type that has no hash."""
+    docs = spark.createDataFrame([(i, 50, "s", {"a": i}) for i in range(90)], "_bits long, s long, _cell string, _s map<string, int>")
+    got = sharding.assign_shards(docs, "_bits", "s", 1000).collect()
+    assert sorted(r["_bits"] for r in got) == list(range(90)) and max(r.shard_bytes for r in got) <= 1000
+    assert {(r["s"], r["_cell"], r["_s"]["a"] - r["_bits"]) for r in got} == {(50, "s", 0)}
+
+
 def test_stored_shards_hold_whole_rows(spark, tmp_path):
     rows = [(i, prose(i, 5 + i % 9)) for i in range(200)] + [(None, None), (3, "")]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("size", F.octet_length("text"))
