@@ -31,24 +31,21 @@ ENTRIES_A_CHUNK = 2_000_000
 BROADCAST_ROWS = 100_000
 
 
-def term_counts(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text") -> DataFrame:
+def term_counts(docs: DataFrame) -> DataFrame:
     """Per language, source and term: ``n`` occurrences in ``docs`` documents.
 
-    A term is a run of ASCII letters and characters beyond ASCII, with A-Z in lower case. Nulls count as
-    empty. Every pair of language and source also has one row with a null term.
+    A term is a run of ASCII letters and characters beyond ASCII, with A-Z in lower case.
     """
-    name = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
-    texts = docs.select(name(lang), name(source), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    texts = docs.select("lang", "source", F.col("text").cast("binary"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
         def rows() -> Iterator[pa.RecordBatch]:
             for (of_lang, of_source), (n, in_docs) in found.items():
-                terms = [None, *n]
                 yield pa.RecordBatch.from_pydict({
-                    "lang": pa.repeat(of_lang, len(terms)), "source": pa.repeat(of_source, len(terms)), "term": pa.array(terms, pa.binary()),
-                    "n": pa.array([0, *n.values()], pa.int64()), "docs": pa.array([0, *map(in_docs.__getitem__, n)], pa.int64())})
+                    "lang": pa.repeat(of_lang, len(n)), "source": pa.repeat(of_source, len(n)), "term": pa.array(n, pa.binary()),
+                    "n": pa.array(n.values(), pa.int64()), "docs": pa.array(map(in_docs.__getitem__, n), pa.int64())})
             found.clear()
 
         held = 0
@@ -120,7 +117,7 @@ def compare_columns(vectors: pa.Table, sources: pa.Table) -> Iterator[tuple[int,
             yield b, a, int((square // p * alike).sum())
 
 
-def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200, **columns: str) -> DataFrame:
+def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200, lang: str = "lang", source: str = "source", text: str = "text") -> DataFrame:
     """Divergences between the sources of each language, and the terms that mark a source.
 
     The vocabulary of a language are the terms in at least ``least_docs`` of its documents. With the
@@ -134,8 +131,8 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200, **co
     Null languages, sources and texts count as empty. A source without any term is compared like the
     others; a language without a vocabulary has divergences of 0. An empty table gives an empty result.
     """
-    counted = materialize(term_counts(docs, **columns))
-    words = counted.where("term is not null").groupBy("lang", "term").agg(
+    docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(name) for c, name in ((lang, "lang"), (source, "source"), (text, "text"))))
+    words = term_counts(docs).groupBy("lang", "term").agg(
         F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("counts"))
     words = materialize(words.where(F.col("docs") >= least_docs).drop("docs"))
     # Terms with the same counts everywhere are alike in every comparison; most rare terms are.
@@ -143,7 +140,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 3, top: int = 200, **co
 
     langs = vectors.groupBy("lang").agg(F.sum("alike").alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = vectors.select("lang", "alike", F.explode("counts").alias("c")).groupBy("lang", "c.source").agg(F.sum(F.col("c.n") * F.col("alike")).alias("total"))
-    groups = counted.where("term is null").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
+    groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     groups = materialize(groups.na.fill(0))
 
     entries = vectors.agg(F.sum(F.size("counts"))).first()[0] or 0
