@@ -128,13 +128,14 @@ def _closing_runs(ev: DataFrame, is_a, is_b, min_len: int, max_len: int) -> Data
     """Runs of ``min_len..max_len`` consecutive a-events (in the a-only order) whose last
     a-event is immediately followed, in the full order, by an event meeting ``is_b``."""
     full = ev.withColumns({"_is_a": F.coalesce(is_a, F.lit(False)), "_is_b": F.coalesce(is_b, F.lit(False))})
-    w = _w()
-    full = full.withColumn("prev_id", F.lag("event_id").over(w)).withColumn("prev_is_a", F.lag("_is_a").over(w))
+    # A run and its closer meet by the number of the run's last a-event, for several events may share an id.
+    before = _w().rowsBetween(Window.unboundedPreceding, -1)
+    full = full.withColumns({"a_before": F.coalesce(F.sum(F.col("_is_a").cast("long")).over(before), F.lit(0)), "prev_is_a": F.lag("_is_a").over(_w())})
     tails = seq.runs_ending_at(full.where("_is_a"), KEY, ORDER, "event_id", max_len).select(
-        "user_id", F.col("event_id").alias("prev_id"), "tail_ids")
+        "user_id", (F.col("a_before") + 1).alias("last_a"), "tail_ids")
     closers = full.where(F.col("_is_b") & F.col("prev_is_a")).select(
-        "user_id", "prev_id", F.col("event_id").alias("b_event_id"), F.col("_is_a").alias("b_is_a"))
-    joined = closers.join(tails, ["user_id", "prev_id"])
+        "user_id", F.col("a_before").alias("last_a"), F.col("event_id").alias("b_event_id"), F.col("_is_a").alias("b_is_a"))
+    joined = closers.join(tails, ["user_id", "last_a"])
     lengths = joined.withColumn("len", F.explode(F.sequence(F.lit(min_len), F.lit(max_len)))).where(
         F.size("tail_ids") >= F.col("len"))
     run = F.slice("tail_ids", F.size("tail_ids") - F.col("len") + 1, F.col("len"))

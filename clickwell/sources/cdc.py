@@ -29,9 +29,22 @@ CDC_SCHEMA = f"database string, tableName string, type string, before {IMAGE}, a
 NEXT_NUMBER = r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
 
 
+MARK = "\x01"  # tells a quoted number from a text
+
+
 def _numbers_as_text(value):
     """Quotes all numbers of a JSON text, so that parsing keeps their digits as written (12.50 stays 12.50)."""
-    return F.regexp_replace(value, NEXT_NUMBER, '$1"$2"')
+    return F.regexp_replace(value, NEXT_NUMBER, r'$1"\\u0001$2"')
+
+
+def _as_written(value):
+    """The text of a parsed value: a number without its mark, also inside a nested object or list."""
+    nested = F.regexp_replace(value, r'"\\u0001([^"]*)"', "$1")
+    return F.when(F.startswith(value, F.lit(MARK)), F.substring(value, 2, 1 << 30)).when(F.contains(value, F.lit(r'"\u0001')), nested).otherwise(value)
+
+
+def _image(parsed):
+    return F.coalesce(F.transform_values(parsed, lambda k, v: _as_written(v)), _empty_image())
 
 
 def _empty_image():
@@ -55,8 +68,7 @@ def normalize_changes(db_topic: DataFrame) -> DataFrame:
     """
     msgs = db_topic.where(F.col("value").isNotNull() & F.col("value").rlike(r"^\s*\{")).dropDuplicates(
         ["topic", "kafka_partition", "kafka_offset"]).withColumn("value", _numbers_as_text(F.col("value")))
-    data = F.coalesce(F.col("m.data"), _empty_image())
-    old = F.coalesce(F.col("m.old"), _empty_image())
+    data, old = _image(F.col("m.data")), _image(F.col("m.old"))
     mtype = F.col("m.type")
     maxwell = (
         parse_once(msgs.where(F.col("topic") == "db_maxwell"), "value", MAXWELL_SCHEMA, "m")
@@ -69,7 +81,7 @@ def normalize_changes(db_topic: DataFrame) -> DataFrame:
                  .when(F.col("op") == "update", _overlay(data, old))
                  .otherwise(data).alias("before"),
                 F.when(F.col("op") == "delete", _empty_image()).otherwise(data).alias("after"),
-                F.timestamp_seconds(F.col("m.ts").try_cast("bigint")).alias("commit_ts"))
+                F.timestamp_seconds(_as_written(F.col("m.ts")).try_cast("bigint")).alias("commit_ts"))
     )
     ctype = F.col("c.type")
     cdc = (
@@ -79,8 +91,7 @@ def normalize_changes(db_topic: DataFrame) -> DataFrame:
         .where(F.col("op").isNotNull())
         .select("topic", "kafka_partition", "kafka_offset", "kafka_ts",
                 F.col("c.database").alias("database"), F.col("c.tableName").alias("table_name"), "op",
-                F.coalesce(F.col("c.before"), _empty_image()).alias("before"),
-                F.coalesce(F.col("c.after"), _empty_image()).alias("after"),
+                _image(F.col("c.before")).alias("before"), _image(F.col("c.after")).alias("after"),
                 F.lit(None).cast("timestamp").alias("commit_ts"))
     )
     return maxwell.unionByName(cdc)
