@@ -20,8 +20,10 @@ from clickwell.functions.text import keyword_tokens
 from clickwell.operators.intervals import interval_join
 from clickwell.operators.ordering import with_positions, with_prefix_max
 from clickwell.operators.skew import hot_keys, salted_agg, salted_join
-from clickwell.sources import applog
+from clickwell.session import scratch_path
+from clickwell.sources import applog, keyed
 from clickwell.sources.tables import read_table
+from clickwell.streaming import jobs
 
 EVENT_ID = ["mid", "ts", "eid"]
 
@@ -223,7 +225,11 @@ def bounce_detection(spark: SparkSession, data_dir: str, within_s: float = 10.0)
 
 
 def startups(spark: SparkSession, data_dir: str) -> DataFrame:
-    fl = applog.flat_events(log_topic(spark, data_dir), "startup_log")
+    return startups_of(log_topic(spark, data_dir))
+
+
+def startups_of(messages: DataFrame) -> DataFrame:
+    fl = applog.flat_events(messages, "startup_log")
     return fl.where(F.col("type") == "startup").withColumn("day", F.to_date("event_ts"))
 
 
@@ -234,9 +240,17 @@ def first_starts(st: DataFrame) -> DataFrame:
                       *[F.col("s." + c).alias(c) for c in carry if c != "eid"])
 
 
-def daily_first_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earliest start-up per device and day from the second app, with its date and hour."""
-    return first_starts(startups(spark, data_dir))
+def daily_first_start(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Earliest start-up per device and day from the second app, with its date and hour.
+
+    A stream keeps them in a stored table, where a start-up only counts if none earlier that day is
+    known. Run again with the same ``root``, it takes in new messages.
+    """
+    root = root or scratch_path(spark, "first_starts", fresh=True)
+    keys = ["mid", "day"]
+    jobs.run_to_end(jobs.start_upserts(jobs.stream_table(spark, data_dir, "log_topic"), lambda batch: first_starts(startups_of(batch)),
+                                       f"{root}/table", f"{root}/_checkpoint", keys, keyed.first_row(keys, ["ts", "uid", "area", "ch", "vs"])))
+    return keyed.read_current(spark, f"{root}/table")
 
 
 # ---------------------------------------------------------------- audits and skew
@@ -412,7 +426,19 @@ def keyword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_counts(events(spark, data_dir))
 
 
-def coupon_alerts(spark: SparkSession, data_dir: str, size_s: int = 300, slide_s: int = 5, min_users: int = 3):
+def coupon_alerts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Alerts for devices where many accounts take coupons, as stored by device and minute.
+
+    An alert replaces the one that ``table`` already holds for its device and minute, so that a run over the same or more messages
+    leaves each once.
+    """
+    table = table or scratch_path(spark, "coupon_alerts", fresh=True)
+    keys = ["mid", "alert_minute"]
+    keyed.upsert(coupon_alerts_of(log_topic(spark, data_dir)), table, keys, keyed.first_row(keys, ["window_start", "uids", "item_ids", "events"]))
+    return keyed.read_current(spark, table)
+
+
+def coupon_alerts_of(messages: DataFrame, size_s: int = 300, slide_s: int = 5, min_users: int = 3) -> DataFrame:
     """Devices where ``min_users`` accounts took coupons in a five-minute window without an item click.
 
     Events are first reduced to one row per device and five-second slot (sets of
@@ -421,7 +447,7 @@ def coupon_alerts(spark: SparkSession, data_dir: str, size_s: int = 300, slide_s
     slot summaries rather than raw events. One alert per device and minute of the
     window end, keeping the earliest window.
     """
-    ev = applog.flat_events(log_topic(spark, data_dir), "event_log")
+    ev = applog.flat_events(messages, "event_log")
     slot = F.floor(F.col("ts") / (slide_s * 1000))
     coupon = F.col("evid") == "coupon"
     slots = ev.groupBy("mid", slot.alias("slot")).agg(

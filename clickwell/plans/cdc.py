@@ -8,11 +8,15 @@ sort of a key's whole history in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwell.sources import cdc
+from clickwell.session import materialize, scratch_path
+from clickwell.sources import cdc, keyed
 from clickwell.sources.tables import read_table
+from clickwell.streaming import jobs
 
 USER_COLUMNS = ["login_name", "nick_name", "name", "phone_num", "email", "user_level", "birthday", "gender",
                 "create_time", "operate_time"]
@@ -20,6 +24,7 @@ FACT_TABLES = ("order_info", "order_detail")
 DIM_TABLES = ("user_info", "base_province")
 OP_SUFFIX = {"insert": "I", "update": "U", "delete": "D"}
 MONEY = "decimal(16,2)"
+MESSAGE = ["topic", "kafka_partition", "kafka_offset"]
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +43,25 @@ def current_rows(ch: DataFrame, table: str) -> DataFrame:
     return last.where(F.col("op") != "delete")
 
 
+def stored_rows(spark: SparkSession, data_dir: str, table: str, root: str | None) -> DataFrame:
+    """The current rows of ``table``, kept below ``root`` by a stream that goes on where it last stopped."""
+    root = root or scratch_path(spark, "current_rows", fresh=True)
+    messages = jobs.stream_table(spark, data_dir, "db_topic")
+    jobs.run_to_end(jobs.start_current_rows(messages, table, f"{root}/{table}", f"{root}/_checkpoint", cdc.normalize_changes))
+    return keyed.read_current(spark, f"{root}/{table}").where("op != 'delete'")
+
+
 def users_of(ch: DataFrame) -> DataFrame:
-    cur = current_rows(ch, "user_info")
+    return user_columns(current_rows(ch, "user_info"))
+
+
+def user_columns(cur: DataFrame) -> DataFrame:
     return cur.select(F.col("row_id").alias("id"), *[F.col("image").getItem(c).alias(c) for c in USER_COLUMNS])
 
 
-def user_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current user dimension, one row per user present after all changes."""
-    return users_of(changes(spark, data_dir))
+def user_dimension_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored user dimension after all changes so far: one row per user. Run again with the same ``root``, it takes in new ones."""
+    return user_columns(stored_rows(spark, data_dir, "user_info", root))
 
 
 def versioned_user_cells(spark: SparkSession, data_dir: str, max_versions: int = 5) -> DataFrame:
@@ -69,7 +85,10 @@ def versioned_user_cells(spark: SparkSession, data_dir: str, max_versions: int =
 
 def orders_of(ch: DataFrame) -> DataFrame:
     """The current order table with creation date and hour."""
-    cur = current_rows(ch, "order_info")
+    return order_columns(current_rows(ch, "order_info"))
+
+
+def order_columns(cur: DataFrame) -> DataFrame:
     img = F.col("image")
     created = cdc.text_time(img.getItem("create_time"))
     return cur.select(
@@ -81,9 +100,9 @@ def orders_of(ch: DataFrame) -> DataFrame:
         F.hour(created).cast("int").alias("create_hour"))
 
 
-def gmv_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current orders, replay-safe by order id."""
-    return orders_of(changes(spark, data_dir))
+def gmv_order_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored orders after all changes so far. Run again with the same ``root``, it takes in new changes."""
+    return order_columns(stored_rows(spark, data_dir, "order_info", root))
 
 
 def order_key_range_scan(spark: SparkSession, data_dir: str, start: int | None = None,
@@ -139,32 +158,61 @@ def route_by_rules(ch: DataFrame, rules: DataFrame) -> DataFrame:
                       "sink_pk", F.try_element_at("data", F.col("sink_pk")).alias("pk_value"), "data")
 
 
-def cdc_route_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes routed by the rule table."""
-    return route_by_rules(changes(spark, data_dir), read_table(spark, data_dir, "table_rules"))
+def cdc_route_by_rules(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Changes sent to the targets that the rule table names, read back from there.
+
+    Facts go to a folder for each target, dimensions also to one table of current rows by primary key.
+    The rules are read anew for every batch. Run again with the same ``root``, it takes in new changes.
+    """
+    root = root or scratch_path(spark, "routed_by_rules", fresh=True)
+
+    def route(batch: DataFrame) -> DataFrame:
+        return route_by_rules(cdc.normalize_changes(batch), read_table(batch.sparkSession, data_dir, "table_rules"))
 
+    jobs.run_to_end(jobs.start_routing(jobs.stream_table(spark, data_dir, "db_topic"), route, root, f"{root}/_checkpoint"))
+    like = route_by_rules(changes(spark, data_dir), read_table(spark, data_dir, "table_rules"))  # only its columns are used
+    stored = spark.read.schema(like.schema).parquet(f"{root}/facts").unionByName(spark.read.schema(like.schema).parquet(f"{root}/dimension_changes"))
+    return stored.dropDuplicates(MESSAGE).select(*like.columns)  # a copy of a message may come in a later batch
 
-def route_by_lists(ch: DataFrame, facts=FACT_TABLES, dims=DIM_TABLES) -> DataFrame:
-    """Facts to ``DWD_<TABLE>_<I|U|D>`` targets; dimensions to ``DIM:<TABLE>:<id>`` current records."""
+
+def facts_by_lists(ch: DataFrame, facts: Sequence[str]) -> DataFrame:
+    """Changes of fact tables with their ``DWD_<TABLE>_<I|U|D>`` targets."""
     suffix = F.col("op")
     for op, s in OP_SUFFIX.items():
         suffix = F.when(F.col("op") == op, F.lit(s)).otherwise(suffix)
-    fact_rows = ch.where(F.col("table_name").isin(*facts)).select(
+    return ch.where(F.col("table_name").isin(*facts)).select(
         F.lit("fact").alias("kind"), F.concat(F.lit("DWD_"), F.upper("table_name"), F.lit("_"), suffix).alias("target"),
         "topic", "kafka_partition", "kafka_offset",
         F.when(F.col("op") == "delete", F.col("before")).otherwise(F.col("after")).alias("payload"))
-    dim_changes = cdc.row_image(ch.where(F.col("table_name").isin(*dims))).withColumn(
-        "target", F.concat(F.lit("DIM:"), F.upper("table_name"), F.lit(":"), F.col("image").getItem("id")))
-    last = cdc.latest_per_key(dim_changes.where(F.col("target").isNotNull()).select(
-        "target", "op", "after", "topic", "kafka_partition", "kafka_offset"), "target")
-    dim_rows = last.where(F.col("op") != "delete").select(
-        F.lit("dim").alias("kind"), "target", "topic", "kafka_partition", "kafka_offset", F.col("after").alias("payload"))
-    return fact_rows.unionByName(dim_rows)
 
 
-def cdc_route_by_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes routed by the fact and dimension table lists."""
-    return route_by_lists(changes(spark, data_dir))
+def dimensions_by_lists(ch: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Changes of dimension tables with their ``DIM:<TABLE>:<id>`` keys."""
+    target = F.concat(F.lit("DIM:"), F.upper("table_name"), F.lit(":"), F.col("image").getItem("id"))
+    rows = cdc.row_image(ch.where(F.col("table_name").isin(*dims))).withColumn("target", target)
+    return rows.where(F.col("target").isNotNull()).select("target", "op", F.col("after").alias("payload"), *MESSAGE)
+
+
+def cdc_route_by_lists(spark: SparkSession, data_dir: str, lists: Callable[[], tuple[Sequence[str], Sequence[str]]] = lambda: (FACT_TABLES, DIM_TABLES),
+                       root: str | None = None) -> DataFrame:
+    """Changes sent on by two lists of tables, and read back: facts as they came, dimensions as current records.
+
+    ``lists`` names the fact and the dimension tables and is asked again for every batch. Facts go to a folder for each
+    table and operation. Run again with the same ``root``, it takes in new changes.
+    """
+    root = root or scratch_path(spark, "routed_by_lists", fresh=True)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        facts, dims = lists()
+        ch = materialize(cdc.normalize_changes(batch).where(F.col("table_name").isin(*facts, *dims)))
+        jobs.write_batch(facts_by_lists(ch, facts), f"{root}/facts", "target", batch_id)
+        keyed.upsert(dimensions_by_lists(ch, dims), f"{root}/dimensions", ["target"], keyed.last_row(["target"], jobs.COMMIT_ORDER))
+
+    jobs.run_to_end(jobs.per_batch(jobs.stream_table(spark, data_dir, "db_topic"), publish, f"{root}/_checkpoint"))
+    like = facts_by_lists(changes(spark, data_dir), FACT_TABLES)  # only its columns are used
+    facts = spark.read.schema(like.schema).parquet(f"{root}/facts").dropDuplicates(MESSAGE).select(*like.columns)
+    dims = keyed.read_current(spark, f"{root}/dimensions").where("op != 'delete'").withColumn("kind", F.lit("dim"))
+    return facts.unionByName(dims.select(*facts.columns))
 
 
 def payments_of(ch: DataFrame) -> DataFrame:
@@ -256,6 +304,18 @@ select id, try_cast(json_extract_string(a, '$.user_id') as bigint) user_id,
 from t
 """
 
+ROUTE_BY_LISTS_SQL = "with " + CHANGES_CTE + """
+, d as (select topic, kafka_partition, kafka_offset, op, after_j, 'DIM:' || upper(table_name) || ':'
+               || json_extract_string(case when op = 'delete' then before_j else after_j end, '$.id') target
+        from ch where table_name in ('user_info', 'base_province')),
+l as (select * from d where target is not null
+      qualify row_number() over (partition by target order by kafka_offset desc, kafka_partition desc, topic desc) = 1)
+select 'fact' kind, 'DWD_' || upper(table_name) || '_' || upper(op[1]) target, topic, kafka_partition, kafka_offset
+from ch where table_name in ('order_info', 'order_detail')
+union all
+select 'dim', target, topic, kafka_partition, kafka_offset from l where op <> 'delete'
+"""
+
 ORDER_PAYMENT_COGROUP_SQL = "with " + CHANGES_CTE + """
 , i as (select table_name, try_cast(json_extract_string(after_j, '$.id') as bigint) id,
                try_cast(json_extract_string(after_j, '$.order_id') as bigint) order_id

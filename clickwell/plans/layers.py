@@ -54,7 +54,7 @@ def warehouse_daily_refresh(spark: SparkSession, data_dir: str, day: str = dashb
     keep("dwd", "routed_changes", cdcplans.route_by_rules(ch, spark.read.parquet(f"{data_dir}/table_rules.parquet")))
     keep("dwd", "users", cdcplans.users_of(ch))
     orders = keep("dwd", "orders", cdcplans.orders_of(ch))
-    starts = keep("dwd", "first_starts", applog.daily_first_start(spark, data_dir))
+    starts = keep("dwd", "first_starts", applog.first_starts(applog.startups(spark, data_dir)))
     keep("dwm", "unique_visits", applog.visits_of(ev))
     keep("dwm", "bounces", applog.bounces_of(ev))
     wide = keep("dwm", "order_wide", warehouse.order_wide_of(spark, data_dir, ch))

@@ -17,8 +17,8 @@ from clickwell.functions.timefn import age_by_days, calendar_age, on_day
 from clickwell.operators.intervals import interval_join
 from clickwell.plans import applog
 from clickwell.plans import cdc as cdcplans
-from clickwell.session import materialize
-from clickwell.sources import cdc
+from clickwell.session import materialize, scratch_path
+from clickwell.sources import cdc, keyed
 from clickwell.sources.tables import read_table
 
 MONEY = "decimal(16,2)"
@@ -250,7 +250,22 @@ def province_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return province_stats_of(spark, data_dir, order_wide(spark, data_dir))
 
 
-def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_active_users(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Daily unique visits with the visitor's gender, age and province, stored by day, device by device.
+
+    A later run with the same ``table`` rewrites the days that it finds visits for: the earlier visit of a device stays, with the
+    user and province as now known.
+    """
+    table = table or scratch_path(spark, "daily_active_users", fresh=True)
+    keys = ["mid", "day"]
+    found = active_users_of(spark, data_dir).withColumn("_run", F.current_timestamp())
+    latest = F.struct(-F.unix_micros("ts"), F.col("_run"))
+    merge = lambda rows: keyed.last_row(keys, ["_latest"])(rows.withColumn("_latest", latest)).drop("_latest")
+    keyed.upsert(found, table, keys, merge, part=F.col("day"))
+    return keyed.read_current(spark, table).drop("_run")
+
+
+def active_users_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily unique visits with the visitor's gender, calendar age and province codes."""
     visits = applog.daily_unique_visits(spark, data_dir)
     users = cdcplans.users_of(cdcplans.changes(spark, data_dir)).select(

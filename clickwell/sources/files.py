@@ -1,5 +1,5 @@
 """File sources and sinks: text, delimited and JSON round trips, partitioned and
-bucketed tables, dynamic partition overwrite, compaction, versioned upserts and
+bucketed tables, dynamic partition overwrite, compaction and
 topic-shaped message folders.
 
 Paths may be on any Hadoop file system; listing and size queries go through the
@@ -137,36 +137,6 @@ def compact_files(spark: SparkSession, src: DataFrame, src_path: str, dst_path:
 
 # ---------------------------------------------------------------- upserts
 
-def upsert_versions(spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str], order: Sequence[str],
-                    version: int) -> str:
-    """Last write per key wins, published as a new immutable version.
-
-    The newest published version (if any) is unioned with ``batch`` and reduced
-    to one row per key by ``max_by(row, order)``; the result goes to
-    ``version=<n>`` and is marked published. Replaying a batch gives the same
-    table, and readers always see a complete version.
-    """
-    current = latest_version(spark, table_path)
-    merged = batch
-    if current is not None:
-        merged = spark.read.parquet(current).unionByName(batch, allowMissingColumns=True)
-    cols = [c for c in merged.columns if c not in keys]
-    last = merged.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r")).select(*keys, "_r.*")
-    dst = f"{table_path}/version={version:012d}"
-    last.write.mode("overwrite").parquet(dst)
-    write_marker(spark, dst)
-    return dst
-
-
-def latest_version(spark: SparkSession, table_path: str) -> str | None:
-    names = sorted(d for d in list_dirs(spark, table_path) if d.startswith("version="))
-    for name in reversed(names):
-        p = f"{table_path}/{name}"
-        if path_exists(spark, f"{p}/{PUBLISHED_MARKER}"):
-            return p
-    return None
-
-
 def patch_upsert(base: DataFrame, patch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Update only the fields a patch supplies (non-null), insert rows it adds."""
     b = base.alias("b")

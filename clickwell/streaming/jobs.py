@@ -10,18 +10,19 @@ of committed batches are ever visible.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickwell.sources import applog, cdc
-from clickwell.sources.files import latest_version, upsert_versions
+from clickwell.session import materialize
+from clickwell.sources import applog, cdc, keyed
 
 # Copies of one message can arrive days apart, so exact de-duplication keeps every
 # digest seen; a deployment that accepts a bound passes ``dedup_delay``.
 DEDUP_DELAY = None
+COMMIT_ORDER = ["kafka_offset", "kafka_partition", "topic"]  # of one row's changes, which share a partition
 
 
 def stream_files(spark: SparkSession, folder: str, schema, glob: str | None = None,
@@ -88,50 +89,64 @@ def append_files(rows: DataFrame, out: str, checkpoint: str, available_now: bool
     return w.start(out)
 
 
-def start_current_rows(changes: DataFrame, table: str, table_path: str, checkpoint: str) -> StreamingQuery:
-    """Keep the last change of every row of ``table``, by its id, as a versioned table.
+def start_upserts(stream: DataFrame, rows_of: Callable[[DataFrame], DataFrame], table: str, checkpoint: str, keys: Sequence[str],
+                  merge: keyed.Merge) -> StreamingQuery:
+    """Keep a stored table with one row for each key up to date; ``rows_of`` makes its rows from each batch."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        keyed.upsert(rows_of(batch), table, keys, merge)
+
+    return per_batch(stream, publish, checkpoint)
+
+
+def start_current_rows(changes: DataFrame, table: str, table_path: str, checkpoint: str,
+                       changes_of: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
+    """Keep the last change of every row of ``table``, by its id, as a stored table.
 
     Deleted rows stay as such, so that an older change that arrives late doesn't bring them back.
+    ``changes_of`` turns each batch into changes, if the stream holds raw messages.
     """
-    rows = cdc.row_image(changes.where(F.col("table_name") == table)).where("row_id is not null")
-    rows = rows.select("row_id", "op", "image", "kafka_offset", "kafka_partition", "topic")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_versions(batch.sparkSession, batch, table_path, ["row_id"], ["kafka_offset", "kafka_partition", "topic"], batch_id)
+    def rows_of(batch: DataFrame) -> DataFrame:
+        rows = cdc.row_image(changes_of(batch).where(F.col("table_name") == table)).where("row_id is not null")
+        return rows.select("row_id", "op", "image", *COMMIT_ORDER)
 
-    return per_batch(rows, publish, checkpoint)
+    return start_upserts(changes, rows_of, table_path, checkpoint, ["row_id"], keyed.last_row(["row_id"], COMMIT_ORDER))
 
 
 def start_routing(changes: DataFrame, route: Callable[[DataFrame], DataFrame], out: str, checkpoint: str) -> StreamingQuery:
     """Send routed changes on: facts to one folder per target, dimensions to current rows by primary key.
 
     ``route`` runs for every batch and may read its rules anew each time. A batch that runs again
-    replaces its own facts.
+    replaces its own facts. The changes of dimensions are also kept one by one, like facts.
     """
+    keys = ["sink_table", "pk_value"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        routed = route(batch)
-        (routed.where(F.col("sink_type") == "kafka").withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("sink_table", "batch").parquet(f"{out}/facts"))
-        upsert_versions(batch.sparkSession, routed.where(F.col("sink_type") == "hbase"), f"{out}/dimensions", ["sink_table", "pk_value"],
-                        ["kafka_offset", "kafka_partition", "topic"], batch_id)
+        routed = materialize(route(batch))
+        for kind, folder in (("kafka", "facts"), ("hbase", "dimension_changes")):
+            write_batch(routed.where(F.col("sink_type") == kind), f"{out}/{folder}", "sink_table", batch_id)
+        keyed.upsert(routed.where(F.col("sink_type") == "hbase"), f"{out}/dimensions", keys, keyed.last_row(keys, COMMIT_ORDER))
 
     return per_batch(changes, publish, checkpoint)
 
 
+def write_batch(rows: DataFrame, out: str, target: str, batch_id: int) -> None:
+    """One folder for each ``target`` and batch, replaced if the batch runs again."""
+    (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(target, "batch").parquet(out))
+
+
 def start_versioned_aggregate(agg: DataFrame, table_path: str, checkpoint: str, keys, order,
                               available_now: bool = True) -> StreamingQuery:
-    """Publish a running aggregate as versioned snapshots, one per micro-batch.
+    """Keep a running aggregate as a stored table.
 
-    ``agg`` runs in update mode; each batch's changed keys are merged into the
-    newest snapshot by ``upsert_versions`` under a version named by the batch id,
-    so a replayed batch rewrites the same version.
+    ``agg`` runs in update mode; each batch's changed keys replace their stored rows. Rows know their
+    batch, so a batch that runs again changes nothing.
     """
-    spark = agg.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_versions(spark, batch.withColumn("_batch", F.lit(batch_id)), table_path, keys, ["_batch", *order],
-                        batch_id)
+        keyed.upsert(batch.withColumn("_batch", F.lit(batch_id)), table_path, keys, keyed.last_row(keys, ["_batch", *order]))
 
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
@@ -139,10 +154,8 @@ def start_versioned_aggregate(agg: DataFrame, table_path: str, checkpoint: str,
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    latest = latest_version(spark, table_path)
-    if latest is None:
-        raise FileNotFoundError(f"no published version under {table_path}")
-    return spark.read.parquet(latest).drop("_batch")
+    """The rows of a table that a stream keeps up to date."""
+    return keyed.read_current(spark, table_path).drop("_batch")
 
 
 def page_counts(events: DataFrame) -> DataFrame:

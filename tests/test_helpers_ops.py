@@ -12,7 +12,7 @@ from clickwell.functions import collections as C
 from clickwell.functions import udfs
 from clickwell.operators import relational as R
 from clickwell.operators.windows import match_within, window_apply
-from clickwell.sources import files, topics
+from clickwell.sources import files, keyed, topics
 
 
 def test_cogroup(spark):
@@ -115,10 +115,9 @@ def test_upserts_replay_safe(spark):
     root = tempfile.mkdtemp(prefix="run-upsert-") + "/t"
     b1 = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "id int, v string, seq int")
     b2 = spark.createDataFrame([(1, "z", 2), (3, "c", 2)], "id int, v string, seq int")
-    files.upsert_versions(spark, b1, root, ["id"], ["seq"], 0)
-    files.upsert_versions(spark, b2, root, ["id"], ["seq"], 1)
-    files.upsert_versions(spark, b2, root, ["id"], ["seq"], 2)
-    got = sorted((r.id, r.v) for r in spark.read.parquet(files.latest_version(spark, root)).collect())
+    for batch in (b1, b2, b2):
+        keyed.upsert(batch, root, ["id"], keyed.last_row(["id"], ["seq"]))
+    got = sorted((r.id, r.v) for r in keyed.read_current(spark, root).collect())
     assert got == [(1, "z"), (2, "b"), (3, "c")]
     base = spark.createDataFrame([(1, "a", 10)], "id int, v string, n int")
     patch = spark.createDataFrame([(1, None, 11), (2, "b", None)], "id int, v string, n int")
