@@ -23,7 +23,7 @@ from clickwell.operators.skew import hot_keys, salted_agg, salted_join
 from clickwell.session import scratch_path
 from clickwell.sources import applog, keyed
 from clickwell.sources.tables import read_table
-from clickwell.streaming import jobs
+from clickwell.streaming import jobs, timers
 
 EVENT_ID = ["mid", "ts", "eid"]
 
@@ -224,6 +224,27 @@ def bounce_detection(spark: SparkSession, data_dir: str, within_s: float = 10.0)
     return bounces_of(events(spark, data_dir), within_s).select("mid", "ts", "page_id", "ar", "ch", "vc", "is_new")
 
 
+def bounces_stream(spark: SparkSession, data_dir: str, root: str, within_s: int = 10, delay: str = "7 days") -> DataFrame:
+    """The bounce detail layer from a stream, which sends each bounce out once its time is over.
+
+    The end of the table counts as the end of the log.
+    """
+    jobs.run_to_end(jobs.append_files(jobs.stream_app_events(jobs.stream_table(spark, data_dir, "log_topic")), f"{root}/events", f"{root}/_checkpoint/events"))
+    columns = ["mid", "ts", "page_id", "ar", "ch", "vc", "is_new", "last_page_id", "eid"]
+    stored = spark.read.parquet(f"{root}/events")
+    entry = F.col("last_page_id").isNull()
+
+    def follow():
+        pages = spark.readStream.schema(stored.schema).parquet(f"{root}/events").where("kind = 'page'").select(*columns)
+        found = timers.unanswered(timers.with_end(pages, "ts", f"{root}/end"), "mid", "ts", within_s, entry, ~entry, entry, tie=F.col("eid"), delay=delay)
+        return jobs.append_files(found, f"{root}/bounces", f"{root}/_checkpoint/bounces")
+
+    jobs.run_to_end(follow())
+    timers.end_log(stored.select(*columns), "mid", "ts", f"{root}/end")
+    jobs.run_to_end(follow())
+    return spark.read.parquet(f"{root}/bounces").where("ts < '2200-01-01'").select("mid", "ts", "page_id", "ar", "ch", "vc", "is_new")
+
+
 def startups(spark: SparkSession, data_dir: str) -> DataFrame:
     return startups_of(log_topic(spark, data_dir))
 

@@ -8,9 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickwell.session import scratch_path
+from clickwell.sources import keyed
 from clickwell.sources.tables import read_table
+from clickwell.streaming import jobs, timers
 
 PAY_TIMEOUT_S = 900
+LATEST = "7 days"  # how far out of order the log may be
 
 
 def pays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,22 +49,43 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
                     "receipt_time")
 
 
-def order_timeouts(spark: SparkSession, data_dir: str, timeout_s: int = PAY_TIMEOUT_S) -> DataFrame:
+def order_times(log: DataFrame) -> DataFrame:
+    """Per order its earliest create and the times of its pays."""
+    time = lambda kind: F.when(F.col("event_type") == kind, F.col("event_time"))
+    return log.groupBy("order_id").agg(F.min(time("create")).alias("create_time"), F.collect_set(time("pay")).alias("pays"))
+
+
+def merge_order_times(records: DataFrame) -> DataFrame:
+    return records.groupBy("order_id").agg(F.min("create_time").alias("create_time"), F.array_distinct(F.flatten(F.collect_list("pays"))).alias("pays"))
+
+
+def order_timeouts(spark: SparkSession, data_dir: str, timeout_s: int = PAY_TIMEOUT_S, root: str | None = None) -> DataFrame:
     """Each created order as paid within ``timeout_s`` seconds or timed out.
 
-    The earliest create per order and the earliest pay at or after it come from
-    two grouped aggregates joined on the order id.
+    Two streams read the log. One keeps a stored record of each order, from which the result is taken. The
+    other sends a create to the output ``timeouts`` below ``root`` as soon as its time is over without a pay.
+    The end of the table counts as the end of the log, when all open orders time out.
     """
-    log = read_table(spark, data_dir, "order_log").distinct()
-    created = log.where(F.col("event_type") == "create").groupBy("order_id").agg(
-        F.min("event_time").alias("create_time"))
-    paid = log.where(F.col("event_type") == "pay").select("order_id", F.col("event_time").alias("t"))
-    first_pay = created.join(paid, "order_id").where(F.col("t") >= F.col("create_time")).groupBy(
-        "order_id").agg(F.min("t").alias("pay_time"))
-    out = created.join(first_pay, "order_id", "left")
-    status = F.when(F.col("pay_time").isNotNull() & ((F.col("pay_time") - F.col("create_time")) < timeout_s),
-                    F.lit("paid")).otherwise(F.lit("timeout"))
-    return out.select("order_id", "create_time", "pay_time", status.alias("status"))
+    root = root or scratch_path(spark, "order_timeouts", fresh=True)
+    log = jobs.stream_table(spark, data_dir, "order_log")
+    keep = jobs.start_upserts(log, order_times, f"{root}/orders", f"{root}/_checkpoint/orders", ["order_id"], merge_order_times)
+
+    timed = log.withColumn("ts", F.timestamp_seconds("event_time"))
+    kind = F.col("event_type")
+
+    def follow():
+        waits = timers.unanswered(timers.with_end(timed, "ts", f"{root}/end"), "order_id", "ts", timeout_s, kind == "create", kind == "pay",
+                                  tie=(kind == "pay").cast("int"), delay=LATEST)
+        return jobs.append_files(waits.where("order_id >= 0").drop("ts"), f"{root}/timeouts", f"{root}/_checkpoint/timeouts")
+
+    jobs.run_to_end([keep, follow()])
+    timers.end_log(timed, "order_id", "ts", f"{root}/end")
+    jobs.run_to_end(follow())
+
+    orders = keyed.read_current(spark, f"{root}/orders").where("create_time is not null")
+    paid = F.array_min(F.filter("pays", lambda p: p >= F.col("create_time")))
+    status = F.when(F.col("pay_time") - F.col("create_time") < timeout_s, "paid").otherwise("timeout")
+    return orders.select("order_id", "create_time", paid.alias("pay_time")).withColumn("status", status)
 
 
 def stream_outer_join(spark: SparkSession, data_dir: str, bound_s: int = 10) -> DataFrame:
