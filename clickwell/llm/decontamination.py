@@ -4,7 +4,7 @@ A spaced seed hashes a few words of a short stretch and ignores those between th
 changed word spoils only the seeds that look at it. Seeds of the documents meet the sorted
 seeds of the benchmark; every hit fixes how document and benchmark item line up, and the words
 around it are compared one by one. The benchmark goes to the executors in blocks of a bounded
-number of words, one scan of the documents for each, so documents are never shuffled and a
+number of words. A single scan of the documents meets all blocks, so documents are never shuffled and a
 passage that a third of them share costs no more than any other.
 """
 
@@ -25,7 +25,10 @@ from clickwell.llm.words import word_hashes
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 2, 4, 7), (0, 1, 3, 4, 5), (0, 1, 5, 7, 8))
 #: The same for items of 5 to 9 words, which need shorter seeds.
 SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4), (0, 3, 4, 5))
-LEAST_WORDS, SHORT = 5, 9
+SHORT = range(5, 10)
+#: Each mask with the sizes of the items it is for. Items under five words have to be there word by word.
+ALL_MASKS = [*((m, range(SHORT.stop, 1 << 62)) for m in MASKS), *((m, SHORT) for m in SHORT_MASKS),
+             *((tuple(range(n)), range(n, n + 1)) for n in range(1, SHORT.start))]
 LEAK = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("at", T.LongType()),
                                  T.StructField("n_words", T.LongType()), T.StructField("n_equal", T.LongType())]))
 FILTER = 1 << 22
@@ -59,12 +62,12 @@ class BenchmarkBlock:
     def of(cls, ids: list[int], items: list[np.ndarray]) -> BenchmarkBlock:
         begins, words = np.cumsum([0, *map(len, items)]), np.concatenate(items)
         block = cls(ids, words, begins, [], [], [], [])
-        short = np.diff(begins) <= SHORT
-        for mask in (*MASKS, *SHORT_MASKS):
+        sizes = np.diff(begins)
+        for mask, meant in ALL_MASKS:
             found = seeds(words, mask)
             place = np.arange(len(found))
             item = np.searchsorted(begins, place, side="right") - 1
-            inside = (item == np.searchsorted(begins, place + mask[-1], side="right") - 1) & (short[item] == (mask in SHORT_MASKS))
+            inside = (item == np.searchsorted(begins, place + mask[-1], side="right") - 1) & (sizes[item] >= meant.start) & (sizes[item] < meant.stop)
             found, place = found[inside], place[inside]
             if not len(found):
                 continue
@@ -130,7 +133,7 @@ def benchmark_blocks(benchmark: DataFrame, key: str, text: str, most: int) -> It
         if held and held + len(words) > most:
             yield BenchmarkBlock.of(ids, items)
             ids, items, held = [], [], 0
-        if len(words) >= LEAST_WORDS:
+        if len(words):
             ids.append(row[0])
             items.append(words)
             held += len(words)
@@ -147,15 +150,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 12, share: f
     is equal in place. With the default window and share none is missed; other values can allow
     changes that spoil every seed. Case and punctuation don't count. All rows and other columns stay; null and
     empty texts have no leaks, and neither does anything if the benchmark is empty. Items of fewer
-    than five words are too short to tell and are not searched for. A column ``leaks`` is replaced.
+    than five words are found where all their words are; items without a word never. A column ``leaks`` is replaced.
     """
     spark = docs.sparkSession
     docs = docs.drop("leaks")
     names = docs.columns
-    found = docs.withColumns({"leaks": F.array().cast(LEAK), "_words": word_hashes(F.col(text))})
+    found = docs.select(F.struct(*names).alias("row"), F.array().cast(LEAK).alias("leaks"), word_hashes(F.col(text)).alias("words"))
     for block in benchmark_blocks(benchmark, item_key, item_text, block_words):
         found = _search(found, spark.sparkContext.broadcast(block), window, share)
-    return found.select(*names, "leaks")
+    return found.select("row.*", "leaks")
 
 
 def _search(docs: DataFrame, block, window: int, share: float) -> DataFrame:

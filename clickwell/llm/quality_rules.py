@@ -195,14 +195,18 @@ def verdict(rules: list[Rule]) -> Column:
     return functools.reduce(lambda rest, rule: F.when(_all(rule), False).otherwise(rest), reversed(rules), F.lit(True))
 
 
-def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Counts of every document with ``base_failed`` and ``kept``.
 
     ``labels`` gives ``quality`` (1 good, 0 poor) for some keys; the rules are learnt from them.
-    Documents that fail the base rule are not kept, the others if no rule catches them.
+    Documents that fail the base rule are not kept, the others if no rule catches them. Existing columns with
+    the names of the counts and verdicts are replaced; all others stay, but for the text.
     """
+    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_exclamations", "base_failed", "kept"]
+    others = F.struct(*(c for c in docs.columns if c not in (text, *added))).alias("_row")
+    docs = docs.select(others, F.col(key).alias("_key"), F.col(text).alias("text"))
     shares = {m: F.expr(e).cast("double") for m, e in MEASURES.items()}
     counted = materialize(measure(docs).withColumns({"base_failed": base_failed(), **shares}))
-    known = labels.where("quality is not null").select(F.col(key), (F.col("quality") == 0).alias("poor"))
-    rules = learn_rules(counted.where("not base_failed").join(known, key).drop(key))
-    return counted.withColumn("kept", ~F.col("base_failed") & verdict(rules)).drop(*MEASURES)
+    known = labels.where("quality is not null").select(F.col(key).alias("_key"), (F.col("quality") == 0).alias("poor"))
+    rules = learn_rules(counted.where("not base_failed").join(known, "_key"))
+    return counted.withColumn("kept", ~F.col("base_failed") & verdict(rules)).select("_row.*", *added)

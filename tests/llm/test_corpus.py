@@ -157,6 +157,22 @@ def test_leaks_survive_changed_words(spark):
     assert not any(r.leaks for r in decontamination.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).collect())
 
 
+def test_short_items_are_found_word_by_word(spark):
+    """Items of one to four words, in documents with columns that the operator names itself."""
+    items = spark.createDataFrame([(1, "zebra"), (2, "Cold stone"), (3, "a cold river, slow"), (4, "..."), (5, None)], "item_id long, text string")
+    rows = [(0, "the cold stone"), (1, "a cold river slow"), (2, "a cold slow river"), (3, "Zebra! cold, stone"), (4, None), (5, "cold the stone")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "words long, text string"), items).collect()
+    assert {r.words: sorted(x.item_id for x in r.leaks) for r in found} == {0: [2], 1: [3], 2: [], 3: [1, 2], 4: [], 5: []}
+
+
+def test_verdicts_with_clashing_columns(spark):
+    rows = [(i, prose(i, 40), 7, "kept", "x") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, word_chars int, poor string, symbol_share string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, quality int")
+    found = quality_rules.judge(docs, labels).collect()
+    assert len(found) == 12 and {(r.poor, r.symbol_share) for r in found} == {("kept", "x")} and min(r.word_chars for r in found) > 7
+
+
 def test_leaks_are_found_wherever_words_are_changed():
     for size in range(5, 13):
         item = np.arange(1, size + 1, dtype="u8")
