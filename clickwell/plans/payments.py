@@ -73,14 +73,12 @@ def order_timeouts(spark: SparkSession, data_dir: str, timeout_s: int = PAY_TIME
     timed = log.withColumn("ts", F.timestamp_seconds("event_time"))
     kind = F.col("event_type")
 
-    def follow():
-        waits = timers.unanswered(timers.with_end(timed, "ts", f"{root}/end"), "order_id", "ts", timeout_s, kind == "create", kind == "pay",
-                                  tie=(kind == "pay").cast("int"), delay=LATEST)
-        return jobs.append_files(waits.where("order_id >= 0").drop("ts"), f"{root}/timeouts", f"{root}/_checkpoint/timeouts")
-
-    jobs.run_to_end([keep, follow()])
+    # The end comes in the same batch as the log, so nothing of it is too late.
     timers.end_log(timed, "order_id", "ts", f"{root}/end")
-    jobs.run_to_end(follow())
+    waits = timers.unanswered(timers.with_end(timed, "ts", f"{root}/end"), "order_id", "ts", timeout_s, kind == "create", kind == "pay",
+                              tie=(kind == "pay").cast("int"), delay=LATEST)
+    send = jobs.append_files(waits.where("order_id >= 0").drop("ts"), f"{root}/timeouts", f"{root}/_checkpoint/timeouts")
+    jobs.run_to_end([keep, send])
 
     orders = keyed.read_current(spark, f"{root}/orders").where("create_time is not null")
     paid = F.array_min(F.filter("pays", lambda p: p >= F.col("create_time")))
