@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def partitions_for(input_bytes: int, partition_bytes: int = 256 << 20, least: int = 8) -> int:
@@ -86,7 +87,15 @@ def materialize(df):
 
     Used where one intermediate result is read more than once and every read must
     see the same rows in the same partitions (positions, prefix scans), and where
-    a shared input would otherwise be recomputed by several branches.
+    a shared input would otherwise be recomputed by several branches. The shuffle
+    files behind it go as soon as it is stored, so that a job of many steps needs
+    disk for one step at a time.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(CLEANUP_KEY, "false")
+    spark.conf.set(CLEANUP_KEY, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a query takes the setting as it is built
+    finally:
+        spark.conf.set(CLEANUP_KEY, before)
