@@ -274,22 +274,24 @@ def _groups(docs: DataFrame, similarity: float, key: str, text: str) -> tuple[Da
     nodes = materialize(nodes)  # one row for each different text
     placed = nodes.select("node", F.explode("bands").alias("bucket"))
     pivots = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    members = materialize(placed.join(pivots, "bucket").join(nodes, "node"))
+    members = materialize(placed.join(pivots, "bucket"))  # a row for each bucket of a node, so only ids; bands and sketches stay in nodes
 
-    involved = members.select("node", "at.*").distinct()
+    nodes = materialize(nodes.join(members.select("node").distinct(), "node", "left_semi"))
+    involved = nodes.select("node", "at.*")
     words = materialize(refine(_perhaps_in(source, involved).join(
         involved, source.doc_id.eqNullSafe(involved.doc_id) & (source.tie == involved.tie)).select("node", "words").dropDuplicates(["node"])))
-    sketches = members.select(F.col("node").alias("a"), F.col("sketch").alias("other")).distinct()
-    with_pivots = (members.select("node", "sketch", F.explode(F.array("low", "high")).alias("a")).where("a != node").distinct()
-                   .join(sketches, "a").where(_may_match(F.col("sketch"), F.col("other"), similarity, REGISTERS)))
+    with_pivots = (members.select("node", F.explode(F.array("low", "high")).alias("a")).where("a != node").distinct()
+                   .join(nodes.select("node", "sketch"), "node")
+                   .join(nodes.select(F.col("node").alias("a"), F.col("sketch").alias("other")), "a")
+                   .where(_may_match(F.col("sketch"), F.col("other"), similarity, REGISTERS)))
     roots = components(verify(with_pivots.select("a", F.col("node").alias("b")), words, similarity))
 
     # What the pivots left apart: pairs of different groups, at least one of them not the first pivot's.
     grouped = (members.join(roots, "node", "left").join(roots.select(F.col("node").alias("low"), F.col("root").alias("main")), "low", "left")
-               .select("bucket", "node", "sketch", "bands", F.coalesce("root", "node").alias("root"), F.coalesce("main", "low").alias("main")))
+               .select("bucket", "node", F.coalesce("root", "node").alias("root"), F.coalesce("main", "low").alias("main")))
     grouped = materialize(grouped)
     mixed = grouped.where("root != main").select("bucket").distinct()
-    apart = grouped.join(mixed, "bucket").join(words.select("node", "fine"), "node")
+    apart = grouped.join(mixed, "bucket").join(nodes.select("node", "sketch", "bands").join(words.select("node", "fine"), "node"), "node")
     outside = apart.where("root != main").select("bucket", F.col("node").alias("a"), F.col("root").alias("ra"),
                                                  *(F.col(c).alias(f"a_{c}") for c in ("sketch", "bands", "fine")))
     rest = outside.join(apart, "bucket").where(
