@@ -140,6 +140,23 @@ def with_latest(df: DataFrame, order: Sequence[str], value: Column, out: str, pa
     return joined.select(*df.columns, F.coalesce("_own", "_carried").alias(out))
 
 
+def with_running_sums(df: DataFrame, key: str, order: str, sums: dict[str, Column], partitions: int | None = None) -> DataFrame:
+    """Adds running sums over each key's rows up to and including each row; rows with equal ``order`` share them.
+
+    Each range of rows sums up its own, and a small table with one row per key and range carries the sums of
+    the key's earlier ranges. Equal rows of an order are never in two ranges. Null keys count as one key.
+    """
+    ranged = materialize(_ranges(df.withColumns({f"_v_{n}": v for n, v in sums.items()}), [F.col(key), F.col(order)], partitions)
+                         .withColumn("_at", F.struct(F.col(key).alias("key"), F.spark_partition_id().alias("range"))))
+    inside = Window.partitionBy("_at").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("_at.key").orderBy("_at.range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.groupBy("_at").agg(*(F.sum(f"_v_{n}").alias(f"_e_{n}") for n in sums))
+    carried = ends.select("_at", *(F.sum(f"_e_{n}").over(earlier).alias(f"_c_{n}") for n in sums))
+    own = ranged.withColumns({f"_o_{n}": F.sum(f"_v_{n}").over(inside) for n in sums})
+    joined = own.join(carried, "_at")  # as a struct, a null key equals another
+    return joined.select(*df.columns, *(F.coalesce(F.col(f"_o_{n}") + F.col(f"_c_{n}"), f"_o_{n}", f"_c_{n}").alias(n) for n in sums))
+
+
 def with_neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], offset: int = 1,
                    prefix: str = "next_") -> DataFrame:
     """Adds ``cols`` of the row ``offset`` places later (negative: earlier) within the same key.

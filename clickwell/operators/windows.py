@@ -1,5 +1,6 @@
 """Window operators beyond plain ``groupBy(window(...))``: a function over all rows
-of a window, and a timed two-step match with a timeout outcome."""
+of a window, a timed two-step match with a timeout outcome, and trailing sums that cut a
+key's rows into pieces, each with the few rows before it that its frames reach back to."""
 
 from __future__ import annotations
 
@@ -32,3 +33,31 @@ def match_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_
     ok = F.coalesce(F.col("_next_b") & (gap < F.lit(int(within_s * 1_000_000))), F.lit(False))
     return nxt.where("_a").withColumn("status", F.when(ok, F.lit("matched")).otherwise(F.lit("timeout"))).drop(
         "_a", "_b", "_next_b")
+
+
+def with_trailing_rows(df: DataFrame, key: str, position: str, rows: int, value: str, out: str, piece: int = 100_000) -> DataFrame:
+    """Adds the sum of ``value`` over each row and the ``rows - 1`` rows before it within the same key.
+
+    ``position`` numbers each key's rows from 1 (``ordering.with_positions``). A task sorts ``piece`` rows of a key at
+    a time; the last ones of a piece also go to the next. A sum without any value is null.
+    """
+    piece = max(piece, rows)
+    own = F.floor((F.col(position) - 1) / piece)
+    reached = F.pmod(F.col(position) - 1, F.lit(piece)) > piece - rows
+    spread = df.withColumn("_own", own).withColumn(
+        "_piece", F.explode(F.when(reached, F.array(own, own + 1)).otherwise(F.array(own))))
+    frame = Window.partitionBy(key, "_piece").orderBy(position).rowsBetween(1 - rows, 0)
+    return spread.withColumn(out, F.sum(value).over(frame)).where("_piece = _own").drop("_piece", "_own")
+
+
+def with_trailing_span(df: DataFrame, key: str, time_col: str, span_s: float, value: str, out: str) -> DataFrame:
+    """Adds the sum of ``value`` over the key's rows from ``span_s`` seconds before each row up to its own time, ties included.
+
+    A frame reaches into the row's own stretch of ``span_s`` seconds and the one before, so every row goes to two
+    stretches and no task sorts more of a key than that. Rows need a time. A sum without any value is null.
+    """
+    span = int(span_s * 1_000_000)
+    own = F.floor(F.unix_micros(time_col) / span)
+    spread = df.withColumn("_own", own).withColumn("_stretch", F.explode(F.array(own, own + 1)))
+    frame = Window.partitionBy(key, "_stretch").orderBy(F.unix_micros(time_col)).rangeBetween(-span, 0)
+    return spread.withColumn(out, F.sum(value).over(frame)).where("_stretch = _own").drop("_stretch", "_own")

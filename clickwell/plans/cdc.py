@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickwell.operators.ordering import with_running_sums
 from clickwell.session import materialize, scratch_path
 from clickwell.sources import cdc, keyed
 from clickwell.sources.tables import read_table
@@ -227,11 +228,10 @@ def payments_of(ch: DataFrame) -> DataFrame:
 
 def running_user_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running payment total and count per user in payment-time order; equal times share a value."""
-    pays = payments_of(changes(spark, data_dir))
-    w = Window.partitionBy("user_id").orderBy("create_time").rangeBetween(Window.unboundedPreceding, 0)
-    return pays.select("user_id", "payment_id", "create_time",
-                       F.sum("total_amount").over(w).cast(MONEY).alias("running_amount"),
-                       F.count(F.lit(1)).over(w).alias("running_count"))
+    pays = payments_of(changes(spark, data_dir)).select("user_id", "payment_id", "create_time", "total_amount")
+    totals = with_running_sums(pays, "user_id", "create_time", {
+        "running_amount": F.col("total_amount"), "running_count": F.lit(1).cast("bigint")})
+    return totals.withColumn("running_amount", F.col("running_amount").cast(MONEY)).drop("total_amount")
 
 
 def order_lines_of(ch: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickwell.operators import sequences as seq
 from clickwell.operators import stateful as st
 from clickwell.operators.ordering import with_latest, with_positions
+from clickwell.operators.windows import with_trailing_rows, with_trailing_span
 from clickwell.sources.tables import read_table
 
 KEY = ["user_id"]
@@ -205,11 +206,9 @@ def rising_value_alert(spark: SparkSession, data_dir: str, hold_s: float = 5.0)
 
 def trailing_window_sums(spark: SparkSession, data_dir: str, rows: int = 3, range_s: int = 3600) -> DataFrame:
     """Per event: the sum over it and the two events before it, and over the trailing hour (ties included)."""
-    ev = clean_events(spark, data_dir)
-    rw = _w().rowsBetween(-(rows - 1), 0)
-    tw = Window.partitionBy(*KEY).orderBy(F.unix_micros("ts")).rangeBetween(-range_s * 1_000_000, 0)
-    return ev.select("event_id", "user_id", "ts", F.sum("value").over(rw).alias("sum_3_rows"),
-                     F.sum("value").over(tw).alias("sum_1h"))
+    ev = _numbered(spark, data_dir).select("event_id", "user_id", "ts", "value", "k")
+    last = with_trailing_rows(ev, "user_id", "k", rows, "value", "sum_3_rows")
+    return with_trailing_span(last, "user_id", "ts", range_s, "value", "sum_1h").drop("value", "k")
 
 
 def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
