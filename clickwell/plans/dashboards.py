@@ -25,15 +25,14 @@ def _day(day) -> dt.date:
     return dt.date.fromisoformat(day) if isinstance(day, str) else day
 
 
-def product_stats_for(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> DataFrame:
-    stats = warehouse.product_stats_of(spark, data_dir, applog.events(spark, data_dir),
-                                       cdcplans.changes(spark, data_dir), day=day)
-    return stats.where(on_day(F.col("stt"), day))
+def day_sales(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """The day's order amounts and counts by product."""
+    return warehouse.day_sales_of(spark, data_dir, cdcplans.changes(spark, data_dir), day)
 
 
 def revenue_total(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> DataFrame:
     """Gross merchandise value of the day."""
-    return revenue_total_of(product_stats_for(spark, data_dir, day), day)
+    return revenue_total_of(day_sales(spark, data_dir, day), day)
 
 
 def revenue_total_of(ps: DataFrame, day=DEFAULT_DAY) -> DataFrame:
@@ -50,7 +49,7 @@ def _top_groups(ps: DataFrame, id_col: str, name_col: str, limit: int, extra=())
 
 def revenue_by_brand(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, limit: int = 10) -> DataFrame:
     """Top brands of the day by order amount."""
-    return revenue_by_brand_of(product_stats_for(spark, data_dir, day), limit)
+    return revenue_by_brand_of(day_sales(spark, data_dir, day), limit)
 
 
 def revenue_by_brand_of(ps: DataFrame, limit: int = 10) -> DataFrame:
@@ -60,7 +59,7 @@ def revenue_by_brand_of(ps: DataFrame, limit: int = 10) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, limit: int = 10) -> DataFrame:
     """Top third-level categories of the day by order amount."""
-    return revenue_by_category_of(product_stats_for(spark, data_dir, day), limit)
+    return revenue_by_category_of(day_sales(spark, data_dir, day), limit)
 
 
 def revenue_by_category_of(ps: DataFrame, limit: int = 10) -> DataFrame:
@@ -70,7 +69,7 @@ def revenue_by_category_of(ps: DataFrame, limit: int = 10) -> DataFrame:
 
 def revenue_by_spu(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, limit: int = 10) -> DataFrame:
     """Top products (SPU) of the day by order amount, with summed order counts."""
-    return revenue_by_spu_of(product_stats_for(spark, data_dir, day), limit)
+    return revenue_by_spu_of(day_sales(spark, data_dir, day), limit)
 
 
 def revenue_by_spu_of(ps: DataFrame, limit: int = 10) -> DataFrame:
@@ -81,7 +80,8 @@ def revenue_by_spu_of(ps: DataFrame, limit: int = 10) -> DataFrame:
 
 def revenue_by_province(spark: SparkSession, data_dir: str, day=DEFAULT_DAY) -> DataFrame:
     """Order amount and order count per province for the day."""
-    return revenue_by_province_of(warehouse.province_stats_of(spark, data_dir, warehouse.order_wide(spark, data_dir), day=day), day)
+    lines = warehouse.joined_lines(cdcplans.changes(spark, data_dir), 2.0, day)
+    return revenue_by_province_of(warehouse.province_stats_of(spark, data_dir, lines), day)
 
 
 def revenue_by_province_of(ps: DataFrame, day=DEFAULT_DAY) -> DataFrame:
@@ -194,3 +194,34 @@ def _beside_yesterday(src: DataFrame, day) -> DataFrame:
     out = _hours(src.sparkSession).join(h, "hr", "left")
     return out.select(F.col("hr").alias("hour"), *[F.coalesce(F.col(c), F.lit(0)).cast(AMOUNT).alias(c)
                                                      for c in ["today", "yesterday"]])
+
+
+# DuckDB statements stating what the revenue dashboards return for the default day; used by the tests.
+_SALES_CTE = "with " + warehouse.WIDE_CTE + f""",
+s as (select time_bucket(interval 10 second, w.create_time) stt, w.sku_id, d.spu_id, d.spu_name, d.tm_id, d.tm_name,
+             d.category3_id, d.category3_name, coalesce(sum(split_total_amount), 0) order_amount, count(distinct order_id) order_ct
+      from w left join dim_sku d on d.id = w.sku_id
+      where w.sku_id is not null and cast(w.create_time as date) = date '{DEFAULT_DAY}' group by all)
+"""
+
+REVENUE_TOTAL_SQL = _SALES_CTE + f"""
+select date '{DEFAULT_DAY}' as day, cast(coalesce(sum(order_amount), 0) as decimal(18,2)) gmv from s
+"""
+
+REVENUE_BY_BRAND_SQL = _SALES_CTE + """
+select row_number() over (order by sum(order_amount) desc, tm_id nulls last) as rank, tm_id, tm_name,
+       cast(sum(order_amount) as decimal(18,2)) order_amount
+from s group by tm_id, tm_name having sum(order_amount) > 0 order by rank limit 10
+"""
+
+REVENUE_BY_CATEGORY_SQL = _SALES_CTE + """
+select row_number() over (order by sum(order_amount) desc, category3_id nulls last) as rank, category3_id, category3_name,
+       cast(sum(order_amount) as decimal(18,2)) order_amount
+from s group by category3_id, category3_name having sum(order_amount) > 0 order by rank limit 10
+"""
+
+REVENUE_BY_SPU_SQL = _SALES_CTE + """
+select row_number() over (order by sum(order_amount) desc, spu_id nulls last) as rank, spu_id, spu_name,
+       cast(sum(order_amount) as decimal(18,2)) order_amount, cast(sum(order_ct) as bigint) order_ct
+from s group by spu_id, spu_name having sum(order_amount) > 0 order by rank limit 10
+"""

@@ -10,10 +10,12 @@ the data and is joined normally.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwell.functions.timefn import age_by_days, calendar_age, on_day
+from clickwell.functions.timefn import age_by_days, calendar_age, day_bounds, on_day
 from clickwell.operators.intervals import interval_join
 from clickwell.plans import applog
 from clickwell.plans import cdc as cdcplans
@@ -40,10 +42,18 @@ def _users(ch):
     return cdcplans.users_of(ch).select(F.col("id").alias("user_id"), "gender", "birthday")
 
 
-def joined_lines(ch: DataFrame, bound_s: float) -> DataFrame:
-    """Order lines joined to their header when the two create times are at most ``bound_s`` apart."""
+def joined_lines(ch: DataFrame, bound_s: float, day=None) -> DataFrame:
+    """Order lines joined to their header when the two create times are at most ``bound_s`` apart.
+
+    With a ``day``, only that day's headers and the lines near it go into the join.
+    """
     headers = cdcplans.order_headers_of(ch).drop("kafka_offset", "kafka_partition")
     lines = cdcplans.order_lines_of(ch).drop("kafka_offset", "kafka_partition")
+    if day is not None:
+        start, end = day_bounds(day)
+        bound = dt.timedelta(seconds=bound_s)
+        headers = headers.where(on_day(F.col("create_time"), day))
+        lines = lines.where((F.col("line_time") >= F.lit(start - bound)) & (F.col("line_time") < F.lit(end + bound)))
     return interval_join(headers, lines, ["order_id"], "create_time", "line_time", -bound_s, bound_s)
 
 
@@ -203,18 +213,22 @@ def product_stats_of(spark: SparkSession, data_dir: str, ev: DataFrame, ch: Data
 
 
 def _product_summary(spark: SparkSession, data_dir: str, allrows: DataFrame) -> DataFrame:
+    """Sums by window and SKU. Rows are summed by order first, which leaves one row for each order to count."""
+    by_order = allrows.groupBy(F.window("ts", WINDOW).alias("w"), "sku_id", "kind", "order_id").agg(
+        F.count(F.lit(1)).alias("entries"), F.sum("n").alias("n"), F.sum("amount").alias("amount"),
+        F.count(F.when(F.col("n") == 1001, 1)).alias("good"))
     k = F.col("kind")
 
     def cnt(kind):
-        return F.count(F.when(k == kind, 1))
+        return total(kind, "entries")
 
     def total(kind, col):
         return F.coalesce(F.sum(F.when(k == kind, F.col(col))), F.lit(0))
 
     def distinct_orders(kind):
-        return F.count_distinct(F.when(k == kind, F.col("order_id")))
+        return F.count(F.when(k == kind, F.col("order_id")))
 
-    agg = allrows.groupBy(F.window("ts", WINDOW).alias("w"), "sku_id").agg(
+    agg = by_order.groupBy("w", "sku_id").agg(
         cnt("click").alias("click_ct"), cnt("display").alias("display_ct"), cnt("favor").alias("favor_ct"),
         cnt("cart").alias("cart_ct"), total("order", "n").cast("bigint").alias("order_sku_num"),
         total("order", "amount").cast(MONEY).alias("order_amount"), distinct_orders("order").alias("order_ct"),
@@ -222,7 +236,7 @@ def _product_summary(spark: SparkSession, data_dir: str, allrows: DataFrame) ->
         distinct_orders("payment").alias("paid_order_ct"),
         total("refund", "amount").cast(MONEY).alias("refund_amount"),
         distinct_orders("refund").alias("refund_order_ct"), cnt("comment").alias("comment_ct"),
-        F.count(F.when((k == "comment") & (F.col("n") == 1001), 1)).alias("good_comment_ct"))
+        total("comment", "good").alias("good_comment_ct"))
     dims = _skus(spark, data_dir)
     out = agg.join(F.broadcast(dims), "sku_id", "left")
     return out.select(*_window_cols("w"), "sku_id", *PRODUCT_MEASURES, F.col("dim_sku_name").alias("sku_name"),
@@ -234,6 +248,20 @@ def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_stats_of(spark, data_dir, applog.events(spark, data_dir), cdcplans.changes(spark, data_dir))
 
 
+def day_sales_of(spark: SparkSession, data_dir: str, ch: DataFrame, day, bound_s: float = 2.0) -> DataFrame:
+    """What one day's orders give to the product summary: amount and orders for each ten seconds and SKU.
+
+    Reads the order changes alone, cut to the day before they are joined.
+    """
+    sales = joined_lines(ch, bound_s, day).where(F.col("sku_id").isNotNull()).groupBy(
+        F.window("create_time", WINDOW).alias("w"), "sku_id").agg(
+        F.coalesce(F.sum("split_total_amount"), F.lit(0)).cast(MONEY).alias("order_amount"),
+        F.count_distinct("order_id").alias("order_ct"))
+    return sales.join(F.broadcast(_skus(spark, data_dir)), "sku_id", "left").select(
+        *_window_cols("w"), "sku_id", "order_amount", "order_ct", "spu_id", "spu_name", "tm_id", "tm_name",
+        "category3_id", "category3_name")
+
+
 def province_stats_of(spark: SparkSession, data_dir: str, wide: DataFrame, day=None) -> DataFrame:
     if day is not None:
         wide = wide.where(on_day(F.col("create_time"), day))
@@ -281,7 +309,7 @@ def active_users_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements stating what the wide layers return; used by the tests.
-_WIDE_CTE = """
+WIDE_CTE = """
 msgs as (select distinct topic, kafka_partition, kafka_offset, value from db_topic
          where value is not null and json_valid(value) and regexp_matches(value, '^\\s*\\{')),
 ins as (
@@ -303,11 +331,11 @@ w as (select l.detail_id, l.order_id, h.user_id, h.province_id, l.sku_id, l.sku_
              and l.line_time between h.create_time - interval 2 second and h.create_time + interval 2 second)
 """
 
-ORDER_WIDE_CORE_SQL = "with " + _WIDE_CTE + """
+ORDER_WIDE_CORE_SQL = "with " + WIDE_CTE + """
 select detail_id, order_id, user_id, province_id, sku_id, sku_num, split_total_amount, create_time from w
 """
 
-PROVINCE_STATS_SQL = "with " + _WIDE_CTE + """
+PROVINCE_STATS_SQL = "with " + WIDE_CTE + """
 select time_bucket(interval 10 second, create_time) stt, time_bucket(interval 10 second, create_time) + interval 10 second edt,
        w.province_id, p.name province_name, p.area_code, p.iso_code, p.iso_3166_2,
        cast(sum(split_total_amount) as decimal(16,2)) order_amount, count(distinct order_id) order_count
