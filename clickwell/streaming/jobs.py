@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickwell.session import materialize
 from clickwell.sources import applog, cdc, keyed
+from clickwell.sources.files import is_dir
+from clickwell.sources.tables import table_path
 
 # Copies of one message can arrive days apart, so exact de-duplication keeps every
 # digest seen; a deployment that accepts a bound passes ``dedup_delay``.
@@ -37,8 +39,11 @@ def stream_files(spark: SparkSession, folder: str, schema, glob: str | None = No
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the table ``name`` of a data folder (its Parquet file or files)."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
+    """A stream over the table ``name`` of a data folder, which is one Parquet file or a folder of them."""
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_dir(spark, path):
+        return stream_files(spark, path, schema, files_per_trigger=files_per_trigger)
     return stream_files(spark, data_dir, schema, glob=f"{name}.parquet", files_per_trigger=files_per_trigger)
 
 
