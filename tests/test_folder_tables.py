@@ -57,3 +57,8 @@ def folders(spark):
 def test_changes_routed_by_lists(spark, folders):
     found = cdc.cdc_route_by_lists(spark, folders).select("kind", "target", "kafka_offset")
     assert rows_of(found) == [("dim", "DIM:USER_INFO:1", 1), ("fact", "DWD_ORDER_DETAIL_I", 4), ("fact", "DWD_ORDER_INFO_I", 2), ("fact", "DWD_ORDER_INFO_U", 3)]
+
+
+def test_changes_routed_by_rules(spark, folders):
+    found = cdc.cdc_route_by_rules(spark, folders).select("sink_table", "pk_value", "kafka_offset")
+    assert rows_of(found) == [("orders", "10", 2), ("users", "1", 1)]
