@@ -62,3 +62,7 @@ def test_changes_routed_by_lists(spark, folders):
 def test_changes_routed_by_rules(spark, folders):
     found = cdc.cdc_route_by_rules(spark, folders).select("sink_table", "pk_value", "kafka_offset")
     assert rows_of(found) == [("orders", "10", 2), ("users", "1", 1)]
+
+
+def test_first_starts(spark, folders):
+    assert rows_of(applog.daily_first_start(spark, folders).select("mid", "hour", "ts")) == [("a", 12, "2025-06-03T12:00:00")]
