@@ -66,3 +66,8 @@ def test_changes_routed_by_rules(spark, folders):
 
 def test_first_starts(spark, folders):
     assert rows_of(applog.daily_first_start(spark, folders).select("mid", "hour", "ts")) == [("a", 12, "2025-06-03T12:00:00")]
+
+
+def test_events_in_the_file_sink(spark, folders):
+    found = storage.exactly_once_file_sink(spark, folders).select("mid", F.unix_millis("ts").alias("ms"))
+    assert rows_of(found) == [("a", MS), ("a", MS + 2000), ("b", MS + 1000)]
