@@ -71,3 +71,7 @@ def test_first_starts(spark, folders):
 def test_events_in_the_file_sink(spark, folders):
     found = storage.exactly_once_file_sink(spark, folders).select("mid", F.unix_millis("ts").alias("ms"))
     assert rows_of(found) == [("a", MS), ("a", MS + 2000), ("b", MS + 1000)]
+
+
+def test_current_orders(spark, folders):
+    assert rows_of(cdc.gmv_order_upsert(spark, folders).select("id", "order_status", "total_amount", "create_hour")) == [(10, "1002", 9.5, 12)]
