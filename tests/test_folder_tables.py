@@ -75,3 +75,7 @@ def test_events_in_the_file_sink(spark, folders):
 
 def test_current_orders(spark, folders):
     assert rows_of(cdc.gmv_order_upsert(spark, folders).select("id", "order_status", "total_amount", "create_hour")) == [(10, "1002", 9.5, 12)]
+
+
+def test_order_records(spark, folders):
+    assert rows_of(journeys.order_lifecycle(spark, folders).select("id", "order_status", "pay_seconds")) == [(10, "1002", 300)]
