@@ -79,3 +79,10 @@ def test_current_orders(spark, folders):
 
 def test_order_records(spark, folders):
     assert rows_of(journeys.order_lifecycle(spark, folders).select("id", "order_status", "pay_seconds")) == [(10, "1002", 300)]
+
+
+def test_order_timeouts(spark, folders):
+    root = tempfile.mkdtemp(prefix="run-timeouts-")
+    found = payments.order_timeouts(spark, folders, root=root)
+    assert rows_of(found) == [(1, MS // 1000, MS // 1000 + 60, "paid"), (2, MS // 1000, None, "timeout")]
+    assert [r.order_id for r in spark.read.parquet(f"{root}/timeouts").collect()] == [2]
