@@ -86,3 +86,9 @@ def test_order_timeouts(spark, folders):
     found = payments.order_timeouts(spark, folders, root=root)
     assert rows_of(found) == [(1, MS // 1000, MS // 1000 + 60, "paid"), (2, MS // 1000, None, "timeout")]
     assert [r.order_id for r in spark.read.parquet(f"{root}/timeouts").collect()] == [2]
+
+
+def test_streamed_layers(spark, folders):
+    rows = {r.table: r.rows for r in layers.realtime_warehouse_stream(spark, folders).collect()}
+    assert rows == {"ods": 3, "quarantine": 0, "changes": 5, "routed/facts": 1, "order_wide": 1, "routed/dimensions": 1, "user_info": 1, "order_info": 1,
+                    "device_totals": 2, "keyword_stats": 0, "province_stats": 1}
