@@ -92,3 +92,7 @@ def test_streamed_layers(spark, folders):
     rows = {r.table: r.rows for r in layers.realtime_warehouse_stream(spark, folders).collect()}
     assert rows == {"ods": 3, "quarantine": 0, "changes": 5, "routed/facts": 1, "order_wide": 1, "routed/dimensions": 1, "user_info": 1, "order_info": 1,
                     "device_totals": 2, "keyword_stats": 0, "province_stats": 1}
+
+
+def test_page_counts(spark, folders):
+    assert rows_of(storage.resumable_page_counts_stream(spark, folders).select("page_id", "pv")) == [("cart", 1), ("home", 2)]
