@@ -96,3 +96,7 @@ def test_streamed_layers(spark, folders):
 
 def test_page_counts(spark, folders):
     assert rows_of(storage.resumable_page_counts_stream(spark, folders).select("page_id", "pv")) == [("cart", 1), ("home", 2)]
+
+
+def test_current_users(spark, folders):
+    assert rows_of(cdc.user_dimension_upsert(spark, folders).select("id", "name")) == [(1, "second")]
