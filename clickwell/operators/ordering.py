@@ -86,6 +86,14 @@ def with_positions(df: DataFrame, order: Sequence[Column], group: str | None = N
     return joined.withColumn(position_col, pos).drop("_pid", "_idx", "_g", "_off", "_first")
 
 
+def join_positions(left: DataFrame, right: DataFrame, position: str, how: str = "inner") -> DataFrame:
+    """Joins rows by their position. Both sides are as long as the data, so neither is ever broadcast.
+
+    Spark estimates rows parsed from long messages at a small part of their size, and would send them through the driver.
+    """
+    return left.join(right.hint("merge"), position, how)
+
+
 def with_prefix_max(df: DataFrame, order: Sequence[Column], value: str, out: str,
                     partitions: int | None = None) -> DataFrame:
     """For each row, the largest non-null ``value`` among all rows strictly before it in ``order``.
@@ -172,6 +180,6 @@ def with_neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence
                          position_col="_pos")
     nb = pos.select((F.col("_pos") - offset).alias("_pos"), F.col(key).alias("_nkey"),
                     *[F.col(c).alias(prefix + c) for c in cols])
-    joined = pos.join(nb, "_pos", "left")
+    joined = join_positions(pos, nb, "_pos", "left")
     same = F.col("_nkey") == F.col(key)
     return joined.select(*df.columns, *[F.when(same, F.col(prefix + c)).alias(prefix + c) for c in cols])

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwell.operators.ordering import with_positions
+from clickwell.operators.ordering import join_positions, with_positions
 
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_col: str, right_col: str) -> DataFrame:
@@ -45,7 +45,7 @@ def zip_rows(a: DataFrame, b: DataFrame, order_a: Sequence[Column], order_b: Seq
     pb = with_positions(b, order_b, position_col="_pos")
     left = pa.select("_pos", F.struct(*a.columns).alias("left"))
     right = pb.select("_pos", F.struct(*b.columns).alias("right"))
-    return left.join(right, "_pos").withColumnRenamed("_pos", "position")
+    return join_positions(left, right, "_pos").withColumnRenamed("_pos", "position")
 
 
 def two_level_agg(df: DataFrame, keys: Sequence[str], bucket: Column, inner: Column, outer_fn, seed=None) -> DataFrame:

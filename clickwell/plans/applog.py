@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from clickwell.functions.text import keyword_tokens
 from clickwell.operators.intervals import interval_join
-from clickwell.operators.ordering import with_positions, with_prefix_max
+from clickwell.operators.ordering import join_positions, with_positions, with_prefix_max
 from clickwell.operators.skew import hot_keys, salted_agg, salted_join
-from clickwell.session import scratch_path
+from clickwell.session import materialize, scratch_path
 from clickwell.sources import applog, keyed
 from clickwell.sources.tables import read_table
 from clickwell.streaming import jobs, timers
@@ -387,10 +387,11 @@ def visit_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes")
     parallel prefix maximum. Sessions are then one grouped aggregate.
     """
     gap_us = F.expr(f"INTERVAL {gap}")
-    pg = pages(spark, data_dir).select("mid", "ts", "eid", "page_id", "during_time")
+    # Cutting ranges reads the rows twice; stored, their messages are parsed once.
+    pg = materialize(pages(spark, data_dir).select("mid", "ts", "eid", "page_id", "during_time"))
     pos = with_positions(pg, [F.col("mid"), F.col("ts"), F.col("eid")])
     prev = pos.select((F.col("position") + 1).alias("position"), F.col("mid").alias("p_mid"), F.col("ts").alias("p_ts"))
-    linked = pos.join(prev, "position", "left")
+    linked = join_positions(pos, prev, "position", "left")
     starts = (F.col("p_mid").isNull() | (F.col("p_mid") != F.col("mid")) | (F.col("ts") > F.col("p_ts") + gap_us))
     flagged = linked.withColumn("start_pos", F.when(starts, F.col("position").cast("bigint")))
     scanned = with_prefix_max(flagged, [F.col("position")], "start_pos", "_before")
