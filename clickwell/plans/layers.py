@@ -9,10 +9,13 @@ The streaming form chains checkpointed queries through the same folders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clickwell.functions.timefn import on_day
 from clickwell.plans import applog, cdc as cdcplans, dashboards, warehouse
 from clickwell.session import scratch_path
 from clickwell.sources import applog as applog_src, cdc
@@ -31,6 +34,12 @@ def _store(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _together(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Runs steps that don't need each other at the same time, so that the last tasks of one leave no cores idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [step.result() for step in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
+
+
 def warehouse_daily_refresh(spark: SparkSession, data_dir: str, day: str = dashboards.DEFAULT_DAY,
                             root: str | None = None) -> DataFrame:
     """Run every layer for ``day`` and return a manifest ``(layer, table, rows)``.
@@ -39,41 +48,48 @@ def warehouse_daily_refresh(spark: SparkSession, data_dir: str, day: str = dashb
     need neighbouring days); summaries and dashboards are cut to the day.
     """
     root = root or scratch_path(spark, "warehouse", fresh=True)
-    ev = _store(applog.events(spark, data_dir), f"{root}/ods/app_events", ["day"])
-    ch = _store(cdcplans.changes(spark, data_dir), f"{root}/ods/changes")
+    ev, ch = _together(spark, lambda: _store(applog.events(spark, data_dir), f"{root}/ods/app_events", ["day"]),
+                       lambda: _store(cdcplans.changes(spark, data_dir), f"{root}/ods/changes"))
+    today = ev.where(F.col("day") == F.lit(day).cast("date"))  # reads that day's folder alone
     counted: list[tuple[str, str, Observation]] = []
 
     def keep(layer, name, df, partition_by=None):
+        """A step that stores a table and returns it as stored."""
         rows = Observation()  # counts while the table is written
         counted.append((layer, name, rows))
-        return _store(df.observe(rows, F.count(F.lit(1)).alias("n")), f"{root}/{layer}/{name}", partition_by)
-
-    keep("ods", "events", applog_src.ods_events(ev), ["day"])
-    keep("dwd", "log_streams", applog.split_streams(applog.with_repaired_is_new(ev)), ["stream"])
-    keep("dwd", "log_tables", applog.flatten_events(ev), ["kind"])
-    keep("dwd", "routed_changes", cdcplans.route_by_rules(ch, spark.read.parquet(f"{data_dir}/table_rules.parquet")))
-    keep("dwd", "users", cdcplans.users_of(ch))
-    orders = keep("dwd", "orders", cdcplans.orders_of(ch))
-    starts = keep("dwd", "first_starts", applog.first_starts(applog.startups(spark, data_dir)))
-    keep("dwm", "unique_visits", applog.visits_of(ev))
-    keep("dwm", "bounces", applog.bounces_of(ev))
-    wide = keep("dwm", "order_wide", warehouse.order_wide_of(spark, data_dir, ch))
-    pay_wide = keep("dwm", "payment_wide", warehouse.payment_wide_of(ch, wide))
-    vs = keep("dws", "visitor_stats", warehouse.visitor_stats_of(ev, day=day, stage_events=False))
-    ps = keep("dws", "product_stats", warehouse.product_stats_of(spark, data_dir, ev, ch, day=day, wide=wide,
-                                                                  pay_wide=pay_wide))
-    prov = keep("dws", "province_stats", warehouse.province_stats_of(spark, data_dir, wide, day=day))
-    ks = keep("dws", "keyword_stats", applog.keyword_counts(ev.where(on_day(F.col("ts"), day))))
-    keep("ads", "revenue_total", dashboards.revenue_total_of(ps, day))
-    keep("ads", "revenue_by_brand", dashboards.revenue_by_brand_of(ps))
-    keep("ads", "revenue_by_category", dashboards.revenue_by_category_of(ps))
-    keep("ads", "revenue_by_spu", dashboards.revenue_by_spu_of(ps))
-    keep("ads", "revenue_by_province", dashboards.revenue_by_province_of(prov, day))
-    keep("ads", "daily_totals", dashboards.daily_totals_of(starts, orders, day))
-    keep("ads", "hourly_vs_yesterday", dashboards.hourly_starts_of(starts, day))
-    keep("ads", "visitor_summary", dashboards.visitor_summary_of(vs, day))
-    keep("ads", "visitors_by_hour", dashboards.visitors_by_hour_of(vs, day))
-    keep("ads", "top_keywords", dashboards.top_keywords_of(ks, day))
+        return lambda: _store(df.observe(rows, F.count(F.lit(1)).alias("n")), f"{root}/{layer}/{name}", partition_by)
+
+    visits, bounces, wide, orders, starts, *_ = _together(
+        spark,
+        keep("dwm", "unique_visits", applog.visits_of(ev)),
+        keep("dwm", "bounces", applog.bounces_of(ev)),
+        keep("dwm", "order_wide", warehouse.order_wide_of(spark, data_dir, ch)),
+        keep("dwd", "orders", cdcplans.orders_of(ch)),
+        keep("dwd", "first_starts", applog.first_starts(applog.startups(spark, data_dir))),
+        keep("dwd", "log_tables", applog.flatten_events(ev), ["kind"]),
+        keep("dwd", "log_streams", applog.split_streams(applog.with_repaired_is_new(ev)), ["stream"]),
+        keep("ods", "events", applog_src.ods_events(ev), ["day"]),
+        keep("dwd", "routed_changes", cdcplans.route_by_rules(ch, spark.read.parquet(f"{data_dir}/table_rules.parquet"))),
+        keep("dwd", "users", cdcplans.users_of(ch)))
+    pay_wide, vs, prov, ks = _together(
+        spark,
+        keep("dwm", "payment_wide", warehouse.payment_wide_of(ch, wide)),
+        keep("dws", "visitor_stats", warehouse.visitor_stats_of(ev, day=day, stage_events=False, visits=visits, bounces=bounces)),
+        keep("dws", "province_stats", warehouse.province_stats_of(spark, data_dir, wide, day=day)),
+        keep("dws", "keyword_stats", applog.keyword_counts(today)))
+    ps = keep("dws", "product_stats", warehouse.product_stats_of(spark, data_dir, today, ch, day=day, wide=wide, pay_wide=pay_wide))()
+    _together(
+        spark,
+        keep("ads", "revenue_total", dashboards.revenue_total_of(ps, day)),
+        keep("ads", "revenue_by_brand", dashboards.revenue_by_brand_of(ps)),
+        keep("ads", "revenue_by_category", dashboards.revenue_by_category_of(ps)),
+        keep("ads", "revenue_by_spu", dashboards.revenue_by_spu_of(ps)),
+        keep("ads", "revenue_by_province", dashboards.revenue_by_province_of(prov, day)),
+        keep("ads", "daily_totals", dashboards.daily_totals_of(starts, orders, day)),
+        keep("ads", "hourly_vs_yesterday", dashboards.hourly_starts_of(starts, day)),
+        keep("ads", "visitor_summary", dashboards.visitor_summary_of(vs, day)),
+        keep("ads", "visitors_by_hour", dashboards.visitors_by_hour_of(vs, day)),
+        keep("ads", "top_keywords", dashboards.top_keywords_of(ks, day)))
     rows = [(layer, name, seen.get["n"]) for layer, name, seen in counted]
     return spark.createDataFrame(rows, "layer string, table string, rows bigint")
 

@@ -114,13 +114,15 @@ def _window_cols(w):
     return [F.col(w + ".start").alias("stt"), F.col(w + ".end").alias("edt")]
 
 
-def visitor_stats_of(ev: DataFrame, day=None, stage_events: bool = True) -> DataFrame:
+def visitor_stats_of(ev: DataFrame, day=None, stage_events: bool = True, visits: DataFrame | None = None,
+                     bounces: DataFrame | None = None) -> DataFrame:
     """Ten-second visitor summary per (vc, ch, ar, repaired is_new).
 
     Visit and bounce flags are attached to their page events by the event
     identity, then all measures are summed in one grouped pass. The decoded
     events feed three derivations, so the columns they need are written once to
-    the checkpoint folder instead of decoding the topic three times.
+    the checkpoint folder instead of decoding the topic three times. A caller that
+    has already stored the visits and bounces of these events passes them in.
     """
     ev = ev.select("mid", "ts", "eid", "kind", "day", "last_page_id", "page_id", "uid", "is_new", "vc", "ch", "ar",
                    "during_time")
@@ -128,11 +130,11 @@ def visitor_stats_of(ev: DataFrame, day=None, stage_events: bool = True) -> Data
         ev = materialize(ev)
     fixed = applog.with_repaired_is_new(ev)
     pg = fixed.where(F.col("kind") == "page")
-    visit_ids = applog.visits_of(ev).select("mid", "ts", "eid", F.lit(1).alias("_visit"))
-    bounce_ids = applog.bounces_of(ev).select("mid", "ts", "eid", F.lit(1).alias("_bounce"))
+    visit_ids = (applog.visits_of(ev) if visits is None else visits).select("mid", "ts", "eid", F.lit(1).alias("_visit"))
+    bounce_ids = (applog.bounces_of(ev) if bounces is None else bounces).select("mid", "ts", "eid", F.lit(1).alias("_bounce"))
     flagged = pg.join(visit_ids, applog.EVENT_ID, "left").join(bounce_ids, applog.EVENT_ID, "left")
     if day is not None:
-        flagged = flagged.where(on_day(F.col("ts"), day))
+        flagged = flagged.where(on_day(F.col("ts"), day) & (F.col("day") == F.lit(day).cast("date")))  # stored events lie in day folders
     out = flagged.groupBy(F.window("ts", WINDOW).alias("w"), "vc", "ch", "ar",
                           F.col("is_new_fixed").alias("is_new")).agg(
         F.coalesce(F.sum("_visit"), F.lit(0)).cast("bigint").alias("uv_ct"), F.count(F.lit(1)).alias("pv_ct"),

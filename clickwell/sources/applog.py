@@ -79,7 +79,8 @@ def app_events(log_topic: DataFrame, keep_value: bool = False) -> DataFrame:
     """
     raw = log_topic.where((F.col("topic") == "app_log") & F.col("value").isNotNull())
     first_arrival = F.min(F.struct("kafka_ts", "topic", "kafka_partition", "kafka_offset")).alias("arrival")
-    distinct_msgs = raw.groupBy("value").agg(first_arrival)
+    # Messages begin alike, so they sort much faster by a hash that is compared first.
+    distinct_msgs = raw.groupBy(F.xxhash64("value").alias("_hash"), "value").agg(first_arrival).drop("_hash")
     return decode_events(distinct_msgs, keep_value=keep_value)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,3 +44,13 @@ def test_daily_refresh_counts_what_it_stores(spark, sf_small):
     assert len([r for r in counted if r.layer == "ads"]) == 10
     for r in counted:
         assert spark.read.parquet(f"{root}/{r.layer}/{r.table}").agg(F.count("*")).first()[0] == r.rows, r.table
+    day = F.to_date("stt") == F.lit(layers.dashboards.DEFAULT_DAY).cast("date")
+    for name, whole in (("visitor_stats", warehouse.visitor_stats(spark, sf_small)), ("keyword_stats", applog.keyword_stats(spark, sf_small)),
+                        ("product_stats", warehouse.product_stats(spark, sf_small))):
+        of_day = rows_of(whole.where(day))
+        assert of_day and rows_of(spark.read.parquet(f"{root}/dws/{name}")) == of_day, name
+
+
+def test_independent_steps_run_at_the_same_time(spark):
+    both = threading.Barrier(2, timeout=30)  # lets nobody through until two wait
+    assert sorted(layers._together(spark, both.wait, both.wait)) == [0, 1]
