@@ -29,6 +29,12 @@ def unanswered(rows: list[tuple], within: float) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def test_keys_of_one_group_are_decided_apart():
+    """The answer of one key doesn't end the wait of another that shares its group."""
+    rows = [("a", 0, 0, timers.OPENS, "a0"), ("b", 0, 0, timers.OPENS, "b0"), ("b", 5, 0, timers.ANSWERS, "b5"), ("c", 95, 0, timers.OPENS, "c95")]
+    assert timers.undecided(rows, 10, 100) == (["a0"], [rows[3]])
+
+
 @pytest.mark.parametrize("cuts", [1, 4])
 def test_waits_over_batches(spark, cuts):
     """Half of all events belong to one device, events come up to a minute late, and some twice."""
